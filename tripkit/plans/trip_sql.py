@@ -185,3 +185,10 @@ FROM trips ORDER BY tpep_pickup_datetime ASC NULLS LAST, trip_id LIMIT 10
 AIRPORT_PICKUPS_SQL = f"SELECT {_ALL_TRIP_COLUMNS} FROM trips WHERE PULocationID IN (1, 132, 138)"
 
 PAYMENT_LABEL_LOOKUP_SQL = f"SELECT trip_id, payment_type, {PAYMENT_LABEL_CASE} AS payment_label FROM trips"
+
+TRIP_INGEST_SQL = f"""
+SELECT DISTINCT {_ALL_TRIP_COLUMNS}, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month
+FROM trips
+"""
+
+ALL_TRIP_ROWS_SQL = f"SELECT {_ALL_TRIP_COLUMNS} FROM trips"
