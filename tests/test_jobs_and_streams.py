@@ -9,7 +9,7 @@ from tripkit.plans import ratings as R
 from tripkit.plans import review_sql
 from tripkit.plans import trip_sql
 from tripkit.plans import trips as T
-from tripkit.sources.export import JsonLinesFolderSink
+from tripkit.sources.export import JsonLinesFolderSink, as_json_lines
 from tripkit.sources.tables import TRIPS_SCHEMA, read_table, table_path
 from tripkit.streaming.running_reports import read_rating_stats, start_hourly_demand, start_rating_stats
 from tripkit.streaming.trip_ingest import read_ingested, start_trip_ingest
@@ -138,8 +138,9 @@ def test_review_jobs_match_sql(spark, sf01, odd):
 def test_row_export_delivers_each_row_once_even_when_retried(spark, sf001):
     folder = _tmp("export") + "/out"
     trips = read_table(spark, sf001, "trips").repartition(3, "trip_id")
-    J.export_rows(trips, folder)
-    J.export_rows(trips, folder)
+    receipts = J.export_rows(trips, folder, min_partitions=3)
+    J.export_rows(trips, folder, min_partitions=3)
+    assert sum(n for _, n in receipts) == trips.count()
     assert not [f for f in os.listdir(folder) if f.endswith(".tmp")]
     assert sorted(f for f in os.listdir(folder)) == [f"part-{p:05d}.jsonl" for p in range(3)]
     delivered = spark.read.schema(TRIPS_SCHEMA).json(folder)
@@ -148,10 +149,10 @@ def test_row_export_delivers_each_row_once_even_when_retried(spark, sf001):
 
 def test_json_sink_partition_retry_replaces_its_file(spark, sf001):
     folder = _tmp("export-retry") + "/out"
-    rows = read_table(spark, sf001, "trips").limit(5).collect()
+    batch = as_json_lines(read_table(spark, sf001, "trips").limit(5)).toArrow().to_batches()[0]
     sink = JsonLinesFolderSink(folder)
     for _ in range(2):
         writer = sink(0)
-        writer.send(rows)
+        writer.send(batch)
         writer.commit()
     assert spark.read.schema(TRIPS_SCHEMA).json(folder).count() == 5

@@ -9,12 +9,11 @@ so a rerun reproduces the same splits, folds, parameters and model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -24,6 +23,7 @@ from tripkit.plans import fare_model as M
 from tripkit.plans.fare_rows import FEATURE_COLUMNS, LABEL, request_rows, training_rows
 from tripkit.sources.tables import TRIPS_SCHEMA, parquet_scan, parquet_sink, read_table, table_path
 from tripkit.session import work_dir
+from tripkit.sources.export import spread
 
 SPLIT_SEED = 42
 TUNE_SAMPLE_SEED = 1017
@@ -102,35 +102,63 @@ def fare_prepare(trips: DataFrame, paths: FarePaths, seed: int = SPLIT_SEED) ->
     ``split=test`` are separate Parquet folders, and ``overwrite`` replaces both on rerun.
     """
     rows = train_test_split(training_rows(trips), SPLIT_WEIGHTS, seed, key=["trip_id"])
-    parquet_sink(rows, paths.splits, "overwrite", partition_by=["split"])
+    parquet_sink(spread(rows), paths.splits, "overwrite", partition_by=["split"])
     stored = parquet_scan(rows.sparkSession, paths.splits)
     return stored.select(*FEATURE_COLUMNS, LABEL, "split")
 
 
 # Stage 2 --------------------------------------------------------------------------------
 
+def cross_validate(sample: DataFrame, grid, folds: int, max_iter: int, parallelism: int = 4) -> list[float]:
+    """Mean held-out RMSE of the penalised model for each (alpha, reg_param) in ``grid``.
+
+    ``sample`` carries a ``fold`` column. For each fold the features are refitted on the
+    other folds only, once, and shared by every grid point (they do not depend on the
+    penalty); the grid points are fitted concurrently and all of them are scored on the
+    held-out fold in a single pass. That is 5 feature fits instead of one per fold and grid
+    point, and one scoring job per fold instead of one per model.
+    """
+    totals = [0.0] * len(grid)
+    for fold in range(folds):
+        fit_part = sample.filter(F.col("fold") != fold)
+        held = sample.filter(F.col("fold") == fold)
+        features = M.fit_features(fit_part)
+        fit_x = features.transform(fit_part).select(M.FEATURES, LABEL).persist()
+        held_x = features.transform(held).select(M.FEATURES, LABEL).persist()
+        try:
+            def fit(point):
+                alpha, reg = point
+                return M.regression(alpha, reg, max_iter).fit(fit_x)
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                models = list(pool.map(fit, grid))
+            scored = held_x
+            for i, model in enumerate(models):
+                scored = model.setPredictionCol(f"__p{i}").transform(scored)
+            y = F.col(LABEL)
+            errors = scored.agg(*[F.sqrt(F.avg((y - F.col(f"__p{i}")) * (y - F.col(f"__p{i}")))).alias(f"e{i}")
+                                  for i in range(len(grid))]).first()
+            for i in range(len(grid)):
+                totals[i] += float(errors[f"e{i}"])
+        finally:
+            fit_x.unpersist()
+            held_x.unpersist()
+    return [t / folds for t in totals]
+
+
 def fare_tune(spark: SparkSession, paths: FarePaths, fraction: float = 0.1, folds: int = 5,
               max_iter: int = 30, grid=TUNING_GRID, parallelism: int = 4) -> DataFrame:
     """Cross-validate the penalised model over the grid on a keyed sample of the train split.
 
     The sample and its fold numbers are drawn from trip ids and written once, so every fold
-    fit reads the same stored rows. The features are part of the estimator and are refitted
-    inside each fold. The best setting (lowest mean RMSE, ties to the earlier grid point) is
-    stored at ``paths.params``.
+    fit reads the same stored rows. The best setting (lowest mean RMSE, ties to the earlier
+    grid point) is stored at ``paths.params``.
     """
     train = parquet_scan(spark, paths.train)
     sample = sample_bernoulli(train, fraction, TUNE_SAMPLE_SEED, key=["trip_id"])
     sample = sample.withColumn("fold", F.floor(unit_hash(FOLD_SEED, "trip_id") * folds).cast("int"))
     parquet_sink(sample, paths.tuning_sample)
     stored = parquet_scan(spark, paths.tuning_sample)
-
-    pipeline = M.fare_pipeline(0.0, 0.0, max_iter)
-    lr = pipeline.getStages()[-1]
-    param_maps = [{lr.elasticNetParam: a, lr.regParam: r} for a, r in grid]
-    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=param_maps, evaluator=evaluator,
-                        numFolds=folds, foldCol="fold", parallelism=parallelism)
-    metrics = list(cv.fit(stored).avgMetrics)
+    metrics = cross_validate(stored, grid, folds, max_iter, parallelism)
     best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
     table = spark.createDataFrame(
         [(float(a), float(r), float(m), i == best) for i, ((a, r), m) in enumerate(zip(grid, metrics))],
@@ -344,7 +372,7 @@ def fare_feature_scales(spark: SparkSession, base: str) -> DataFrame:
 
 def fare_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Each training row's model input vector (one-hot blocks and scaled numbers)."""
-    rows = _rows(spark, base)
+    rows = spread(_rows(spark, base))
     features = M.fit_features(rows)
     return features.transform(rows).select("trip_id", vector_to_array(M.FEATURES).alias("features"), LABEL)
 
@@ -365,7 +393,7 @@ def score_distance_scenarios(spark: SparkSession, base: str,
 
 def fare_full_regression(spark: SparkSession, base: str) -> DataFrame:
     """Fitted totals of the unpenalised six-feature model for every training row."""
-    rows = _rows(spark, base)
+    rows = spread(_rows(spark, base))
     return M.score(M.fit_least_squares(rows), rows, ["trip_id", LABEL])
 
 

@@ -18,7 +18,7 @@ from tripkit.plans import ratings as R
 from tripkit.plans import reviews as V
 from tripkit.plans import trips as T
 from tripkit.session import work_dir
-from tripkit.sources.export import JsonLinesFolderSink, row_sink
+from tripkit.sources.export import JsonLinesFolderSink, as_json_lines, row_sink
 from tripkit.sources.tables import (
     LINES_SCHEMA, TRIPS_SCHEMA, ZONES_SCHEMA, parquet_scan, parquet_sink, read_table, table_path,
 )
@@ -98,9 +98,10 @@ def review_category(spark: SparkSession, lines_path: str, out_dir: str) -> DataF
     return parquet_scan(spark, f"{out_dir}/category_means")
 
 
-def export_rows(df: DataFrame, folder: str) -> None:
-    """Deliver every row once to JSON-lines files in ``folder``, from the executors."""
-    row_sink(df, JsonLinesFolderSink(folder))
+def export_rows(df: DataFrame, folder: str, min_partitions: int | None = None) -> list[tuple[int, int]]:
+    """Deliver every row once to JSON-lines files in ``folder``, from the executors; the
+    JSON text is produced in the JVM and Python only writes it out."""
+    return row_sink(as_json_lines(df), JsonLinesFolderSink(folder), min_partitions)
 
 
 # Entry points over a folder of tables --------------------------------------------------------

@@ -1,53 +1,30 @@
 """Sending rows to an outside system from the executors.
 
-``row_sink`` hands each partition's rows, in batches, to a sender running on the executor
-that holds the partition; nothing passes through the driver. Spark retries failed tasks, so
-a sender must be idempotent per partition: ``JsonLinesFolderSink`` writes one file per
-partition under a fixed name through a temporary file and an atomic rename, so a retried
-partition replaces its own earlier file and every row ends up delivered once.
+``row_sink`` hands each partition's rows to a writer running on the executor that holds
+the partition, in Arrow batches; nothing passes through the driver. Rows can first be
+rendered as JSON text inside the JVM (``to_json``), so Python only moves finished lines.
+
+Spark retries failed tasks, so a writer must be idempotent per partition:
+``JsonLinesFolderSink`` writes one file per partition under a fixed name through a
+temporary file and an atomic rename, so a retried partition replaces its own earlier file
+and every row ends up delivered once.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
-
-
-def _batches(rows: Iterator[Row], size: int) -> Iterator[list[Row]]:
-    batch = []
-    for row in rows:
-        batch.append(row)
-        if len(batch) >= size:
-            yield batch
-            batch = []
-    if batch:
-        yield batch
-
-
-def row_sink(df: DataFrame, open_partition: Callable[[int], "PartitionWriter"], batch_size: int = 10_000) -> None:
-    """Deliver every row of ``df`` through a writer opened once per partition on the executor."""
-    def run(rows: Iterable[Row]) -> None:
-        ctx = TaskContext.get()
-        writer = open_partition(ctx.partitionId() if ctx else 0)
-        try:
-            for batch in _batches(iter(rows), batch_size):
-                writer.send(batch)
-            writer.commit()
-        except BaseException:
-            writer.abort()
-            raise
-    df.foreachPartition(run)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class PartitionWriter:
-    """What a sender does for one partition: send batches, then commit or abort."""
+    """What a writer does for one partition: send Arrow batches, then commit or abort."""
 
-    def send(self, rows: list[Row]) -> None:
+    def send(self, batch: pa.RecordBatch) -> None:
         raise NotImplementedError
 
     def commit(self) -> None:
@@ -57,14 +34,42 @@ class PartitionWriter:
         raise NotImplementedError
 
 
-def _json_value(v):
-    if isinstance(v, (dt.datetime, dt.date)):
-        return v.isoformat()
-    return str(v)
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` partitions (default: the cluster's
+    parallelism) when the input has fewer, e.g. one large unsplittable file. Inputs that
+    already have enough partitions are left as they are, so no shuffle is added."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def row_sink(df: DataFrame, open_partition: Callable[[int], PartitionWriter],
+             min_partitions: int | None = None) -> list[tuple[int, int]]:
+    """Deliver every row of ``df`` through a writer opened once per partition on the
+    executors; returns (partition, rows) receipts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ctx = TaskContext.get()
+        partition = ctx.partitionId() if ctx else 0
+        writer = open_partition(partition)
+        rows = 0
+        try:
+            for batch in batches:
+                writer.send(batch)
+                rows += batch.num_rows
+            writer.commit()
+        except BaseException:
+            writer.abort()
+            raise
+        yield pa.RecordBatch.from_pydict({"partition": [partition], "rows": [rows]},
+                                         schema=pa.schema([("partition", pa.int32()), ("rows", pa.int64())]))
+    receipts = spread(df, min_partitions).mapInArrow(run, "partition int, rows long").collect()
+    return [(r["partition"], r["rows"]) for r in receipts]
 
 
 class JsonLinesFolderSink:
-    """A folder on a file system every executor mounts, one JSON-lines file per partition."""
+    """A folder on a file system every executor mounts, one JSON-lines file per partition.
+
+    Takes DataFrames with a single ``line`` column of JSON text (see ``as_json_lines``).
+    """
 
     def __init__(self, folder: str):
         self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
@@ -75,6 +80,11 @@ class JsonLinesFolderSink:
         return _JsonLinesPartition(self.folder, partition_id)
 
 
+def as_json_lines(df: DataFrame) -> DataFrame:
+    """Each row rendered as one JSON object in a ``line`` column, inside the JVM."""
+    return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("line"))
+
+
 class _JsonLinesPartition(PartitionWriter):
     def __init__(self, folder: str, partition_id: int):
         os.makedirs(folder, exist_ok=True)
@@ -84,9 +94,10 @@ class _JsonLinesPartition(PartitionWriter):
         self.temp = os.path.join(folder, f".part-{partition_id:05d}.attempt-{attempt}.tmp")
         self.handle = open(self.temp, "w", encoding="utf-8")
 
-    def send(self, rows: list[Row]) -> None:
-        for row in rows:
-            self.handle.write(json.dumps(row.asDict(), default=_json_value, ensure_ascii=False))
+    def send(self, batch: pa.RecordBatch) -> None:
+        lines = batch.column(0).to_pylist()
+        if lines:
+            self.handle.write("\n".join(lines))
             self.handle.write("\n")
 
     def commit(self) -> None:
