@@ -89,3 +89,17 @@ def test_unseen_and_null_values_share_the_extra_slot(spark, sf001):
     out = features.transform(odd).select(vector_to_array(M._onehot("pickup_location_id")).alias("v")).collect()
     for r in out:
         assert len(r["v"]) == k + 1 and r["v"][k] == 1.0 and sum(r["v"]) == 1.0
+
+
+def test_fold_feature_models_equal_fitting_on_each_training_part(spark, sf001):
+    from tripkit.operators.sampling import unit_hash
+    rows = training_rows(read_table(spark, sf001, "trips"))
+    sample = rows.withColumn("fold", F.floor(unit_hash(5, "trip_id") * 3).cast("int"))
+    models = M.fold_feature_models(sample, 3)
+    for fold, model in enumerate(models):
+        part = sample.filter(F.col("fold") != fold)
+        fitted = M.fit_features(part)
+        assert [list(model.stages[i].labels) for i in range(3)] == [list(x) for x in fitted.stages[0].labelsArray]
+        a = model.transform(sample).select(vector_to_array(M.FEATURES).alias("f")).collect()
+        b = fitted.transform(sample).select(vector_to_array(M.FEATURES).alias("f")).collect()
+        assert all(np.allclose(x["f"], y["f"], rtol=1e-12, atol=1e-12) for x, y in zip(a, b))

@@ -112,17 +112,17 @@ def fare_prepare(trips: DataFrame, paths: FarePaths, seed: int = SPLIT_SEED) ->
 def cross_validate(sample: DataFrame, grid, folds: int, max_iter: int, parallelism: int = 4) -> list[float]:
     """Mean held-out RMSE of the penalised model for each (alpha, reg_param) in ``grid``.
 
-    ``sample`` carries a ``fold`` column. For each fold the features are refitted on the
-    other folds only, once, and shared by every grid point (they do not depend on the
-    penalty); the grid points are fitted concurrently and all of them are scored on the
-    held-out fold in a single pass. That is 5 feature fits instead of one per fold and grid
-    point, and one scoring job per fold instead of one per model.
+    ``sample`` carries a ``fold`` column. The features of every fold are fitted on that
+    fold's training part (the other folds) from one aggregation pass, and shared by every
+    grid point, since they do not depend on the penalty. The grid points are fitted
+    concurrently and all of them are scored on the held-out fold in a single pass.
     """
     totals = [0.0] * len(grid)
+    fold_features = M.fold_feature_models(sample, folds)
     for fold in range(folds):
         fit_part = sample.filter(F.col("fold") != fold)
         held = sample.filter(F.col("fold") == fold)
-        features = M.fit_features(fit_part)
+        features = fold_features[fold]
         fit_x = features.transform(fit_part).select(M.FEATURES, LABEL).persist()
         held_x = features.transform(held).select(M.FEATURES, LABEL).persist()
         try:

@@ -23,7 +23,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import (
+    ElementwiseProduct, OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler,
+    VectorSlicer,
+)
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -174,3 +178,66 @@ def feature_scales(rows: DataFrame) -> DataFrame:
     structs = [F.struct(F.lit(c).alias("feature"), F.col("__rows").alias("rows"),
                         F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__sd").alias("stddev")) for c in NUMERIC]
     return s.select(F.inline(F.array(*structs)))
+
+
+def _combine_moments(parts: list[tuple[int, float, float]]) -> tuple[int, float, float]:
+    """Merge (count, mean, population variance) summaries (Chan et al.'s pairwise update)."""
+    n, mean, m2 = 0, 0.0, 0.0
+    for n_b, mean_b, var_b in parts:
+        if not n_b:
+            continue
+        delta = mean_b - mean
+        total = n + n_b
+        mean += delta * n_b / total
+        m2 += var_b * n_b + delta * delta * n * n_b / total
+        n = total
+    return n, mean, (m2 / n if n else 0.0)
+
+
+def fold_feature_models(sample: DataFrame, folds: int, fold_col: str = "fold") -> list[PipelineModel]:
+    """Feature models fitted on each fold's training part (all other folds), from one pass.
+
+    One aggregation counts every categorical value per fold and takes count, mean and
+    variance of every number per fold; the statistics of "all folds but f" follow by
+    subtraction and by merging moments. The models equal what fitting the indexer and the
+    scaler on each training part would give: values ordered by falling count then text,
+    numbers divided by their sample standard deviation (0 for a constant feature).
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"))
+                      for c in CATEGORICAL])
+    counts = (sample.select(F.col(fold_col), F.inline(pairs)).filter(F.col("value").isNotNull())
+              .groupBy("feature", "value", fold_col).agg(F.count(F.lit(1)).alias("n")).collect())
+    moments = sample.groupBy(fold_col).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.avg(F.col(c).cast("double")).alias(f"{c}__mean") for c in NUMERIC],
+        *[F.var_pop(F.col(c).cast("double")).alias(f"{c}__var") for c in NUMERIC]).collect()
+    per_value: dict[tuple[str, str], dict[int, int]] = {}
+    for r in counts:
+        per_value.setdefault((r["feature"], r["value"]), {})[r[fold_col]] = r["n"]
+    models = []
+    for fold in range(folds):
+        labels = []
+        for c in CATEGORICAL:
+            seen = [(sum(n for f, n in by_fold.items() if f != fold), value)
+                    for (feature, value), by_fold in per_value.items() if feature == c]
+            ordered = sorted(((n, v) for n, v in seen if n > 0), key=lambda t: (-t[0], t[1]))
+            labels.append([v for _, v in ordered])
+        scale = []
+        for c in NUMERIC:
+            n, _, var = _combine_moments([(m["rows"], m[f"{c}__mean"], m[f"{c}__var"])
+                                          for m in moments if m[fold_col] != fold])
+            sd = (var * n / (n - 1)) ** 0.5 if n > 1 else 0.0
+            scale.append(1.0 / sd if sd > 0 else 0.0)
+        indexers = [StringIndexerModel.from_labels(lab, inputCol=c, outputCol=_index(c), handleInvalid="keep")
+                    for c, lab in zip(CATEGORICAL, labels)]
+        encoder = OneHotEncoder(inputCols=[_index(c) for c in CATEGORICAL],
+                                outputCols=[_onehot(c) for c in CATEGORICAL], dropLast=False)
+        numbers = VectorAssembler(inputCols=NUMERIC, outputCol="numeric_raw", handleInvalid="keep")
+        scaler = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="numeric_raw", outputCol="numeric_scaled")
+        assembler = VectorAssembler(inputCols=[_onehot(c) for c in CATEGORICAL] + ["numeric_scaled"],
+                                    outputCol=FEATURES)
+        indexed_schema = sample.limit(0)
+        for indexer in indexers:
+            indexed_schema = indexer.transform(indexed_schema)
+        models.append(PipelineModel(stages=[*indexers, encoder.fit(indexed_schema), numbers, scaler, assembler]))
+    return models
