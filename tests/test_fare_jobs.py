@@ -89,3 +89,12 @@ def test_study_distance_train_matches_closed_form(spark, sf001):
     assert math.isclose(study[("distance", "train")]["r2"], closed["r2"], rel_tol=1e-6)
     assert study[("full", "train")]["rmse"] <= study[("distance", "train")]["rmse"] + 1e-9
     assert os.path.isdir(os.path.join(out, "study"))
+
+
+def test_residuals_by_zone_add_up(spark, daily):
+    out, summary = daily
+    paths = J.FarePaths(out)
+    by_zone = J.residuals_by_zone(spark, paths).collect()
+    assert sum(r["trips"] for r in by_zone) == summary["test_rows"]
+    total_sq = sum(r["rmse"] ** 2 * r["trips"] for r in by_zone)
+    assert math.isclose((total_sq / summary["test_rows"]) ** 0.5, summary["test_rmse"], rel_tol=1e-9)

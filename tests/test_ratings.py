@@ -100,3 +100,8 @@ def test_trail_orders_by_time_then_movie(spark):
     got = R.user_rating_trail(df).collect()
     assert [(r["trail"], r["length"]) for r in got] == [("543", 3)]
     assert R.user_rating_trail(df.filter(F.lit(False))).count() == 0
+
+
+def test_user_rating_activity_matches_sql(spark, sf01, odd):
+    for base in (sf01, odd):
+        assert_same_rows(Q.user_rating_activity(spark, base), base, S.USER_RATING_ACTIVITY_SQL)

@@ -41,3 +41,26 @@ def test_trip_report_matches_sql(spark, sf01, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_trip_report_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_same_rows(query(spark, odd), odd, sql)
+
+
+def test_route_duration_stats(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from tripkit.plans.trips import clean_raw, trip_route_keys
+    from tripkit.sources.tables import read_table
+    keyed = trip_route_keys(clean_raw(read_table(spark, sf01, "trips"))).collect()
+    durations = {}
+    for r in keyed:
+        durations.setdefault((r["route"]["pickup_id"], r["route"]["dropoff_id"]), []).append(r["duration_s"])
+    got = Q.route_duration_stats(spark, sf01)
+    assert got.agg(F.sum("trips")).first()[0] == len(keyed)
+    for r in got.collect():
+        values = [v for v in durations[(r["pickup_location_id"], r["dropoff_location_id"])] if v is not None]
+        assert r["trips"] == len(durations[(r["pickup_location_id"], r["dropoff_location_id"])])
+        if not values:
+            assert r["median_duration_s"] is None
+            continue
+        m, n = r["median_duration_s"], len(values)
+        below = sum(1 for v in values if v < m)
+        at_most = sum(1 for v in values if v <= m)
+        assert below <= 0.5 * n + 0.01 * n + 1 and at_most >= 0.5 * n - 0.01 * n - 1

@@ -102,7 +102,7 @@ def fare_prepare(trips: DataFrame, paths: FarePaths, seed: int = SPLIT_SEED) ->
     ``split=test`` are separate Parquet folders, and ``overwrite`` replaces both on rerun.
     """
     rows = train_test_split(training_rows(trips), SPLIT_WEIGHTS, seed, key=["trip_id"])
-    parquet_sink(spread(rows), paths.splits, "overwrite", partition_by=["split"])
+    parquet_sink(rows, paths.splits, "overwrite", partition_by=["split"])
     stored = parquet_scan(rows.sparkSession, paths.splits)
     return stored.select(*FEATURE_COLUMNS, LABEL, "split")
 
@@ -279,6 +279,17 @@ def score_requests(spark: SparkSession, requests: DataFrame, paths: FarePaths) -
     return parquet_scan(spark, paths.quotes)
 
 
+def residuals_by_zone(spark: SparkSession, paths: FarePaths) -> DataFrame:
+    """Test rows, mean residual (total minus prediction) and RMSE of the saved model per
+    pickup zone: where the model over- or under-prices. A null zone is its own row."""
+    saved = PipelineModel.load(paths.model)
+    scored = M.score(saved, parquet_scan(spark, paths.test), ["pickup_location_id", LABEL])
+    residual = F.col(LABEL) - F.col("prediction")
+    return scored.groupBy("pickup_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(residual).alias("mean_residual"),
+        F.sqrt(F.avg(residual * residual)).alias("rmse"))
+
+
 def elastic_net_summary(spark: SparkSession, paths: FarePaths, max_iter: int = 50) -> DataFrame:
     """Fit the penalised model with the stored setting and describe the fit on train rows."""
     alpha, reg = stored_params(spark, paths)
@@ -348,6 +359,13 @@ def score_fare_requests(spark: SparkSession, base: str) -> DataFrame:
     return score_requests(spark, read_table(spark, base, "fare_requests"), paths)
 
 
+def fare_residuals_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Per pickup zone, how far the saved fare model's test predictions are off."""
+    paths = _paths(spark, base)
+    ensure_trained(spark, table_path(base, "trips"), paths)
+    return residuals_by_zone(spark, paths)
+
+
 def fare_elastic_net(spark: SparkSession, base: str) -> DataFrame:
     """Summary of the penalised six-feature model with the tuned setting."""
     paths = _paths(spark, base)

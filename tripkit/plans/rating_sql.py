@@ -63,3 +63,10 @@ SELECT user_id, string_agg(CAST(rating AS VARCHAR), '' ORDER BY rated_at, movie_
        COUNT(*) AS length
 FROM ({RATINGS_SQL}) r WHERE rating BETWEEN 1 AND 5 GROUP BY 1
 """
+
+USER_RATING_ACTIVITY_SQL = f"""
+SELECT user_id, COUNT(*) AS ratings, COUNT(DISTINCT movie_id) AS movies,
+       COUNT(DISTINCT floor(rated_at / 86400)) AS active_days,
+       MIN(rated_at) AS first_rated_at, MAX(rated_at) AS last_rated_at
+FROM ({RATINGS_SQL}) r GROUP BY 1
+"""

@@ -131,3 +131,15 @@ def user_rating_fold(r: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     with the bucket's first rating, then across the bucket results in time order."""
     keyed = r.withColumn("bucket", F.floor(F.col("rated_at") / bucket_seconds))
     return ordered_double_and_add(keyed, ["user_id"], "bucket", ["rated_at", "movie_id", "rating"], "rating")
+
+
+def user_rating_activity(r: DataFrame) -> DataFrame:
+    """Per user: ratings, distinct movies, distinct active days (UTC) and the first and last
+    rating time. Distinct counts are planned as two-level aggregates, so the heavy user is
+    combined on each executor before its rows meet."""
+    day = F.floor(F.col("rated_at") / 86400)
+    return r.groupBy("user_id").agg(F.count(F.lit(1)).alias("ratings"),
+                                    F.countDistinct("movie_id").alias("movies"),
+                                    F.countDistinct(day).alias("active_days"),
+                                    F.min("rated_at").alias("first_rated_at"),
+                                    F.max("rated_at").alias("last_rated_at"))

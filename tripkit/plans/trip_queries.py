@@ -158,3 +158,8 @@ def payment_label_lookup(spark: SparkSession, base: str) -> DataFrame:
     name = register_payment_label(spark)
     return _trips(spark, base).select("trip_id", "payment_type",
                                       F.expr(f"{name}(payment_type)").alias("payment_label"))
+
+
+def route_duration_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Trips, median duration and fare per mile per route over clean trips."""
+    return T.route_duration_stats(_trips(spark, base))

@@ -416,3 +416,20 @@ def approx_daily_routes(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     route = F.struct(F.col("pickup_location_id"), F.col("dropoff_location_id"))
     return clean.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"),
                                             F.approx_count_distinct(route, rsd).alias("routes"))
+
+
+def route_duration_stats(trips: DataFrame, bounds: TripBounds = REPORT_BOUNDS, accuracy: int = 10000) -> DataFrame:
+    """Per pickup-to-drop-off route over clean trips: trips, approximate median duration
+    and mean fare per mile.
+
+    The route keys and durations come from ``trip_route_keys``; the median is a bounded
+    quantile sketch per route, so the busy airport routes never gather their durations in
+    one task, and everything else is a partial aggregate.
+    """
+    keyed = trip_route_keys(clean_raw(trips, bounds))
+    stats = keyed.groupBy(F.col("route.pickup_id").alias("pickup_location_id"),
+                          F.col("route.dropoff_id").alias("dropoff_location_id")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx("duration_s", 0.5, accuracy).alias("median_duration_s"),
+        F.avg("fare_per_mile").alias("mean_fare_per_mile"))
+    return stats
