@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tripkit.operators.layout import persist_reuse
 from tripkit.operators.sampling import sample_bernoulli, train_test_split, unit_hash
 from tripkit.plans import fare_model as M
 from tripkit.plans.fare_rows import FEATURE_COLUMNS, LABEL, request_rows, training_rows
-from tripkit.sources.tables import TRIPS_SCHEMA, parquet_scan, parquet_sink, read_table, table_path
+from tripkit.sources.tables import TRIPS_SCHEMA, load, parquet_scan, parquet_sink, read_table, table_path
 from tripkit.session import work_dir
 from tripkit.sources.export import spread
 
@@ -192,7 +193,7 @@ def fare_daily(spark: SparkSession, trips_path: str, out_dir: str) -> DataFrame:
     then summarise the stored result: split sizes, the setting, and RMSE and R squared of
     the saved model on each split (test metrics from the stored predictions)."""
     paths = FarePaths(out_dir)
-    trips = spark.read.schema(TRIPS_SCHEMA).parquet(trips_path)
+    trips = load(spark, trips_path, TRIPS_SCHEMA)
     fare_prepare(trips, paths)
     fare_tune(spark, paths)
     fare_train(spark, paths)
@@ -220,7 +221,7 @@ def ensure_trained(spark: SparkSession, trips_path: str, paths: FarePaths) -> No
 def ensure_tuned(spark: SparkSession, trips_path: str, paths: FarePaths) -> None:
     """Prepare and tune unless the splits and the stored setting already exist."""
     if not (_exists(spark, paths.train) and _exists(spark, paths.params)):
-        fare_prepare(spark.read.schema(TRIPS_SCHEMA).parquet(trips_path), paths)
+        fare_prepare(load(spark, trips_path, TRIPS_SCHEMA), paths)
         fare_tune(spark, paths)
 
 
@@ -234,23 +235,24 @@ def fare_model_study(spark: SparkSession, trips: DataFrame, out_dir: str) -> Dat
     """
     paths = FarePaths(out_dir)
     fare_prepare(trips, paths)
-    train, test = parquet_scan(spark, paths.train), parquet_scan(spark, paths.test)
-    results = []
-    line = M.fit_distance_line(train)
-    for split, rows in (("train", train), ("test", test)):
-        results.append(M.regression_metrics(M.score(line, rows, [LABEL]))
-                       .select(F.lit("distance").alias("model"), F.lit(split).alias("split"), "*"))
-    full = M.fit_least_squares(train)
-    full.write().overwrite().save(paths.study)
-    reloaded = PipelineModel.load(paths.study)
-    results.append(M.regression_metrics(M.score(full, train, [LABEL]))
-                   .select(F.lit("full").alias("model"), F.lit("train").alias("split"), "*"))
-    results.append(M.regression_metrics(M.score(reloaded, test, [LABEL]))
-                   .select(F.lit("full").alias("model"), F.lit("test").alias("split"), "*"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return spark.createDataFrame(out.collect(), out.schema)
+    test = parquet_scan(spark, paths.test)
+    with persist_reuse(parquet_scan(spark, paths.train)) as train:
+        results = []
+        line = M.fit_distance_line(train)
+        for split, rows in (("train", train), ("test", test)):
+            results.append(M.regression_metrics(M.score(line, rows, [LABEL]))
+                           .select(F.lit("distance").alias("model"), F.lit(split).alias("split"), "*"))
+        full = M.fit_least_squares(train)
+        full.write().overwrite().save(paths.study)
+        reloaded = PipelineModel.load(paths.study)
+        results.append(M.regression_metrics(M.score(full, train, [LABEL]))
+                       .select(F.lit("full").alias("model"), F.lit("train").alias("split"), "*"))
+        results.append(M.regression_metrics(M.score(reloaded, test, [LABEL]))
+                       .select(F.lit("full").alias("model"), F.lit("test").alias("split"), "*"))
+        out = results[0]
+        for r in results[1:]:
+            out = out.unionByName(r)
+        return spark.createDataFrame(out.collect(), out.schema)
 
 
 def fare_model_roundtrip(spark: SparkSession, paths: FarePaths, max_iter: int = 50) -> DataFrame:

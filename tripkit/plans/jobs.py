@@ -20,7 +20,7 @@ from tripkit.plans import trips as T
 from tripkit.session import work_dir
 from tripkit.sources.export import JsonLinesFolderSink, as_json_lines, row_sink
 from tripkit.sources.tables import (
-    LINES_SCHEMA, TRIPS_SCHEMA, ZONES_SCHEMA, parquet_scan, parquet_sink, read_table, table_path,
+    LINES_SCHEMA, TRIPS_SCHEMA, ZONES_SCHEMA, load, parquet_scan, parquet_sink, read_table, table_path,
 )
 
 TRIP_REPORTS = {
@@ -39,8 +39,8 @@ def trip_report(spark: SparkSession, trips_path: str, zones_path: str, out_dir:
     Writes ``enriched``, ``profiles/null`` and ``profiles/numeric`` (both stages in one pass
     each), ``clean`` and one folder per report under ``reports``.
     """
-    trips = spark.read.schema(TRIPS_SCHEMA).parquet(trips_path)
-    zones = spark.read.schema(ZONES_SCHEMA).parquet(zones_path)
+    trips = load(spark, trips_path, TRIPS_SCHEMA)
+    zones = load(spark, zones_path, ZONES_SCHEMA)
     parquet_sink(T.enrich_zones(trips, zones), f"{out_dir}/enriched")
     enriched = parquet_scan(spark, f"{out_dir}/enriched")
     parquet_sink(T.trip_null_profile(enriched), f"{out_dir}/profiles/null")
@@ -60,7 +60,7 @@ def trip_ingest(spark: SparkSession, trips_path: str, table: str) -> DataFrame:
     month so a busy month is spread over several files and tasks, and ``overwrite``
     replaces the whole table on every run.
     """
-    trips = spark.read.schema(TRIPS_SCHEMA).parquet(trips_path)
+    trips = load(spark, trips_path, TRIPS_SCHEMA)
     rows = trips.dropDuplicates(["trip_id"]).withColumn("pickup_month", month_start(F.col("tpep_pickup_datetime")))
     rows.hint("rebalance", "pickup_month").write.mode("overwrite").partitionBy("pickup_month").parquet(table)
     stored = parquet_scan(spark, table)

@@ -71,6 +71,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def load(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table with a fixed schema: CSV with a header when the path names ``.csv``
+    files (one file, a folder of them or a glob), Parquet otherwise."""
+    if path.rstrip("/").lower().endswith(".csv") or ".csv" in path.rsplit("/", 1)[-1].lower():
+        return csv_scan(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a stored Parquet table (a split, a report, an ingested table)."""
     reader = spark.read if schema is None else spark.read.schema(schema)
