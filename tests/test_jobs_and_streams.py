@@ -156,3 +156,10 @@ def test_json_sink_partition_retry_replaces_its_file(spark, sf001):
         writer.send(batch)
         writer.commit()
     assert spark.read.schema(TRIPS_SCHEMA).json(folder).count() == 5
+
+
+def test_report_job_profiles_match_sql(spark, sf001):
+    out = _tmp("report-profiles")
+    J.trip_report(spark, table_path(sf001, "trips"), table_path(sf001, "zones"), out)
+    assert_same_rows(spark.read.parquet(f"{out}/profiles/null"), sf001, trip_sql.TRIP_NULL_PROFILE_SQL)
+    assert_same_rows(spark.read.parquet(f"{out}/profiles/numeric"), sf001, trip_sql.TRIP_NUMERIC_PROFILE_SQL)

@@ -36,15 +36,16 @@ TRIP_REPORTS = {
 def trip_report(spark: SparkSession, trips_path: str, zones_path: str, out_dir: str) -> DataFrame:
     """Enrich, profile, clean and report on trips; returns the stored clean trips.
 
-    Writes ``enriched``, ``profiles/null`` and ``profiles/numeric`` (both stages in one pass
-    each), ``clean`` and one folder per report under ``reports``.
+    Writes ``enriched``, ``profiles/null`` and ``profiles/numeric`` (both profiles and both
+    stages from one pass), ``clean`` and one folder per report under ``reports``.
     """
     trips = load(spark, trips_path, TRIPS_SCHEMA)
     zones = load(spark, zones_path, ZONES_SCHEMA)
     parquet_sink(T.enrich_zones(trips, zones), f"{out_dir}/enriched")
     enriched = parquet_scan(spark, f"{out_dir}/enriched")
-    parquet_sink(T.trip_null_profile(enriched), f"{out_dir}/profiles/null")
-    parquet_sink(T.trip_numeric_profile(enriched), f"{out_dir}/profiles/numeric")
+    null_profile, numeric_profile = T.trip_profiles(enriched)
+    parquet_sink(null_profile, f"{out_dir}/profiles/null")
+    parquet_sink(numeric_profile, f"{out_dir}/profiles/numeric")
     parquet_sink(T.clean_trips(enriched), f"{out_dir}/clean")
     clean = parquet_scan(spark, f"{out_dir}/clean")
     parquet_sink(T.trips_by_month(enriched), f"{out_dir}/reports/trips_by_month")

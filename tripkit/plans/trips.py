@@ -207,40 +207,27 @@ def clean_trip_rejects(trips: DataFrame, bounds: TripBounds = REPORT_BOUNDS) ->
     return totals.select(F.inline(F.array(*rows)))
 
 
-def trip_null_profile(enriched: DataFrame, bounds: TripBounds = REPORT_BOUNDS) -> DataFrame:
-    """Rows and nulls per enriched column, before ('enriched') and after ('clean') cleaning.
-
-    Both stages come from a single pass: the clean stage counts only rows flagged clean.
-    """
-    is_clean = _and(list(enriched_checks(bounds, null_is_false=True).values()))
-    aggs = [F.count(F.lit(1)).alias("__rows"),
-            F.sum(is_clean.cast("long")).alias("__clean_rows")]
+def _null_profile_parts(is_clean: Column) -> tuple[list[Column], list[Column]]:
+    aggs = [F.count(F.lit(1)).alias("__rows"), F.sum(is_clean.cast("long")).alias("__clean_rows")]
     for c in ENRICHED_COLUMNS:
         null = F.col(c).isNull()
-        aggs += [F.sum(null.cast("long")).alias(f"e__{c}"),
-                 F.sum((null & is_clean).cast("long")).alias(f"c__{c}")]
-    totals = enriched.agg(*aggs)
+        aggs += [F.sum(null.cast("long")).alias(f"e__{c}"), F.sum((null & is_clean).cast("long")).alias(f"c__{c}")]
     rows = []
     for stage, prefix, count in (("enriched", "e", "__rows"), ("clean", "c", "__clean_rows")):
         for c in ENRICHED_COLUMNS:
             rows.append(F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"),
                                  F.coalesce(F.col(count), F.lit(0)).cast("long").alias("rows"),
                                  F.coalesce(F.col(f"{prefix}__{c}"), F.lit(0)).cast("long").alias("nulls")))
-    return totals.select(F.inline(F.array(*rows)))
+    return aggs, rows
 
 
-def trip_numeric_profile(enriched: DataFrame, bounds: TripBounds = REPORT_BOUNDS) -> DataFrame:
-    """Count, mean, sample deviation, min and max of the numeric columns, before and after
-    cleaning, from a single pass over the enriched trips."""
-    is_clean = _and(list(enriched_checks(bounds, null_is_false=True).values()))
+def _numeric_profile_parts(is_clean: Column) -> tuple[list[Column], list[Column]]:
     aggs = []
     for c in PROFILED_NUMERIC:
-        for prefix, value in (("e", F.col(c).cast("double")),
-                              ("c", F.when(is_clean, F.col(c).cast("double")))):
+        for prefix, value in (("e", F.col(c).cast("double")), ("c", F.when(is_clean, F.col(c).cast("double")))):
             aggs += [F.count(value).alias(f"{prefix}__{c}__n"), F.avg(value).alias(f"{prefix}__{c}__mean"),
                      F.stddev_samp(value).alias(f"{prefix}__{c}__sd"),
                      F.min(value).alias(f"{prefix}__{c}__min"), F.max(value).alias(f"{prefix}__{c}__max")]
-    totals = enriched.agg(*aggs)
     rows = []
     for stage, prefix in (("enriched", "e"), ("clean", "c")):
         for c in PROFILED_NUMERIC:
@@ -249,7 +236,33 @@ def trip_numeric_profile(enriched: DataFrame, bounds: TripBounds = REPORT_BOUNDS
                                  F.col(p + "n").cast("long").alias("n"), F.col(p + "mean").alias("mean"),
                                  F.col(p + "sd").alias("stddev"), F.col(p + "min").alias("min"),
                                  F.col(p + "max").alias("max")))
-    return totals.select(F.inline(F.array(*rows)))
+    return aggs, rows
+
+
+def trip_null_profile(enriched: DataFrame, bounds: TripBounds = REPORT_BOUNDS) -> DataFrame:
+    """Rows and nulls per enriched column, before ('enriched') and after ('clean') cleaning.
+
+    Both stages come from a single pass: the clean stage counts only rows flagged clean.
+    """
+    aggs, rows = _null_profile_parts(_and(list(enriched_checks(bounds, null_is_false=True).values())))
+    return enriched.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def trip_numeric_profile(enriched: DataFrame, bounds: TripBounds = REPORT_BOUNDS) -> DataFrame:
+    """Count, mean, sample deviation, min and max of the numeric columns, before and after
+    cleaning, from a single pass over the enriched trips."""
+    aggs, rows = _numeric_profile_parts(_and(list(enriched_checks(bounds, null_is_false=True).values())))
+    return enriched.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def trip_profiles(enriched: DataFrame, bounds: TripBounds = REPORT_BOUNDS) -> tuple[DataFrame, DataFrame]:
+    """Both profiles from one pass: a single one-row aggregate, kept in memory, from which
+    the null profile and the numeric profile are unpivoted."""
+    is_clean = _and(list(enriched_checks(bounds, null_is_false=True).values()))
+    null_aggs, null_rows = _null_profile_parts(is_clean)
+    num_aggs, num_rows = _numeric_profile_parts(is_clean)
+    totals = enriched.agg(*null_aggs, *num_aggs).cache()
+    return totals.select(F.inline(F.array(*null_rows))), totals.select(F.inline(F.array(*num_rows)))
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
