@@ -64,6 +64,8 @@ def test_user_rating_fold_matches_brute_force(spark):
     rows = [(1, 10, 3, 100), (1, 11, 4, 100), (1, 12, 2, 5), (1, 13, 5, 90000), (1, 13, 5, 90000),
             (2, 10, 1, 0), (3, 7, 0, 50), (3, 8, 0, 60)]
     rows += [(4, m, 1 + m % 5, 86400 * (m % 3) + m) for m in range(80)]
+    rows += [(5, m, 1 + (m * 7) % 5, 1000 + m // 9) for m in range(45)]
+    rows += [(6, m, 0 if m % 4 else 3, 86400 * (m % 2) + 77) for m in range(30)]
     df = spark.createDataFrame(rows, "user_id bigint, movie_id int, rating int, rated_at bigint")
     got = {r["user_id"]: r for r in R.user_rating_fold(df).collect()}
     by_user = {}

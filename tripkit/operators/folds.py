@@ -3,9 +3,11 @@
 ``acc = 2 * acc + x`` is not associative, so a plain reduce would depend on how rows are
 partitioned. Seeded with the first element, a sequence x_1..x_n folds to
 ``sum_i x_i * 2^(n - i)``: each value is weighted by two to the number of values after it.
-The operator computes those positions with a window inside each (key, bucket), folds each
-bucket, then folds the bucket results the same way in bucket order. Only one row per
-bucket reaches the second level, so a key with a huge history is spread over its buckets.
+Partial folds therefore combine exactly: a group's result is shifted left by the number of
+values that follow the group. The operator folds small groups (key, bucket, first order
+column), shifts and adds them into bucket results, then folds the bucket results the same
+way in bucket order. A key with a huge history, even one with many values in a single
+bucket, is spread over many small groups, and each later window sees one row per group.
 
 The value doubles at every step, so it soon exceeds 64 bits. ``fold`` holds the exact value
 while it fits a ``bigint`` and is null beyond; ``fold_log2`` keeps its base-2 logarithm
@@ -32,35 +34,53 @@ def _exact_sum(term: Column, value: Column) -> Column:
     return F.when(lost == 0, F.try_sum(term))
 
 
-def _log2_sum(log_term: Column, partition: list) -> tuple[Column, Column]:
-    """(max, scaled) pieces of a base-2 log-sum-exp over a window partition."""
-    peak = F.max(log_term).over(Window.partitionBy(*partition))
-    return peak, F.pow(F.lit(2.0), log_term - peak)
-
-
 def ordered_double_and_add(df: DataFrame, keys: list[str], bucket: str, order: list[str],
                            value: str) -> DataFrame:
     """Fold ``acc = 2 * acc + x`` per key, within buckets in ``order`` and then across
-    buckets in ascending bucket order. Returns keys, buckets, values, fold, fold_log2."""
+    buckets in ascending bucket order. Returns keys, buckets, values, fold, fold_log2.
+
+    A bucket is split further by the first ``order`` column (for ratings, the second):
+    rows are ranked inside each (key, bucket, sub-key) group, each group is folded, and
+    the group results are shifted by the number of rows in later groups of the bucket.
+    A key that dominates the data, even within one bucket, is thus spread over many
+    small groups, and the only per-bucket window runs over one row per sub-key.
+    """
+    sub, rest = order[0], order[1:]
     x = F.col(value)
-    w_in = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).desc() for c in order])
-    ranked = df.select(*keys, bucket, x.alias("__x"), (F.row_number().over(w_in) - 1).alias("__e"))
+    # Level 1: rank inside (key, bucket, sub-key) and fold each such group.
+    w_sub = Window.partitionBy(*keys, bucket, sub).orderBy(*[F.col(c).desc() for c in rest]) if rest else None
+    e1 = (F.row_number().over(w_sub) - 1) if w_sub is not None else (
+        F.row_number().over(Window.partitionBy(*keys, bucket, sub).orderBy(F.lit(0))) - 1)
+    ranked = df.select(*keys, bucket, sub, x.alias("__x"), e1.alias("__e"))
     log_term = F.when(F.col("__x") != 0, F.log2(F.abs(F.col("__x").cast("double"))) + F.col("__e"))
-    peak, scaled = _log2_sum(log_term, [*keys, bucket])
+    peak = F.max(log_term).over(Window.partitionBy(*keys, bucket, sub))
     ranked = ranked.select("*", log_term.alias("__t"), peak.alias("__peak"))
-    per_bucket = ranked.groupBy(*keys, bucket).agg(
+    groups = ranked.groupBy(*keys, bucket, sub).agg(
         F.count(F.lit(1)).alias("__n"),
         _exact_sum(_weighted_exact(F.col("__x"), F.col("__e")), F.col("__x")).alias("__exact"),
-        (F.first("__peak") + F.log2(F.sum(F.pow(F.lit(2.0), F.col("__t") - F.col("__peak"))))).alias("__log2"),
-    )
-    w_across = Window.partitionBy(*keys).orderBy(F.col(bucket).desc())
-    placed = per_bucket.select("*", (F.row_number().over(w_across) - 1).alias("__E"))
-    across_term = F.col("__log2") + F.col("__E")
-    peak2, _ = _log2_sum(across_term, keys)
-    placed = placed.select("*", across_term.alias("__T"), peak2.alias("__peak2"))
-    return placed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("buckets"),
-        F.sum("__n").alias("values"),
-        _exact_sum(_weighted_exact(F.col("__exact"), F.col("__E")), F.col("__exact")).alias("fold"),
-        (F.first("__peak2") + F.log2(F.sum(F.pow(F.lit(2.0), F.col("__T") - F.col("__peak2"))))).alias("fold_log2"),
-    )
+        (F.first("__peak") + F.log2(F.sum(F.pow(F.lit(2.0), F.col("__t") - F.col("__peak"))))).alias("__log2"))
+    # Level 2: shift each group by the rows of later groups in its bucket, then sum per bucket.
+    later = F.sum("__n").over(Window.partitionBy(*keys, bucket).orderBy(F.col(sub).desc())
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    groups = groups.select("*", F.coalesce(later, F.lit(0)).alias("__shift"))
+    per_bucket = _fold_level(groups, [*keys, bucket])
+    # Level 3: shift each bucket by the number of later buckets (seeded fold over buckets).
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(bucket).desc())) - 1
+    placed = per_bucket.select("*", place.alias("__shift"))
+    out = _fold_level(placed, keys, count_groups=True)
+    return out.select(*keys, F.col("__groups").alias("buckets"), F.col("__n").alias("values"),
+                      F.col("__exact").alias("fold"), F.col("__log2").alias("fold_log2"))
+
+
+def _fold_level(parts: DataFrame, keys: list[str], count_groups: bool = False) -> DataFrame:
+    """Sum ``__exact * 2^__shift`` and the matching log2 values per ``keys``."""
+    term_exact = _weighted_exact(F.col("__exact"), F.col("__shift"))
+    term_log = F.col("__log2") + F.col("__shift")
+    peak = F.max(term_log).over(Window.partitionBy(*keys))
+    staged = parts.select("*", term_exact.alias("__te"), term_log.alias("__tl"), peak.alias("__pk"))
+    aggs = [F.sum("__n").alias("__n"),
+            _exact_sum(F.col("__te"), F.col("__exact")).alias("__exact"),
+            (F.first("__pk") + F.log2(F.sum(F.pow(F.lit(2.0), F.col("__tl") - F.col("__pk"))))).alias("__log2")]
+    if count_groups:
+        aggs.append(F.count(F.lit(1)).alias("__groups"))
+    return staged.groupBy(*keys).agg(*aggs)

@@ -105,11 +105,11 @@ def user_movie_lists(r: DataFrame) -> DataFrame:
     return lists.select("user_id", expanded.alias("movie_ids"), F.col("ratings").cast("long").alias("ratings"))
 
 
-def user_rating_trail(r: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def user_rating_trail(r: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Each user's star digits (1-5) concatenated in (rated_at, movie_id, rating) order.
 
-    Built in two levels: one ordered segment per user and time bucket, then the segments
-    joined in bucket order. Repeated identical ratings are counted, not listed, so a user
+    Built in two levels: one ordered segment per user and hour, then the segments joined in
+    hour order. Repeated identical ratings are counted, not listed, so a user
     who rates many titles in one second only adds counts.
     """
     keyed = stars(r).groupBy("user_id", "rated_at", "movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
