@@ -139,3 +139,16 @@ def test_header_and_delimited_parsing(spark):
     assert {tuple(r) for r in tolerant.collect()} == {(None, "1"), (3, None)}
     with pytest.raises(Exception):
         K.parse_delimited(bad, ",", [("id", "int"), ("name", "string")]).collect()
+
+
+def test_describe_and_null_profiles(spark):
+    df = spark.createDataFrame([(1, 2.0, None), (3, None, "x"), (5, 4.0, None)], "a int, b double, c string")
+    got = {r["column_name"]: r for r in K.describe_columns(df, ["a", "b"]).collect()}
+    assert (got["a"]["n"], got["a"]["mean"], got["a"]["stddev"], got["a"]["min"], got["a"]["max"]) == (3, 3.0, 2.0, 1.0, 5.0)
+    assert got["b"]["n"] == 2 and got["b"]["mean"] == 3.0
+    one = K.describe_columns(df.limit(1), ["a"]).first()
+    assert one["stddev"] is None
+    flags = sorted(tuple(r) for r in K.null_flags(df, ["b", "c"]).collect())
+    assert flags == [(0, 0), (0, 1), (1, 0)]
+    counts = {r["column_name"]: (r["rows"], r["nulls"]) for r in K.null_counts(df, ["a", "b", "c"]).collect()}
+    assert counts == {"a": (3, 0), "b": (3, 1), "c": (3, 2)}

@@ -152,3 +152,30 @@ def parse_delimited(lines: DataFrame, sep: str, fields: list[tuple[str, str]], s
         raw = parts[i] if strict else F.get(parts, i)
         out.append((raw.cast(type_name) if strict else raw.try_cast(type_name)).alias(name))
     return lines.select(*out)
+
+
+def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Count, mean, sample deviation (null below two values), min and max of each column,
+    as typed doubles, one row per column, from a single aggregation pass."""
+    aggs = []
+    for c in cols:
+        v = F.col(c).cast("double")
+        aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__sd"),
+                 F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("n"), F.col(f"{c}__mean").alias("mean"),
+                     F.col(f"{c}__sd").alias("stddev"), F.col(f"{c}__min").alias("min"),
+                     F.col(f"{c}__max").alias("max")) for c in cols]
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def null_flags(df: DataFrame, cols: list[str]) -> DataFrame:
+    """A 0/1 flag per cell telling whether it is null (one output row per input row)."""
+    return df.select(*[F.col(c).isNull().cast("int").alias(c) for c in cols])
+
+
+def null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows and nulls per column, one row per column, from a single pass."""
+    aggs = [F.count(F.lit(1)).alias("__rows")] + [F.sum(F.col(c).isNull().cast("long")).alias(c) for c in cols]
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col("__rows").alias("rows"),
+                     F.coalesce(F.col(c), F.lit(0)).cast("long").alias("nulls")) for c in cols]
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
