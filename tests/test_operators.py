@@ -149,6 +149,6 @@ def test_describe_and_null_profiles(spark):
     one = K.describe_columns(df.limit(1), ["a"]).first()
     assert one["stddev"] is None
     flags = sorted(tuple(r) for r in K.null_flags(df, ["b", "c"]).collect())
-    assert flags == [(0, 0), (0, 1), (1, 0)]
+    assert flags == [(0, 1), (0, 1), (1, 0)]
     counts = {r["column_name"]: (r["rows"], r["nulls"]) for r in K.null_counts(df, ["a", "b", "c"]).collect()}
     assert counts == {"a": (3, 0), "b": (3, 1), "c": (3, 2)}
