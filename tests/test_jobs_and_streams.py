@@ -8,7 +8,6 @@ from tripkit.plans import jobs as J
 from tripkit.plans import ratings as R
 from tripkit.plans import review_sql
 from tripkit.plans import trip_sql
-from tripkit.plans import trips as T
 from tripkit.sources.export import JsonLinesFolderSink, as_json_lines
 from tripkit.sources.tables import TRIPS_SCHEMA, read_table, table_path
 from tripkit.streaming.running_reports import read_rating_stats, start_hourly_demand, start_rating_stats

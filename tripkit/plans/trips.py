@@ -167,7 +167,7 @@ def clean_trip_facts(trips: DataFrame, bounds: TripBounds = REPORT_BOUNDS) -> Da
 
 def trips_by_month(facts: DataFrame) -> DataFrame:
     """Trips per pickup month (midnight of the 1st), newest first; null pickups form one row."""
-    month = month_start(F.col("pickup_date")).cast("timestamp_ntz").alias("month")
+    month = month_start_timestamp(F.col("pickup_date")).alias("month")
     return (facts.groupBy(month).agg(F.count(F.lit(1)).alias("trips"))
             .orderBy(F.col("month").desc_nulls_last()))
 
