@@ -23,10 +23,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tripkit",
+def build_session(master: str | None = "local[*]", app_name: str = "tripkit",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs rely on (UTC wall clock, AQE)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create or reuse a session with the settings the jobs rely on (UTC wall clock, AQE).
+
+    With ``master=None`` the master comes from the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
