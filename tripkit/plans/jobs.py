@@ -9,6 +9,7 @@ read only the columns they need from it.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +49,25 @@ def trip_report(spark: SparkSession, trips_path: str, zones_path: str, out_dir:
     parquet_sink(numeric_profile, f"{out_dir}/profiles/numeric")
     parquet_sink(T.clean_trips(enriched), f"{out_dir}/clean")
     clean = parquet_scan(spark, f"{out_dir}/clean")
-    parquet_sink(T.trips_by_month(enriched), f"{out_dir}/reports/trips_by_month")
-    for name, report in TRIP_REPORTS.items():
-        parquet_sink(report(clean), f"{out_dir}/reports/{name}")
+    reports = {"trips_by_month": T.trips_by_month(enriched)}
+    reports.update({name: report(clean) for name, report in TRIP_REPORTS.items()})
+    write_concurrently({f"{out_dir}/reports/{name}": df for name, df in reports.items()})
     return clean
 
 
+def write_concurrently(outputs: dict[str, DataFrame], max_workers: int = 4) -> None:
+    """Write several independent small tables at once.
+
+    Each write is its own Spark job; submitting them from a few threads lets the
+    scheduler run their tasks side by side instead of leaving executors idle while one
+    small aggregation finishes. Any failed write is raised after the others complete.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(parquet_sink, df, path) for path, df in outputs.items()]
+    for f in futures:
+        f.result()
+
+
 def trip_ingest(spark: SparkSession, trips_path: str, table: str) -> DataFrame:
     """Store raw trips once per trip id, partitioned by pickup month; returns the table.
 
