@@ -51,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--table", required=True)
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+        s.add_argument("--files-per-batch", type=int, default=100, help="input files per micro-batch, oldest first")
     return p
 
 
@@ -71,7 +72,8 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         return jobs.review_category(spark, args.lines, args.out).count()
     starters = {"stream-trip-ingest": start_trip_ingest, "stream-hourly-demand": start_hourly_demand,
                 "stream-rating-stats": start_rating_stats}
-    query = starters[args.job](spark, args.source, args.table, args.checkpoint, available_now=not args.continuous)
+    query = starters[args.job](spark, args.source, args.table, args.checkpoint,
+                               files_per_batch=args.files_per_batch, available_now=not args.continuous)
     query.awaitTermination()
     return 0
 
