@@ -71,3 +71,21 @@ def test_partition_by_key_and_profile(spark, sf001):
     with persist_reuse(trips.select("trip_id")) as cached:
         assert cached.count() == cached.count() == trips.count()
     assert table_path(sf001, "trips").endswith("trips.parquet")
+
+
+def test_work_dir_is_stable_and_versioned_for_changed_inputs(spark):
+    import os
+    import time
+
+    from tripkit.session import work_dir
+    root = tempfile.mkdtemp(prefix="tripkit-wd-")
+    path = os.path.join(root, "t.parquet")
+    with open(path, "w") as f:
+        f.write("a")
+    a = work_dir(spark, "job", path, versioned=True)
+    assert a == work_dir(spark, "job", path, versioned=True)
+    time.sleep(0.01)
+    with open(path, "w") as f:
+        f.write("bb")
+    assert work_dir(spark, "job", path, versioned=True) != a
+    assert work_dir(spark, "job", path) == work_dir(spark, "job", path)

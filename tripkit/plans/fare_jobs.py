@@ -309,7 +309,7 @@ def elastic_net_summary(spark: SparkSession, paths: FarePaths, max_iter: int = 5
 # Entry points over a folder of tables --------------------------------------------------------
 
 def _paths(spark: SparkSession, base: str) -> FarePaths:
-    return FarePaths(work_dir(spark, "fare", table_path(base, "trips")))
+    return FarePaths(work_dir(spark, "fare", table_path(base, "trips"), versioned=True))
 
 
 def _rows(spark: SparkSession, base: str) -> DataFrame:

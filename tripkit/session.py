@@ -65,13 +65,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
 
 
-def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+def _identity(path: str, versioned: bool) -> str:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local:
+        return path
+    name = os.path.abspath(local)
+    if versioned:
+        try:
+            st = os.stat(local)
+            return f"{name}@{st.st_mtime_ns}:{st.st_size}"
+        except OSError:
+            return name
+    return name
+
+
+def work_dir(spark: SparkSession, job: str, *inputs: str, versioned: bool = False) -> str:
     """A stable folder for one job over given inputs, under the shared checkpoint folder.
 
     The same job over the same input paths always gets the same folder, so a rerun after a
-    stop finds and replaces its own earlier output instead of starting a second copy.
+    stop finds and replaces its own earlier output instead of starting a second copy (and a
+    stream resumes from its checkpoint). With ``versioned``, a local input that was
+    rewritten (new modification time or size) gets a new folder, so stored results of the
+    old input are never reused for the new one.
     """
-    digest = hashlib.sha1("\x00".join(os.path.abspath(p) if "://" not in p else p
-                                      for p in inputs).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("\x00".join(_identity(p, versioned) for p in inputs).encode()).hexdigest()[:16]
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tripkit/{job}-{digest}"
