@@ -98,3 +98,11 @@ def test_residuals_by_zone_add_up(spark, daily):
     assert sum(r["trips"] for r in by_zone) == summary["test_rows"]
     total_sq = sum(r["rmse"] ** 2 * r["trips"] for r in by_zone)
     assert math.isclose((total_sq / summary["test_rows"]) ** 0.5, summary["test_rmse"], rel_tol=1e-9)
+
+
+def test_cross_validation_skips_an_empty_fold(spark, daily):
+    out, _ = daily
+    sample = parquet_scan(spark, J.FarePaths(out).train).withColumn(
+        "fold", (F.col("trip_id") % 2).cast("int"))
+    metrics = J.cross_validate(sample, J.TUNING_GRID[:2], folds=3, max_iter=10, parallelism=2)
+    assert len(metrics) == 2 and all(m > 0 and math.isfinite(m) for m in metrics)

@@ -116,9 +116,11 @@ def cross_validate(sample: DataFrame, grid, folds: int, max_iter: int, paralleli
     ``sample`` carries a ``fold`` column. The features of every fold are fitted on that
     fold's training part (the other folds) from one aggregation pass, and shared by every
     grid point, since they do not depend on the penalty. The grid points are fitted
-    concurrently and all of them are scored on the held-out fold in a single pass.
+    concurrently and all of them are scored on the held-out fold in a single pass. A fold
+    without rows (possible only for tiny inputs) is left out of the mean.
     """
     totals = [0.0] * len(grid)
+    scored_folds = 0
     fold_features = M.fold_feature_models(sample, folds)
     for fold in range(folds):
         fit_part = sample.filter(F.col("fold") != fold)
@@ -138,12 +140,16 @@ def cross_validate(sample: DataFrame, grid, folds: int, max_iter: int, paralleli
             y = F.col(LABEL)
             errors = scored.agg(*[F.sqrt(F.avg((y - F.col(f"__p{i}")) * (y - F.col(f"__p{i}")))).alias(f"e{i}")
                                   for i in range(len(grid))]).first()
-            for i in range(len(grid)):
-                totals[i] += float(errors[f"e{i}"])
+            if errors["e0"] is not None:
+                scored_folds += 1
+                for i in range(len(grid)):
+                    totals[i] += float(errors[f"e{i}"])
         finally:
             fit_x.unpersist()
             held_x.unpersist()
-    return [t / folds for t in totals]
+    if not scored_folds:
+        raise ValueError("cross-validation needs at least one non-empty fold")
+    return [t / scored_folds for t in totals]
 
 
 def fare_tune(spark: SparkSession, paths: FarePaths, fraction: float = 0.1, folds: int = 5,
