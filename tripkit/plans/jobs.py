@@ -34,27 +34,41 @@ TRIP_REPORTS = {
 }
 
 
-def trip_report(spark: SparkSession, trips_path: str, zones_path: str, out_dir: str) -> DataFrame:
+def trip_report(spark: SparkSession, trips_path: str, zones_path: str, out_dir: str,
+                bounds: T.TripBounds = T.REPORT_BOUNDS) -> DataFrame:
     """Enrich, profile, clean and report on trips; returns the stored clean trips.
 
-    Writes ``enriched``, ``profiles/null`` and ``profiles/numeric`` (both profiles and both
-    stages from one pass), ``clean`` and one folder per report under ``reports``.
+    Writes ``enriched`` and ``clean`` partitioned by pickup month, ``profiles/null`` and
+    ``profiles/numeric`` (both profiles and both stages from one pass) and one folder per
+    report under ``reports``. The cleaning filter also names the month range of its period,
+    so reading the clean rows only opens the partitions of that period.
     """
     trips = load(spark, trips_path, TRIPS_SCHEMA)
     zones = load(spark, zones_path, ZONES_SCHEMA)
-    parquet_sink(T.enrich_zones(trips, zones), f"{out_dir}/enriched")
+    month = month_start(F.col("pickup_date")).alias("pickup_month")
+    enriched_rows = T.enrich_zones(trips, zones).select("*", month)
+    (enriched_rows.hint("rebalance", "pickup_month").write.mode("overwrite")
+     .partitionBy("pickup_month").parquet(f"{out_dir}/enriched"))
     enriched = parquet_scan(spark, f"{out_dir}/enriched")
     null_profile, numeric_profile = T.trip_profiles(enriched)
     parquet_sink(null_profile, f"{out_dir}/profiles/null")
     parquet_sink(numeric_profile, f"{out_dir}/profiles/numeric")
-    parquet_sink(T.clean_trips(enriched), f"{out_dir}/clean")
-    clean = parquet_scan(spark, f"{out_dir}/clean")
+    in_months = ((F.col("pickup_month") >= F.lit(month_floor(bounds.date_from)))
+                 & (F.col("pickup_month") < F.lit(bounds.date_to)))
+    (T.clean_trips(enriched.filter(in_months), bounds).hint("rebalance", "pickup_month").write
+     .mode("overwrite").partitionBy("pickup_month").parquet(f"{out_dir}/clean"))
+    clean = parquet_scan(spark, f"{out_dir}/clean").select(*T.ENRICHED_COLUMNS)
     reports = {"trips_by_month": T.trips_by_month(enriched)}
     reports.update({name: report(clean) for name, report in TRIP_REPORTS.items()})
     write_concurrently({f"{out_dir}/reports/{name}": df for name, df in reports.items()})
     return clean
 
 
+def month_floor(day):
+    """First day of the month of ``day``."""
+    return day.replace(day=1)
+
+
 def write_concurrently(outputs: dict[str, DataFrame], max_workers: int = 4) -> None:
     """Write several independent small tables at once.
 
