@@ -4,10 +4,11 @@
 partitioned. Seeded with the first element, a sequence x_1..x_n folds to
 ``sum_i x_i * 2^(n - i)``: each value is weighted by two to the number of values after it.
 Partial folds therefore combine exactly: a group's result is shifted left by the number of
-values that follow the group. The operator folds small groups (key, bucket, first order
-column), shifts and adds them into bucket results, then folds the bucket results the same
-way in bucket order. A key with a huge history, even one with many values in a single
-bucket, is spread over many small groups, and each later window sees one row per group.
+values that follow the group. The operator folds the finest groups (key, bucket and every
+ordering column), shifts and adds them level by level into bucket results, then folds the
+bucket results the same way in bucket order. A key with a huge history, even one with many
+values in a single bucket or second, is spread over many small groups, and each window
+sees one row per child group.
 
 The value doubles at every step, so it soon exceeds 64 bits. ``fold`` holds the exact value
 while it fits a ``bigint`` and is null beyond; ``fold_log2`` keeps its base-2 logarithm
@@ -39,34 +40,28 @@ def ordered_double_and_add(df: DataFrame, keys: list[str], bucket: str, order: l
     """Fold ``acc = 2 * acc + x`` per key, within buckets in ``order`` and then across
     buckets in ascending bucket order. Returns keys, buckets, values, fold, fold_log2.
 
-    A bucket is split further by the first ``order`` column (for ratings, the second):
-    rows are ranked inside each (key, bucket, sub-key) group, each group is folded, and
-    the group results are shifted by the number of rows in later groups of the bucket.
-    A key that dominates the data, even within one bucket, is thus spread over many
-    small groups, and the only per-bucket window runs over one row per sub-key.
+    The fold is built bottom-up, one ordering column at a time. Rows are first grouped by
+    (key, bucket, all order columns but the last); each level then shifts every child
+    group by the number of rows in its later siblings and sums the children into their
+    parent group, up to one row per (key, bucket). Each window partitions by one more
+    column than the level above and sees one row per child group, so a key that dominates
+    the data, even within one bucket or one second, never sorts its rows in one task.
+    Buckets are then folded per key, each shifted by the number of later buckets.
     """
-    sub, rest = order[0], order[1:]
-    x = F.col(value)
-    # Level 1: rank inside (key, bucket, sub-key) and fold each such group.
-    w_sub = Window.partitionBy(*keys, bucket, sub).orderBy(*[F.col(c).desc() for c in rest]) if rest else None
-    e1 = (F.row_number().over(w_sub) - 1) if w_sub is not None else (
-        F.row_number().over(Window.partitionBy(*keys, bucket, sub).orderBy(F.lit(0))) - 1)
-    ranked = df.select(*keys, bucket, sub, x.alias("__x"), e1.alias("__e"))
-    log_term = F.when(F.col("__x") != 0, F.log2(F.abs(F.col("__x").cast("double"))) + F.col("__e"))
-    peak = F.max(log_term).over(Window.partitionBy(*keys, bucket, sub))
-    ranked = ranked.select("*", log_term.alias("__t"), peak.alias("__peak"))
-    groups = ranked.groupBy(*keys, bucket, sub).agg(
-        F.count(F.lit(1)).alias("__n"),
-        _exact_sum(_weighted_exact(F.col("__x"), F.col("__e")), F.col("__x")).alias("__exact"),
-        (F.first("__peak") + F.log2(F.sum(F.pow(F.lit(2.0), F.col("__t") - F.col("__peak"))))).alias("__log2"))
-    # Level 2: shift each group by the rows of later groups in its bucket, then sum per bucket.
-    later = F.sum("__n").over(Window.partitionBy(*keys, bucket).orderBy(F.col(sub).desc())
-                              .rowsBetween(Window.unboundedPreceding, -1))
-    groups = groups.select("*", F.coalesce(later, F.lit(0)).alias("__shift"))
-    per_bucket = _fold_level(groups, [*keys, bucket])
-    # Level 3: shift each bucket by the number of later buckets (seeded fold over buckets).
+    x = F.col(value).cast("long")
+    rows = df.select(*keys, bucket, *order,
+                     F.lit(1).cast("long").alias("__n"), x.alias("__exact"),
+                     F.when(x != 0, F.log2(F.abs(x.cast("double")))).alias("__log2"))
+    level = rows
+    for depth in range(len(order), 0, -1):
+        parent = [*keys, bucket, *order[:depth - 1]]
+        child = order[depth - 1]
+        later = F.sum("__n").over(Window.partitionBy(*parent).orderBy(F.col(child).desc())
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+        level = _fold_level(level.select(*parent, "__n", "__exact", "__log2",
+                                         F.coalesce(later, F.lit(0)).alias("__shift")), parent)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(bucket).desc())) - 1
-    placed = per_bucket.select("*", place.alias("__shift"))
+    placed = level.select(*keys, "__n", "__exact", "__log2", place.alias("__shift"))
     out = _fold_level(placed, keys, count_groups=True)
     return out.select(*keys, F.col("__groups").alias("buckets"), F.col("__n").alias("values"),
                       F.col("__exact").alias("fold"), F.col("__log2").alias("fold_log2"))
