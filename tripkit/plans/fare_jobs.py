@@ -182,15 +182,22 @@ def stored_params(spark: SparkSession, paths: FarePaths) -> tuple[float, float]:
 
 # Stage 3 --------------------------------------------------------------------------------
 
-def fare_train(spark: SparkSession, paths: FarePaths, max_iter: int = 50) -> DataFrame:
+def fit_and_store(spark: SparkSession, paths: FarePaths, max_iter: int = 50) -> PipelineModel:
     """Fit features and the penalised model on the train split with the stored setting,
-    save the whole pipeline (overwriting), and score the test split with the saved copy."""
+    save the whole pipeline (overwriting), reload it, and write the saved copy's
+    predictions for the test split; returns the reloaded model."""
     alpha, reg = stored_params(spark, paths)
     model = M.fare_pipeline(alpha, reg, max_iter).fit(parquet_scan(spark, paths.train))
     model.write().overwrite().save(paths.model)
     saved = PipelineModel.load(paths.model)
     predictions = M.score(saved, parquet_scan(spark, paths.test), ["trip_distance", "day_of_week", LABEL])
     parquet_sink(predictions, paths.predictions)
+    return saved
+
+
+def fare_train(spark: SparkSession, paths: FarePaths, max_iter: int = 50) -> DataFrame:
+    """Train, save and score (see ``fit_and_store``); returns the stored predictions."""
+    fit_and_store(spark, paths, max_iter)
     return parquet_scan(spark, paths.predictions)
 
 
@@ -202,12 +209,14 @@ def fare_daily(spark: SparkSession, trips_path: str, out_dir: str) -> DataFrame:
     trips = load(spark, trips_path, TRIPS_SCHEMA)
     fare_prepare(trips, paths)
     fare_tune(spark, paths)
-    fare_train(spark, paths)
-    return fare_summary(spark, paths)
+    saved = fit_and_store(spark, paths)
+    return fare_summary(spark, paths, saved)
 
 
-def fare_summary(spark: SparkSession, paths: FarePaths) -> DataFrame:
-    saved = PipelineModel.load(paths.model)
+def fare_summary(spark: SparkSession, paths: FarePaths, saved: PipelineModel | None = None) -> DataFrame:
+    """Split sizes, the stored setting, and RMSE and R squared of the saved model per split
+    (the test metrics come from the stored predictions)."""
+    saved = saved or PipelineModel.load(paths.model)
     train = parquet_scan(spark, paths.train)
     train_m = M.regression_metrics(M.score(saved, train, [LABEL])).first()
     test_m = M.regression_metrics(parquet_scan(spark, paths.predictions)).first()
