@@ -64,3 +64,23 @@ def test_route_duration_stats(spark, sf01):
         below = sum(1 for v in values if v < m)
         at_most = sum(1 for v in values if v <= m)
         assert below <= 0.5 * n + 0.01 * n + 1 and at_most >= 0.5 * n - 0.01 * n - 1
+
+
+def test_earliest_pickups_put_nulls_last_and_rank_copies(spark):
+    import datetime as dt
+
+    from tripkit.plans import trips as T
+    from tripkit.sources.tables import TRIPS_SCHEMA
+    base = [None] * 19
+
+    def row(trip_id, ts):
+        r = list(base)
+        r[0], r[2], r[8], r[17] = trip_id, ts, 132, 10.0
+        return tuple(r)
+    t0 = dt.datetime(2021, 1, 1, 8, 0)
+    rows = [row(5, None), row(3, t0), row(3, t0), row(1, t0 + dt.timedelta(seconds=1)), row(9, t0)]
+    got = [(r["trip_id"], r["rank"]) for r in T.earliest_pickups(spark.createDataFrame(rows, TRIPS_SCHEMA), 4)
+           .orderBy("rank").collect()]
+    assert got == [(3, 1), (3, 2), (9, 3), (1, 4)]
+    everything = T.earliest_pickups(spark.createDataFrame(rows, TRIPS_SCHEMA), 10).orderBy("rank").collect()
+    assert [r["trip_id"] for r in everything][-1] == 5 and len(everything) == 5

@@ -301,11 +301,19 @@ def earliest_pickups(trips: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` trips by pickup time (nulls last, then trip id), ranked 1..n.
 
     Sort plus limit runs as a top-k: each task keeps its own best ``n`` rows and only those
-    reach the final ordering, so nothing close to the whole table is sorted in one place.
+    reach the final ordering. The ``n`` survivors are then numbered by their position in
+    one sorted array, so nothing beyond those ``n`` rows is ever gathered in one place.
     """
-    order = [F.col("tpep_pickup_datetime").asc_nulls_last(), F.col("trip_id").asc()]
-    top = trips.select("trip_id", "tpep_pickup_datetime", "PULocationID", "total_amount").orderBy(*order).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    ts = F.col("tpep_pickup_datetime")
+    top = trips.select("trip_id", "tpep_pickup_datetime", "PULocationID", "total_amount").orderBy(
+        ts.asc_nulls_last(), F.col("trip_id").asc()).limit(n)
+    ordered = top.agg(F.sort_array(F.collect_list(F.struct(
+        ts.isNull().alias("no_time"), ts.alias("t"), F.col("trip_id").alias("id"),
+        F.col("PULocationID").alias("zone"), F.col("total_amount").alias("total")))).alias("__top"))
+    ranked = ordered.select(F.posexplode("__top").alias("__pos", "__r"))
+    return ranked.select(F.col("__r.id").alias("trip_id"), F.col("__r.t").alias("tpep_pickup_datetime"),
+                         F.col("__r.zone").alias("PULocationID"), F.col("__r.total").alias("total_amount"),
+                         (F.col("__pos") + 1).cast("int").alias("rank"))
 
 
 def airport_pickups(trips: DataFrame, ids=(1, 132, 138)) -> DataFrame:
