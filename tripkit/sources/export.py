@@ -13,13 +13,20 @@ and every row ends up delivered once.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The writers below run inside executor Python workers. Shipping this module's code with
+# each task (instead of a reference the worker would have to import) means executors need
+# only pyspark and pyarrow installed, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class PartitionWriter:
     """What a writer does for one partition: send Arrow batches, then commit or abort."""
@@ -95,10 +102,12 @@ class _JsonLinesPartition(PartitionWriter):
         self.handle = open(self.temp, "w", encoding="utf-8")
 
     def send(self, batch: pa.RecordBatch) -> None:
-        lines = batch.column(0).to_pylist()
-        if lines:
-            self.handle.write("\n".join(lines))
-            self.handle.write("\n")
+        lines = batch.column(0)
+        if len(lines) == 0:
+            return
+        whole = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines), "\n")
+        self.handle.write(whole[0].as_py())
+        self.handle.write("\n")
 
     def commit(self) -> None:
         self.handle.close()
