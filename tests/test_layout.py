@@ -97,3 +97,10 @@ def test_partition_profile_matches_sql(spark, sf01):
 
 def test_partition_profile_matches_sql_on_odd_rows(spark, odd):
     assert_same_rows(Q.trip_partition_profile(spark, odd), odd, S.TRIP_PARTITION_PROFILE_SQL)
+
+
+def test_unit_hash_separates_keys_that_differ_only_in_null_position(spark):
+    from tripkit.operators.sampling import unit_hash
+    df = spark.createDataFrame([(None, 5), (5, None)], "a int, b int")
+    u = [r[0] for r in df.select(unit_hash(7, "a", "b")).collect()]
+    assert u[0] != u[1] and all(0 <= x < 1 for x in u)

@@ -84,3 +84,14 @@ def test_earliest_pickups_put_nulls_last_and_rank_copies(spark):
     assert got == [(3, 1), (3, 2), (9, 3), (1, 4)]
     everything = T.earliest_pickups(spark.createDataFrame(rows, TRIPS_SCHEMA), 10).orderBy("rank").collect()
     assert [r["trip_id"] for r in everything][-1] == 5 and len(everything) == 5
+
+
+def test_daily_routes_keep_null_ids_apart(spark):
+    import datetime as dt
+
+    from tripkit.plans import trips as T
+    day = dt.date(2021, 3, 1)
+    rows = [(day, None, 5), (day, 5, None), (day, None, None), (day, 5, 5), (day, 5, 5)]
+    clean = spark.createDataFrame(rows, "pickup_date date, pickup_location_id int, dropoff_location_id int")
+    r = T.approx_daily_routes(clean).first()
+    assert (r["trips"], r["routes"]) == (5, 4)

@@ -18,8 +18,16 @@ _UNIT = float(2 ** 53)
 
 
 def unit_hash(seed: int, *cols) -> Column:
-    """A uniform draw in [0, 1) that depends only on the seed and the given columns."""
-    h = F.xxhash64(F.lit(seed).cast("long"), *[F.col(c) if isinstance(c, str) else c for c in cols])
+    """A uniform draw in [0, 1) that depends only on the seed and the given columns.
+
+    Each key column is hashed with its null flag: Spark's hash skips null values, which
+    would otherwise give keys such as (null, 5) and (5, null) the same draw.
+    """
+    parts = []
+    for c in cols:
+        col = F.col(c) if isinstance(c, str) else c
+        parts += [col, col.isNull()]
+    h = F.xxhash64(F.lit(seed).cast("long"), *parts)
     return F.pmod(h, F.lit(2 ** 53).cast("long")).cast("double") / _UNIT
 
 

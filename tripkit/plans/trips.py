@@ -432,9 +432,12 @@ def approx_daily_routes(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct (pickup id, drop-off id) routes per day; a null id is a value.
 
     A HyperLogLog sketch per day replaces an exact distinct count, so memory per group is
-    fixed; ``rsd`` is the relative standard deviation of the estimate.
+    fixed; ``rsd`` is the relative standard deviation of the estimate. Each id enters the
+    sketch with an explicit null flag: Spark's hash skips null fields, so a plain
+    (pickup, drop-off) struct would give (null, 5) and (5, null) the same hash.
     """
-    route = F.struct(F.col("pickup_location_id"), F.col("dropoff_location_id"))
+    pu, do = F.col("pickup_location_id"), F.col("dropoff_location_id")
+    route = F.struct(F.coalesce(pu, F.lit(0)), pu.isNull(), F.coalesce(do, F.lit(0)), do.isNull())
     return clean.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("trips"),
                                             F.approx_count_distinct(route, rsd).alias("routes"))
 
