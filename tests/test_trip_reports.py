@@ -95,3 +95,20 @@ def test_daily_routes_keep_null_ids_apart(spark):
     clean = spark.createDataFrame(rows, "pickup_date date, pickup_location_id int, dropoff_location_id int")
     r = T.approx_daily_routes(clean).first()
     assert (r["trips"], r["routes"]) == (5, 4)
+
+
+def test_distance_quantiles_meet_the_rank_error(spark, sf01):
+    from tripkit.plans.trips import clean_trip_facts
+    from tripkit.sources.tables import read_table
+    days = {}
+    for r in clean_trip_facts(read_table(spark, sf01, "trips")).select("pickup_date", "trip_distance").collect():
+        days.setdefault(r[0], []).append(r[1])
+    for r in Q.approx_distance_quantiles(spark, sf01).collect():
+        values = days[r["pickup_date"]]
+        n = len(values)
+        assert r["trips"] == n
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"])):
+            assert got in values
+            below = sum(1 for v in values if v < got)
+            at_most = sum(1 for v in values if v <= got)
+            assert below <= q * n + 0.01 * n + 1 and at_most >= q * n - 0.01 * n - 1
