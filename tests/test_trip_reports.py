@@ -112,3 +112,15 @@ def test_distance_quantiles_meet_the_rank_error(spark, sf01):
             below = sum(1 for v in values if v < got)
             at_most = sum(1 for v in values if v <= got)
             assert below <= q * n + 0.01 * n + 1 and at_most >= q * n - 0.01 * n - 1
+
+
+def test_daily_routes_within_five_percent(spark, sf01):
+    from tripkit.plans.trips import clean_trip_facts
+    from tripkit.sources.tables import read_table
+    exact = {}
+    for r in clean_trip_facts(read_table(spark, sf01, "trips")).select(
+            "pickup_date", "pickup_location_id", "dropoff_location_id").collect():
+        exact.setdefault(r[0], set()).add((r[1], r[2]))
+    for r in Q.approx_daily_routes(spark, sf01).collect():
+        want = len(exact[r["pickup_date"]])
+        assert abs(r["routes"] - want) <= 0.05 * want
