@@ -124,3 +124,32 @@ def test_daily_routes_within_five_percent(spark, sf01):
     for r in Q.approx_daily_routes(spark, sf01).collect():
         want = len(exact[r["pickup_date"]])
         assert abs(r["routes"] - want) <= 0.05 * want
+
+
+def test_filters_at_their_bounds(spark):
+    import datetime as dt
+
+    from tripkit.plans import trips as T
+    from tripkit.plans.fare_rows import training_rows
+    from tripkit.sources.tables import TRIPS_SCHEMA
+
+    def trip(i, total=10.0, dist=1.0, pax=1, day=dt.date(2021, 3, 1)):
+        r = [None] * 19
+        r[0], r[4], r[5], r[17] = i, pax, dist, total
+        r[2] = None if day is None else dt.datetime(day.year, day.month, day.day, 23, 59, 59)
+        return tuple(r)
+    cases = {
+        1: trip(1, total=0.0), 2: trip(2, total=5000.0), 3: trip(3, total=4999.99),
+        4: trip(4, dist=-1.0), 5: trip(5, dist=0.0), 6: trip(6, dist=100.0), 7: trip(7, dist=500.0),
+        8: trip(8, dist=99.9), 9: trip(9, pax=None), 10: trip(10, pax=0), 11: trip(11, pax=4), 12: trip(12, pax=5),
+        13: trip(13, day=dt.date(2020, 12, 30)), 14: trip(14, day=dt.date(2020, 12, 31)),
+        15: trip(15, day=dt.date(2021, 1, 1)), 16: trip(16, day=dt.date(2021, 7, 31)),
+        17: trip(17, day=dt.date(2021, 8, 1)), 18: trip(18, day=None), 19: trip(19, dist=499.0),
+    }
+    trips = spark.createDataFrame(list(cases.values()), TRIPS_SCHEMA)
+    clean = {r["trip_id"] for r in T.clean_raw(trips).collect()}
+    assert clean == {3, 4, 5, 8, 10, 11, 15, 16}
+    model = {r["trip_id"] for r in training_rows(trips).collect()}
+    assert model == {3, 6, 8, 10, 11, 15, 16, 19}
+    flagged = {r["trip_id"] for r in T.out_of_range_pickups(trips).collect()}
+    assert flagged == {13, 17}
