@@ -103,3 +103,14 @@ def test_fold_feature_models_equal_fitting_on_each_training_part(spark, sf001):
         a = model.transform(sample).select(vector_to_array(M.FEATURES).alias("f")).collect()
         b = fitted.transform(sample).select(vector_to_array(M.FEATURES).alias("f")).collect()
         assert all(np.allclose(x["f"], y["f"], rtol=1e-12, atol=1e-12) for x, y in zip(a, b))
+
+
+def test_constant_numeric_feature_scales_to_zero(spark):
+    rows = spark.createDataFrame([(2, 1, 1, float(d), 8, "Monday", 10.0 + d) for d in range(1, 6)],
+                                 "passenger_count int, pickup_location_id int, dropoff_location_id int, "
+                                 "trip_distance double, pickup_time int, day_of_week string, total_amount double")
+    scaled = M.fit_features(rows).transform(rows).select(vector_to_array("numeric_scaled").alias("s")).collect()
+    assert all(r["s"][0] == 0.0 and r["s"][2] == 0.0 and r["s"][1] > 0 for r in scaled)
+    model = M.fit_least_squares(rows)
+    preds = sorted(r["prediction"] for r in model.transform(rows).collect())
+    assert np.allclose(preds, [11.0, 12.0, 13.0, 14.0, 15.0])

@@ -153,3 +153,23 @@ def test_filters_at_their_bounds(spark):
     assert model == {3, 6, 8, 10, 11, 15, 16, 19}
     flagged = {r["trip_id"] for r in T.out_of_range_pickups(trips).collect()}
     assert flagged == {13, 17}
+
+
+def test_weekday_median_and_payment_stats_edge_groups(spark):
+    import datetime as dt
+
+    from tripkit.plans import trips as T
+    mondays = [dt.date(2021, 3, 1), dt.date(2021, 3, 8), dt.date(2021, 3, 15), dt.date(2021, 3, 22)]
+    per_day = [1, 3, 4, 10]
+    rows = []
+    for day, n in zip(mondays, per_day):
+        rows += [(day, 1, 10.0)] * n
+    rows += [(dt.date(2021, 3, 2), 0, 7.0), (dt.date(2021, 3, 2), None, 9.0), (dt.date(2021, 3, 2), 7, 11.0)]
+    clean = spark.createDataFrame(rows, "pickup_date date, payment_type int, fare_amount double")
+    med = {r["day_of_week"]: (r["day_order"], r["days"], r["median_trips"]) for r in T.weekday_median_trips(clean).collect()}
+    assert med["Monday"] == (1, 4, 3.5) and med["Tuesday"] == (2, 1, 3.0)
+    pay = {r["payment_type"]: r for r in T.payment_stats(clean).collect()}
+    assert pay[1]["payment_label"] == "Credit Card" and pay[1]["trips"] == 18
+    for code in (0, None, 7):
+        assert pay[code]["payment_label"] is None and pay[code]["trips"] == 1
+        assert pay[code]["stdev_fare_amount"] is None
