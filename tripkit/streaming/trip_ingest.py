@@ -23,19 +23,24 @@ from tripkit.streaming.sources import parquet_stream
 def _merge_batch(table: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(["trip_id"]).withColumn("pickup_month", month_start(F.col("tpep_pickup_datetime")))
-        months = [r[0] for r in fresh.select("pickup_month").distinct().collect()]
+        deduped = (batch.dropDuplicates(["trip_id"])
+                   .withColumn("pickup_month", month_start(F.col("tpep_pickup_datetime"))).persist())
         try:
-            stored = spark.read.parquet(table).select("trip_id", "pickup_month")
-            touched = F.col("pickup_month").isin([m for m in months if m is not None])
-            if any(m is None for m in months):
-                touched = touched | F.col("pickup_month").isNull()
-            known = stored.filter(touched).select("trip_id")
-            fresh = fresh.join(known, "trip_id", "left_anti")
-        except AnalysisException:
-            pass
-        (fresh.hint("rebalance", "pickup_month").write.mode("append")
-         .partitionBy("pickup_month").parquet(table))
+            fresh = deduped
+            months = [r[0] for r in deduped.select("pickup_month").distinct().collect()]
+            try:
+                stored = spark.read.parquet(table).select("trip_id", "pickup_month")
+                touched = F.col("pickup_month").isin([m for m in months if m is not None])
+                if any(m is None for m in months):
+                    touched = touched | F.col("pickup_month").isNull()
+                known = stored.filter(touched).select("trip_id")
+                fresh = deduped.join(known, "trip_id", "left_anti")
+            except AnalysisException:
+                pass
+            (fresh.hint("rebalance", "pickup_month").write.mode("append")
+             .partitionBy("pickup_month").parquet(table))
+        finally:
+            deduped.unpersist()
     return merge
 
 
