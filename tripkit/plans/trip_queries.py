@@ -163,3 +163,8 @@ def payment_label_lookup(spark: SparkSession, base: str) -> DataFrame:
 def route_duration_stats(spark: SparkSession, base: str) -> DataFrame:
     """Trips, median duration and fare per mile per route over clean trips."""
     return T.route_duration_stats(_trips(spark, base))
+
+
+def tip_rate_by_zone_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Tip share of fare per pickup zone and hour over card-paid clean trips."""
+    return T.tip_rate_by_zone_hour(_trips(spark, base))

@@ -192,3 +192,10 @@ FROM trips
 """
 
 ALL_TRIP_ROWS_SQL = f"SELECT {_ALL_TRIP_COLUMNS} FROM trips"
+
+TIP_RATE_BY_ZONE_HOUR_SQL = f"""
+SELECT PULocationID AS pickup_location_id, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_time,
+       COUNT(*) AS trips, SUM(tip_amount) AS tips, SUM(fare_amount) AS fares,
+       CASE WHEN SUM(fare_amount) <> 0 THEN SUM(tip_amount) / SUM(fare_amount) END AS tip_rate
+FROM trips WHERE {CLEAN_TRIPS_WHERE} AND payment_type = 1 GROUP BY 1, 2
+"""

@@ -457,3 +457,13 @@ def route_duration_stats(trips: DataFrame, bounds: TripBounds = REPORT_BOUNDS, a
         F.percentile_approx("duration_s", 0.5, accuracy).alias("median_duration_s"),
         F.avg("fare_per_mile").alias("mean_fare_per_mile"))
     return stats
+
+
+def tip_rate_by_zone_hour(trips: DataFrame, bounds: TripBounds = REPORT_BOUNDS, card_code: int = 1) -> DataFrame:
+    """Per pickup zone and hour, over card-paid clean trips (tips are recorded for card
+    payments): trips, total tips, total fares and tip_rate = tips / fares (null when the
+    fares sum to zero). One partial aggregate; a busy zone is combined per task first."""
+    facts = trip_facts(clean_raw(trips, bounds).filter(F.col("payment_type") == card_code))
+    sums = facts.groupBy("pickup_location_id", "pickup_time").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("tip_amount").alias("tips"), F.sum("fare_amount").alias("fares"))
+    return sums.withColumn("tip_rate", F.when(F.col("fares") != 0, F.col("tips") / F.col("fares")))
