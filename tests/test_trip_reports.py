@@ -31,6 +31,7 @@ CASES = [
     (Q.airport_pickups, S.AIRPORT_PICKUPS_SQL),
     (Q.payment_label_lookup, S.PAYMENT_LABEL_LOOKUP_SQL),
     (Q.tip_rate_by_zone_hour, S.TIP_RATE_BY_ZONE_HOUR_SQL),
+    (Q.airport_trip_profile, S.AIRPORT_TRIP_PROFILE_SQL),
 ]
 
 

@@ -168,3 +168,8 @@ def route_duration_stats(spark: SparkSession, base: str) -> DataFrame:
 def tip_rate_by_zone_hour(spark: SparkSession, base: str) -> DataFrame:
     """Tip share of fare per pickup zone and hour over card-paid clean trips."""
     return T.tip_rate_by_zone_hour(_trips(spark, base))
+
+
+def airport_trip_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly profile of clean airport trips against all other clean trips."""
+    return T.airport_trip_profile(_trips(spark, base))

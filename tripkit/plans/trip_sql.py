@@ -199,3 +199,13 @@ SELECT PULocationID AS pickup_location_id, CAST(hour(tpep_pickup_datetime) AS IN
        CASE WHEN SUM(fare_amount) <> 0 THEN SUM(tip_amount) / SUM(fare_amount) END AS tip_rate
 FROM trips WHERE {CLEAN_TRIPS_WHERE} AND payment_type = 1 GROUP BY 1, 2
 """
+
+AIRPORT_TRIP_PROFILE_SQL = f"""
+SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month,
+       CASE WHEN COALESCE(PULocationID IN (1, 132, 138), FALSE) OR COALESCE(DOLocationID IN (1, 132, 138), FALSE)
+            THEN 'airport' ELSE 'other' END AS trip_group,
+       COUNT(*) AS trips, AVG(trip_distance) AS mean_distance,
+       AVG(date_sub('second', tpep_pickup_datetime, tpep_dropoff_datetime)) AS mean_duration_s,
+       AVG(tolls_amount) AS mean_tolls, AVG(total_amount) AS mean_total
+FROM trips WHERE {CLEAN_TRIPS_WHERE} GROUP BY 1, 2
+"""

@@ -467,3 +467,20 @@ def tip_rate_by_zone_hour(trips: DataFrame, bounds: TripBounds = REPORT_BOUNDS,
     sums = facts.groupBy("pickup_location_id", "pickup_time").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("tip_amount").alias("tips"), F.sum("fare_amount").alias("fares"))
     return sums.withColumn("tip_rate", F.when(F.col("fares") != 0, F.col("tips") / F.col("fares")))
+
+
+def airport_trip_profile(trips: DataFrame, airport_ids=(1, 132, 138), bounds: TripBounds = REPORT_BOUNDS) -> DataFrame:
+    """Per pickup month, clean trips touching an airport zone (pickup or drop-off) against
+    all other clean trips: trips, mean distance, mean duration in seconds, mean tolls and
+    mean total. The airport set is a literal list, so the test stays inside the scan."""
+    ts = F.col("tpep_pickup_datetime")
+    ids = list(airport_ids)
+    touches = F.coalesce(F.col("PULocationID").isin(ids), F.lit(False)) | F.coalesce(F.col("DOLocationID").isin(ids), F.lit(False))
+    rows = clean_raw(trips, bounds).select(
+        month_start(ts).alias("month"), F.when(touches, "airport").otherwise("other").alias("trip_group"),
+        "trip_distance", "tolls_amount", "total_amount",
+        F.timestamp_diff("SECOND", ts, F.col("tpep_dropoff_datetime")).alias("duration_s"))
+    return rows.groupBy("month", "trip_group").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg("trip_distance").alias("mean_distance"),
+        F.avg("duration_s").alias("mean_duration_s"), F.avg("tolls_amount").alias("mean_tolls"),
+        F.avg("total_amount").alias("mean_total"))
