@@ -175,3 +175,17 @@ def test_weekday_median_and_payment_stats_edge_groups(spark):
     for code in (0, None, 7):
         assert pay[code]["payment_label"] is None and pay[code]["trips"] == 1
         assert pay[code]["stdev_fare_amount"] is None
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, sf01):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for query, sql in [(Q.trips_by_hour, S.TRIPS_BY_HOUR_SQL), (Q.out_of_range_pickups, S.OUT_OF_RANGE_PICKUPS_SQL),
+                           (Q.trips_by_month, S.TRIPS_BY_MONTH_SQL), (Q.trip_route_keys, S.TRIP_ROUTE_KEYS_SQL),
+                           (Q.clean_trip_rejects, S.CLEAN_TRIP_REJECTS_SQL),
+                           (Q.airport_trip_profile, S.AIRPORT_TRIP_PROFILE_SQL),
+                           (Q.payment_stats, S.PAYMENT_STATS_SQL), (Q.enrich_trip_zones, S.ENRICHED_TRIPS_SQL)]:
+            assert_same_rows(query(spark, sf01), sf01, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

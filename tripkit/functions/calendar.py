@@ -49,11 +49,22 @@ def day_start(day: dt.date) -> Column:
     """A typed timestamp literal for midnight of ``day``.
 
     Comparing the raw timestamp with such bounds, instead of comparing its derived date,
-    keeps the predicate on the stored column so Parquet can skip row groups.
+    keeps the predicate on the stored column so Parquet can skip row groups. The literal is
+    cast from text, so it is the same wall-clock value whatever the session time zone.
     """
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def in_date_range(ts: Column, lo: dt.date, hi_exclusive: dt.date) -> Column:
     """True when the calendar date of ``ts`` lies in ``[lo, hi_exclusive)``; null for a null ts."""
     return (ts >= day_start(lo)) & (ts < day_start(hi_exclusive))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier).
+
+    Subtracting two zone-free timestamps gives a wall-clock interval, so the result does
+    not change with the session time zone (``timestampdiff`` applies the zone's daylight
+    saving rules even to zone-free values).
+    """
+    return (end - start).cast("interval second").cast("long")

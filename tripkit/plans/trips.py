@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.calendar import (
     WEEKDAYS_SUNDAY_FIRST, date_of, hour_of, in_date_range, month_start,
-    month_start_timestamp, weekday_name, weekday_order,
+    month_start_timestamp, seconds_between, weekday_name, weekday_order,
 )
 from tripkit.functions.labels import payment_label
 from tripkit.operators.joins import sized_broadcast
@@ -279,7 +279,7 @@ def repeated_trip_records(trips: DataFrame) -> DataFrame:
 def trip_route_keys(trips: DataFrame) -> DataFrame:
     """Route struct, duration in whole seconds and fare per mile for every trip row."""
     pu, do = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    duration = F.timestamp_diff("SECOND", pu, do)
+    duration = seconds_between(pu, do)
     distance = F.col("trip_distance")
     return trips.select(
         "trip_id",
@@ -479,7 +479,7 @@ def airport_trip_profile(trips: DataFrame, airport_ids=(1, 132, 138), bounds: Tr
     rows = clean_raw(trips, bounds).select(
         month_start(ts).alias("month"), F.when(touches, "airport").otherwise("other").alias("trip_group"),
         "trip_distance", "tolls_amount", "total_amount",
-        F.timestamp_diff("SECOND", ts, F.col("tpep_dropoff_datetime")).alias("duration_s"))
+        seconds_between(ts, F.col("tpep_dropoff_datetime")).alias("duration_s"))
     return rows.groupBy("month", "trip_group").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("trip_distance").alias("mean_distance"),
         F.avg("duration_s").alias("mean_duration_s"), F.avg("tolls_amount").alias("mean_tolls"),
