@@ -20,7 +20,6 @@ values, are unchanged, and the solve is exact instead of depending on a singular
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
@@ -130,13 +129,6 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
                         (F.lit(1.0) - F.col("__mse") / F.col("__var")).alias("r2"))
 
 
-@dataclass(frozen=True)
-class Line:
-    rows: int
-    slope: float
-    intercept: float
-
-
 def distance_line(rows: DataFrame) -> DataFrame:
     """Closed-form least-squares line of the total on distance and its fit, in one pass.
 
