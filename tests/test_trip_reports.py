@@ -178,6 +178,8 @@ def test_weekday_median_and_payment_stats_edge_groups(spark):
 
 
 def test_reports_do_not_depend_on_the_session_time_zone(spark, sf01):
+    from tripkit.plans.fare_jobs import fare_training_rows
+    from tripkit.plans.fare_sql import FARE_TRAINING_ROWS_SQL
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
@@ -185,7 +187,8 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark, sf01):
                            (Q.trips_by_month, S.TRIPS_BY_MONTH_SQL), (Q.trip_route_keys, S.TRIP_ROUTE_KEYS_SQL),
                            (Q.clean_trip_rejects, S.CLEAN_TRIP_REJECTS_SQL),
                            (Q.airport_trip_profile, S.AIRPORT_TRIP_PROFILE_SQL),
-                           (Q.payment_stats, S.PAYMENT_STATS_SQL), (Q.enrich_trip_zones, S.ENRICHED_TRIPS_SQL)]:
+                           (Q.payment_stats, S.PAYMENT_STATS_SQL), (Q.enrich_trip_zones, S.ENRICHED_TRIPS_SQL),
+                           (fare_training_rows, FARE_TRAINING_ROWS_SQL)]:
             assert_same_rows(query(spark, sf01), sf01, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
