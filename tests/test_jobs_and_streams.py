@@ -162,3 +162,16 @@ def test_report_job_profiles_match_sql(spark, sf001):
     J.trip_report(spark, table_path(sf001, "trips"), table_path(sf001, "zones"), out)
     assert_same_rows(spark.read.parquet(f"{out}/profiles/null"), sf001, trip_sql.TRIP_NULL_PROFILE_SQL)
     assert_same_rows(spark.read.parquet(f"{out}/profiles/numeric"), sf001, trip_sql.TRIP_NUMERIC_PROFILE_SQL)
+
+
+def test_streaming_hourly_demand_ignores_the_session_time_zone(spark, sf001):
+    root = _tmp("stream-hourly-tz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        start_hourly_demand(spark, table_path(sf001, "trips"), f"{root}/table", f"{root}/ck").awaitTermination()
+        sql = f"""SELECT pickup_date, pickup_time, COUNT(*) AS trips, SUM(total_amount) AS total_amount
+                  FROM ({trip_sql.CLEAN_FACTS_SQL}) c GROUP BY 1, 2"""
+        assert_same_rows(spark.read.parquet(f"{root}/table"), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
