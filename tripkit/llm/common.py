@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +17,8 @@ from tripkit.session import checkpoint_root
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Rows of at most 64 bytes that may be sent to every executor: 32 MB.
 BROADCAST_ROWS = 500_000
+#: Bytes of text that a task looks at together; longer texts are taken in several pieces.
+PIECE = 1 << 20
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -56,3 +63,24 @@ def ascii_lower(text: Column) -> Column:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def shipped(function):
+    """``function``, made to travel to the executors with its code, so they need not have this package."""
+    for name, module in list(sys.modules.items()):
+        if name.startswith("tripkit.llm."):
+            cloudpickle.register_pickle_by_value(module)
+    return function
+
+
+def folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased texts between spaces as one run of bytes, and where each begins (and the last ends).
+
+    A null text counts as an empty one.
+    """
+    edge, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+    texts = pc.binary_join_element_wise(edge, pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), edge, space)
+    if not len(texts):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
+    return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
