@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -84,3 +85,73 @@ def folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
     return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+class Rolling:
+    """Hashes of any stretches of a run of bytes, each in a few operations."""
+
+    BASE = 0xD1342543DE82EF95
+    VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+
+    def __init__(self, data: np.ndarray):
+        powers = np.full(len(data) + 1, self.BASE, np.uint64)
+        powers[0] = 1
+        np.multiply.accumulate(powers, out=powers)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.VALUES[data] * powers[:-1], out=self.sums[1:])
+        self.back = np.full(len(data) + 1, pow(self.BASE, -1, 1 << 64), np.uint64)
+        self.back[0] = 1
+        np.multiply.accumulate(self.back, out=self.back)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes from each ``start`` up to its ``end``."""
+        return mixed((self.sums[end] - self.sums[start]) * self.back[start])
+
+
+def mixed(code: np.ndarray) -> np.ndarray:
+    """Spread the entropy of 64-bit numbers over all bits."""
+    code = (code ^ (code >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return code ^ (code >> np.uint64(29))
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The runs of equal ``key`` in rows that are sorted by it."""
+    rest: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        if rest and keys[0] != last:
+            yield pa.concat_batches(rest)
+            rest = []
+        start = 0
+        for end in np.flatnonzero(keys[1:] != keys[:-1]) + 1:
+            part = batch.slice(start, end - start)
+            yield pa.concat_batches([*rest, part]) if rest else part
+            rest, start = [], end
+        rest.append(batch.slice(start))
+        last = keys[-1]
+    if rest:
+        yield pa.concat_batches(rest)
+
+
+def connected_components(links: DataFrame, name: str) -> DataFrame:
+    """``id`` and ``component``, the smallest id reachable, for all ids in ``links`` (``a``, ``b``) but the smallest ones.
+
+    Links are turned towards the smallest neighbour from both sides in turn until they form stars.
+    """
+    links = stored(links.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), name)
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(nearest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        nearest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(nearest, "a").select(F.explode(F.array(
+            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
+        links = stored(small.select("l.a", "l.b").filter("a != b").distinct(), name)
+        state = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if state == before:
+            return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+        before = state
