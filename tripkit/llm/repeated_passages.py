@@ -20,14 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tripkit.llm.common import PIECE, Rolling, mixed, read_table, shipped, small_side, sorted_groups, stored
 
 #: Bytes of a passage, and of the part that anchors are chosen by.
 LENGTH, CORE = 400, 200
 REACH = LENGTH - CORE
-#: Suffixes of an interval that one task compares in all stretches; more are divided by stretch.
+#: Different suffixes of an interval that one task compares in all stretches; more are divided by stretch.
 INTERVAL = 10_000
 PLACE = np.uint64((1 << 24) - 1)
 
@@ -131,15 +130,17 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     Spans may overlap; a key stands for all rows that have it.
     """
-    found = texts.filter(F.octet_length("text") >= LENGTH).mapInArrow(
-        shipped(_find_anchors), "key long, place long, first long, last long, core long, around long")
-    same = Window.partitionBy("core", "around")
-    marked = stored(found.repartition("core").select(
-        "*", F.row_number().over(same.orderBy("key", "place")).alias("number"), F.count(F.lit(1)).over(same).alias("copies"),
-        F.count(F.lit(1)).over(Window.partitionBy("core")).alias("size")).filter("size > 1").drop("around"), "intervals")
-    settled = marked.filter("copies > 1").select("key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
-    unsettled = stored(marked.filter("copies < size and number = 1").groupBy("key").agg(
-        F.collect_list(F.struct("place", "first", "last", "core", "copies", "size")).alias("unsettled")), "unsettled")
+    found = stored(texts.filter(F.octet_length("text") >= LENGTH).mapInArrow(
+        shipped(_find_anchors), "key long, place long, first long, last long, core long, around long"), "anchors")
+    kinds = found.groupBy("core", "around").agg(F.count(F.lit(1)).alias("copies"))
+    sizes = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("size"), F.sum("copies").alias("all")).filter(F.col("all") > 1)
+    intervals = stored(found.join(stored(kinds.join(sizes, "core").drop("all"), "interval-sizes"), ["core", "around"]), "intervals")
+    settled = intervals.filter("copies > 1").select("key", F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
+    several, anchor = intervals.filter("size > 1"), F.struct("key", "place", "first", "last")
+    one_each = several.filter("copies = 1").select("core", "copies", "size", anchor.alias("anchor")).unionByName(
+        several.filter("copies > 1").groupBy("core", "around", "copies", "size").agg(F.min(anchor).alias("anchor")).drop("around"))
+    unsettled = stored(one_each.groupBy("anchor.key").agg(F.collect_list(F.struct(
+        "anchor.place", "anchor.first", "anchor.last", "core", "copies", "size")).alias("unsettled")), "unsettled")
     wanted = texts.join(small_side(unsettled.select("key")), "key", "left_semi").dropDuplicates(["key"])
     stretches = wanted.join(unsettled, "key").mapInArrow(
         shipped(_hash_stretches), "interval long, key long, first long, copies long, hashes binary")
