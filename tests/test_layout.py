@@ -83,12 +83,12 @@ def test_partitioned_by_expr_places_each_bucket_alone(spark, sf001):
 
 
 def test_partition_by_expr_on_small_rows(spark):
-    df = spark.createDataFrame([(k,) for k in [1, 2, 3, 4, 2, 4, 1, None, -3]], "k int")
+    df = spark.createDataFrame([(k,) for k in [-3, 10, None, 7, 10, -8]], "k int")
     out = partition_by_expr(df, 2, F.coalesce(F.pmod("k", F.lit(2)), F.lit(0)))
     parts = sorted((r["pid"], r["k"]) for r in out.select(F.spark_partition_id().alias("pid"), "k").collect()
                    if r["k"] is not None)
-    assert [k for p, k in parts if p == 0] == [2, 2, 4, 4]
-    assert [k for p, k in parts if p == 1] == [-3, 1, 1, 3]
+    assert [k for p, k in parts if p == 0] == [-8, 10, 10]
+    assert [k for p, k in parts if p == 1] == [-3, 7]
 
 
 def test_partition_profile_matches_sql(spark, sf01):

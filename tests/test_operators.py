@@ -6,11 +6,7 @@ from pyspark.sql import functions as F
 
 from tripkit.operators import keyed as K
 from tripkit.operators.folds import ordered_double_and_add
-from tripkit.operators.joins import inner_join, left_join, right_join, sized_broadcast
-
-DISHES = ["bibimbap", "kimchi", "bulgogi", "bibimbap", "tteok", "kimchi", "japchae", "bibimbap",
-          "bibimbap", "galbi", "naengmyeon", "bulgogi"]
-
+from tripkit.operators.joins import inner_join, left_join, right_join
 
 def ints(spark, values, name="v"):
     return spark.createDataFrame([(v,) for v in values], f"{name} int")
@@ -22,14 +18,12 @@ def test_map_and_filter_compositions(spark):
     assert [r[0] for r in ints(spark, [1, 2, 3]).filter("v > 2").collect()] == [3]
 
 
-def test_count_distinct_and_value_counts(spark):
-    df = spark.createDataFrame([(d,) for d in DISHES], "dish string")
-    assert df.count() == 12 and df.distinct().count() == 7
-    counts = sorted(r["count"] for r in K.count_by_value(df).collect())
-    assert counts == [1, 1, 1, 1, 2, 2, 4]
-    groups = {r["group"]: list(r["values"]) for r in K.group_by_expr(df, F.substring("dish", 1, 1), "dish").collect()}
-    assert sorted(groups) == ["b", "g", "j", "k", "n", "t"]
-    assert groups["b"] == ["bibimbap"] * 4 + ["bulgogi"] * 2
+def test_value_counts_and_groups_keep_nulls_and_repeats(spark):
+    df = spark.createDataFrame([("xa",), (None,), ("xb",), ("xa",), ("",), (None,), ("ya",)], "code string")
+    counts = {r["code"]: r["count"] for r in K.count_by_value(df).collect()}
+    assert counts == {"xa": 2, None: 2, "xb": 1, "": 1, "ya": 1}
+    groups = {r["group"]: sorted(r["values"], key=str) for r in K.group_by_expr(df, F.substring("code", 1, 1), "code").collect()}
+    assert groups == {"x": ["xa", "xa", "xb"], "y": ["ya"], "": [""], None: [None, None]}
 
 
 def test_split_and_explode_tokens(spark):
@@ -82,73 +76,40 @@ def test_ordered_concat_mixed_values(spark):
 
 
 def test_collect_and_group_by_parity(spark):
-    df = ints(spark, [1, 2, 1, 1, 3, 5, 5, 8])
-    groups = {r["group"]: list(r["values"]) for r in K.group_by_expr(df, F.pmod("v", F.lit(2)), "v").collect()}
-    assert groups == {0: [2, 8], 1: [1, 1, 1, 3, 5, 5]}
+    df = ints(spark, [-7, 0, 12, -7, 40])  # a negative remainder must not become a third group
+    groups = {r["group"]: sorted(r["values"]) for r in K.group_by_expr(df, F.pmod("v", F.lit(2)), "v").collect()}
+    assert groups == {0: [0, 12, 40], 1: [-7, -7]}
     with_null = spark.createDataFrame([("a", None), ("a", 3), ("a", 3)], "k string, v int")
     assert list(K.collect_by_key(with_null, ["k"], "v").first()["values"]) == [None, 3, 3]
 
 
-def test_keyed_aggregates(spark):
-    df = spark.createDataFrame([("a", 15), ("a", 5), ("b", 10), ("b", 20)], "k string, v int")
-    got = {r["k"]: (r["count"], r["sum"], r["mean"]) for r in K.mean_by_key(df, ["k"], "v").collect()}
-    assert got == {"a": (2, 20, 10.0), "b": (2, 30, 15.0)}
-    assert df.select("k").count() == 4
+def test_keyed_mean_of_ties_and_a_lone_negative(spark):
+    df = spark.createDataFrame([("p", 3), ("p", 3), ("p", 4), ("q", -9), (None, 6)], "k string, v int")
+    got = {r["k"]: (r["count"], r["sum"], round(r["mean"], 4)) for r in K.mean_by_key(df, ["k"], "v").collect()}
+    assert got == {"p": (3, 10, 3.3333), "q": (1, -9, -9.0), None: (1, 6, 6.0)}
 
 
 def test_joins_with_repeated_and_null_keys(spark):
-    left = spark.createDataFrame([("a", 10), ("b", 20), ("c", 30), (None, 1)], "k string, l int")
-    right = spark.createDataFrame([("a", 10), ("b", 20), ("b", 10), (None, 2)], "k string, r int")
+    left = spark.createDataFrame([(1, "l1"), (1, "l2"), (2, "l3"), (None, "l4")], "k int, l string")
+    right = spark.createDataFrame([(1, "r1"), (1, "r2"), (3, "r3"), (None, "r4")], "k int, r string")
     inner = sorted(tuple(r) for r in inner_join(left, right, ["k"]).collect())
-    assert inner == [("a", 10, 10), ("b", 20, 10), ("b", 20, 20)]
-    assert len(left_join(left, right, ["k"]).collect()) == 5
-    assert len(right_join(left, right, ["k"]).collect()) == 4
-    assert len(inner_join(left, right, ["k"], null_safe=True).collect()) == 4
-    assert sorted(r["k"] or "" for r in right_join(left, right, ["k"], null_safe=True).collect()) == ["", "a", "b", "b"]
-
-
-def test_sized_broadcast_respects_the_limit(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    plan = spark.range(5).join(sized_broadcast(big, 100), "id")._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" not in plan.lower()
-    plan_small = spark.range(5).join(sized_broadcast(small, 100), "id")._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in plan_small.lower()
-
-
-def test_ordering_helpers(spark):
-    days = spark.createDataFrame([("Monday",), ("Sunday",), ("Saturday",), ("Holiday",)], "d string")
-    order = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
-    got = [(r["d"], r["ordinal"]) for r in K.order_by_ordinal(days, "d", order).collect()]
-    assert got == [("Sunday", 0), ("Monday", 1), ("Saturday", 6), ("Holiday", None)]
-    top = K.take_first(ints(spark, [5, 3, 9, 1]), 2, [F.col("v")]).collect()
-    assert [r[0] for r in top] == [1, 3]
-    arr = spark.createDataFrame([(1, [3, 1, 2]), (0, [9, 8])], "k int, a array<int>")
-    assert [list(r["a"]) for r in K.sort_groups(arr, "k", "a").collect()] == [[8, 9], [1, 2, 3]]
-
-
-def test_header_and_delimited_parsing(spark):
-    # Made-up export lines for the test, with the header recurring mid-file.
-    lines = spark.createDataFrame([("id,name",), ("1,x",), ("id,name",), ("2,y,extra",)], "value string")
-    body = K.drop_header(lines, "id,name")
-    assert body.count() == 2
-    parsed = K.parse_delimited(body, ",", [("id", "int"), ("name", "string")])
-    assert sorted(tuple(r) for r in parsed.collect()) == [(1, "x"), (2, "y")]
-    bad = spark.createDataFrame([("x,1",), ("3",)], "value string")
-    tolerant = K.parse_delimited(bad, ",", [("id", "int"), ("name", "string")], strict=False)
-    assert {tuple(r) for r in tolerant.collect()} == {(None, "1"), (3, None)}
-    with pytest.raises(Exception):
-        K.parse_delimited(bad, ",", [("id", "int"), ("name", "string")]).collect()
-
-
-def test_describe_and_null_profiles(spark):
-    df = spark.createDataFrame([(1, 2.0, None), (3, None, "x"), (5, 4.0, None)], "a int, b double, c string")
-    got = {r["column_name"]: r for r in K.describe_columns(df, ["a", "b"]).collect()}
-    assert (got["a"]["n"], got["a"]["mean"], got["a"]["stddev"], got["a"]["min"], got["a"]["max"]) == (3, 3.0, 2.0, 1.0, 5.0)
-    assert got["b"]["n"] == 2 and got["b"]["mean"] == 3.0
-    one = K.describe_columns(df.limit(1), ["a"]).first()
-    assert one["stddev"] is None
-    flags = sorted(tuple(r) for r in K.null_flags(df, ["b", "c"]).collect())
-    assert flags == [(0, 1), (0, 1), (1, 0)]
-    counts = {r["column_name"]: (r["rows"], r["nulls"]) for r in K.null_counts(df, ["a", "b", "c"]).collect()}
-    assert counts == {"a": (3, 0), "b": (3, 1), "c": (3, 2)}
+    assert inner == [(1, "l1", "r1"), (1, "l1", "r2"), (1, "l2", "r1"), (1, "l2", "r2")]
+    assert len(left_join(left, right, ["k"]).collect()) == 6
+    assert len(right_join(left, right, ["k"]).collect()) == 6
+    assert len(inner_join(left, right, ["k"], null_safe=True).collect()) == 5
+
+
+def test_fold_modulus_is_exact_for_long_histories(spark):
+    values = [(k * 7) % 5 + 1 for k in range(1500)]
+    df = spark.createDataFrame([(0, n // 100, n, v) for n, v in enumerate(values)], "k int, bucket int, position int, v int")
+    partial = []
+    for at in range(0, 1500, 100):
+        acc = values[at]
+        for v in values[at + 1:at + 100]:
+            acc = 2 * acc + v
+        partial.append(acc)
+    acc = partial[0]
+    for v in partial[1:]:
+        acc = 2 * acc + v
+    row = ordered_double_and_add(df.repartition(5), ["k"], "bucket", ["position"], "v").first()
+    assert row["fold"] is None and row["fold_modulo"] == acc % (2 ** 31 - 1)

@@ -52,13 +52,12 @@ def test_parse_review_edge_lines(spark):
 
 
 def test_category_mean_and_item_totals(spark):
-    first = V.reviews(_lines(spark, ["1,a,K,125,", "2,b,K,235,", "3,c,J,32,", "4,a,J,534,"]))
-    extra = V.reviews(_lines(spark, ["5,a,K,10,", "6,d,C,4"]))
+    first = V.reviews(_lines(spark, ["1,s,P,0,", "2,s,P,-4,", "3,t,Q,7,", "4,s,P,10,"]))  # a zero and a negative count
+    extra = V.reviews(_lines(spark, ["5,s,Q,6,", "6,u,R,1"]))
     cats = {r["category"]: (r["lines"], r["reviews_mean"]) for r in V.category_review_mean(first).collect()}
-    assert cats == {"K": (2, 180.0), "J": (2, 283.0)}
+    assert cats == {"P": (3, 2.0), "Q": (1, 7.0)}
     items = {r["item"]: (r["lines"], r["reviews_sum"], r["reviews_mean"]) for r in V.item_review_totals(first, extra).collect()}
-    assert items["a"] == (3, 669, 223.0)
-    assert items["d"] == (1, 4, 4.0)
+    assert items == {"s": (4, 12, 3.0), "t": (1, 7, 7.0), "u": (1, 1, 1.0)}
 
 
 def test_set_operations_keep_repeats(spark):

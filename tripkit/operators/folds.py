@@ -11,8 +11,8 @@ values in a single bucket or second, is spread over many small groups, and each
 sees one row per child group.
 
 The value doubles at every step, so it soon exceeds 64 bits. ``fold`` holds the exact value
-while it fits a ``bigint`` and is null beyond; ``fold_log2`` keeps its base-2 logarithm
-(for non-negative inputs) at any length.
+while it fits a ``bigint`` and is null beyond. At any length, ``fold_modulo`` is its exact remainder
+by 2^31 - 1 and ``fold_log2`` its base-2 logarithm (for non-negative inputs).
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MAX_SHIFT = 62
+#: Powers of two repeat every 31 steps modulo this prime, so that no term leaves 64 bits.
+_MODULUS = 2 ** 31 - 1
 
 
 def _weighted_exact(value: Column, exponent: Column) -> Column:
@@ -38,7 +40,8 @@ def _exact_sum(term: Column, value: Column) -> Column:
 def ordered_double_and_add(df: DataFrame, keys: list[str], bucket: str, order: list[str],
                            value: str) -> DataFrame:
     """Fold ``acc = 2 * acc + x`` per key, within buckets in ``order`` and then across
-    buckets in ascending bucket order. Returns keys, buckets, values, fold, fold_log2.
+    buckets in ascending bucket order. Returns keys, buckets, values, fold,
+    fold_log2, fold_modulo.
 
     The fold is built bottom-up, one ordering column at a time. Rows are first grouped by
     (key, bucket, all order columns but the last); each level then shifts every child
@@ -51,20 +54,21 @@ def ordered_double_and_add(df: DataFrame, keys: list[str], bucket: str, order: l
     x = F.col(value).cast("long")
     rows = df.select(*keys, bucket, *order,
                      F.lit(1).cast("long").alias("__n"), x.alias("__exact"),
-                     F.when(x != 0, F.log2(F.abs(x.cast("double")))).alias("__log2"))
+                     F.when(x != 0, F.log2(F.abs(x.cast("double")))).alias("__log2"),
+                     F.pmod(x, F.lit(_MODULUS)).alias("__mod"))
     level = rows
     for depth in range(len(order), 0, -1):
         parent = [*keys, bucket, *order[:depth - 1]]
         child = order[depth - 1]
         later = F.sum("__n").over(Window.partitionBy(*parent).orderBy(F.col(child).desc())
                                   .rowsBetween(Window.unboundedPreceding, -1))
-        level = _fold_level(level.select(*parent, "__n", "__exact", "__log2",
+        level = _fold_level(level.select(*parent, "__n", "__exact", "__log2", "__mod",
                                          F.coalesce(later, F.lit(0)).alias("__shift")), parent)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(bucket).desc())) - 1
-    placed = level.select(*keys, "__n", "__exact", "__log2", place.alias("__shift"))
+    placed = level.select(*keys, "__n", "__exact", "__log2", "__mod", place.alias("__shift"))
     out = _fold_level(placed, keys, count_groups=True)
     return out.select(*keys, F.col("__groups").alias("buckets"), F.col("__n").alias("values"),
-                      F.col("__exact").alias("fold"), F.col("__log2").alias("fold_log2"))
+                      F.col("__exact").alias("fold"), F.col("__log2").alias("fold_log2"), F.col("__mod").alias("fold_modulo"))
 
 
 def _fold_level(parts: DataFrame, keys: list[str], count_groups: bool = False) -> DataFrame:
@@ -73,7 +77,9 @@ def _fold_level(parts: DataFrame, keys: list[str], count_groups: bool = False) -
     term_log = F.col("__log2") + F.col("__shift")
     peak = F.max(term_log).over(Window.partitionBy(*keys))
     staged = parts.select("*", term_exact.alias("__te"), term_log.alias("__tl"), peak.alias("__pk"))
-    aggs = [F.sum("__n").alias("__n"),
+    power = F.pow(F.lit(2.0), F.pmod(F.col("__shift"), F.lit(31))).cast("long")
+    aggs = [F.pmod(F.sum(F.pmod(F.col("__mod") * power, F.lit(_MODULUS))), F.lit(_MODULUS)).alias("__mod"),
+            F.sum("__n").alias("__n"),
             _exact_sum(F.col("__te"), F.col("__exact")).alias("__exact"),
             (F.first("__pk") + F.log2(F.sum(F.pow(F.lit(2.0), F.col("__tl") - F.col("__pk"))))).alias("__log2")]
     if count_groups:

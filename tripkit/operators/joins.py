@@ -1,4 +1,4 @@
-"""Equi-joins, with broadcast only behind a size check."""
+"""Equi-joins; Spark broadcasts a side by its size in bytes."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A table over the limit is returned
-    unmarked, so the optimizer plans a shuffle join for it (sort-merge, with adaptive
-    skew handling) instead of shipping an unbounded table to every executor.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def _condition(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool) -> Column:
     parts = [left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k] for k in keys]
     return reduce(lambda a, b: a & b, parts)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.lines import cast_digits, field, is_signed_digits, split_fields, strip_one_cr, trim_spaces
-from tripkit.operators.joins import sized_broadcast
 
 # The header line of the export, spelt as the source writes it.
 REVIEW_HEADER = "id,item,cateogry,reviews"
@@ -105,7 +104,7 @@ def items_only_first(first: DataFrame, extra: DataFrame) -> DataFrame:
     The later batch is reduced to its distinct items; that set is broadcast when a size
     check allows and joined by shuffle otherwise.
     """
-    later = sized_broadcast(extra.select("item").distinct())
+    later = extra.select("item").distinct()
     return first.join(later, first["item"].eqNullSafe(later["item"]), "left_anti").select(first["item"], first["reviews"])
 
 

@@ -22,7 +22,6 @@ from tripkit.functions.calendar import (
     month_start_timestamp, seconds_between, weekday_name, weekday_order,
 )
 from tripkit.functions.labels import payment_label
-from tripkit.operators.joins import sized_broadcast
 
 TRIP_COLUMNS = [
     "trip_id", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
@@ -133,7 +132,7 @@ def trip_facts(trips: DataFrame) -> DataFrame:
 
 
 def _zone_lookup(zones: DataFrame, value: str) -> DataFrame:
-    return sized_broadcast(zones.select(F.col("LocationID").alias("__zone_id"), F.col(value).alias("__zone_value")))
+    return zones.select(F.col("LocationID").alias("__zone_id"), F.col(value).alias("__zone_value"))
 
 
 def _attach(facts: DataFrame, lookup: DataFrame, id_col: str, out_col: str) -> DataFrame:

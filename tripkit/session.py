@@ -8,7 +8,6 @@ executor can read what another one wrote and a lost executor never takes data wi
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -52,42 +51,40 @@ def checkpoint_root(spark: SparkSession) -> str:
     that other executors cannot see.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripkit-checkpoint-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-
-
-def _identity(path: str, versioned: bool) -> str:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local:
-        return path
-    name = os.path.abspath(local)
-    if versioned:
-        try:
-            st = os.stat(local)
-            return f"{name}@{st.st_mtime_ns}:{st.st_size}"
-        except OSError:
-            return name
-    return name
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripkit-checkpoint-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+    # Spark adds a new random folder in every session; a restarted job needs the one above it.
+    return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
+
+
+def _identity(spark: SparkSession, path: str, versioned: bool) -> str:
+    """The full path and, for a single file or with ``versioned``, the length and time of every file there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    name = system.makeQualified(place).toString()
+    if not system.exists(place) or not (versioned or system.getFileStatus(place).isFile()):
+        return name
+    files, found = system.listFiles(place, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()}@{status.getModificationTime()}:{status.getLen()}")
+    return "\n".join([name, *sorted(found)])
 
 
 def work_dir(spark: SparkSession, job: str, *inputs: str, versioned: bool = False) -> str:
     """A stable folder for one job over given inputs, under the shared checkpoint folder.
 
-    The same job over the same input paths always gets the same folder, so a rerun after a
+    The same job over the same inputs gets the same folder in every session, so a rerun after a
     stop finds and replaces its own earlier output instead of starting a second copy (and a
-    stream resumes from its checkpoint). With ``versioned``, a local input that was
-    rewritten (new modification time or size) gets a new folder, so stored results of the
-    old input are never reused for the new one.
+    stream resumes from its checkpoint). A file that was replaced gets a new folder. A folder goes by its
+    path, so that it may grow under a stream; with ``versioned``, any change of its files counts.
     """
-    digest = hashlib.sha1("\x00".join(_identity(p, versioned) for p in inputs).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("\x00".join(_identity(spark, p, versioned) for p in inputs).encode()).hexdigest()[:16]
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tripkit/{job}-{digest}"
