@@ -109,9 +109,9 @@ def test_toxic_sentences_are_located(spark):
 
 
 def test_licence_notices(spark):
-    docs = table(spark, [None, "", words(4, 40) + "\nReleased under the MIT License.", "The public work of all.", "All rights reserved.", words(9, 30)])
+    docs = table(spark, [None, "", words(4, 40) + "\nReleased under the MIT License.", "The public work of all.", "All rights reserved.", words(9, 30), "- " * 300_000])
     got = {r["doc_id"]: [n["family"] for n in r["licences"]] for r in licences.find_licences(docs, licences.learn_licences(docs)).collect()}
-    assert got == {0: [], 1: [], 2: ["mit"], 3: [], 4: ["reserved"], 5: []}
+    assert got == {0: [], 1: [], 2: ["mit"], 3: [], 4: ["reserved"], 5: [], 6: []}
 
 
 def test_quality_counts_match_brute_force(spark, odd_docs):

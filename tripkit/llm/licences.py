@@ -45,7 +45,7 @@ COPIES = 60
 #: Least probability of a family, and least share of a template's word pairs that the paragraph has.
 MIN_SCORE, MIN_TEMPLATE = 0.5, 0.6
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-LINE = re.compile(r"[^\n]*[^\W_][^\n]*")
+LINE = re.compile(r"[^\n]+")
 
 
 def ngrams(words: list[str]) -> set[tuple[str, ...]]:
