@@ -8,15 +8,27 @@ from __future__ import annotations
 
 import argparse
 import sys
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tripkit.plans import fare_jobs, jobs
+from tripkit.plans.trips import MODEL_BOUNDS, REPORT_BOUNDS, TripBounds
 from tripkit.session import build_session
+from tripkit.sources.tables import FARE_REQUESTS_SCHEMA, TRIPS_SCHEMA, load
 from tripkit.streaming.running_reports import start_hourly_demand, start_rating_stats
+from tripkit.streaming.sources import BATCH_BYTES
 from tripkit.streaming.trip_ingest import start_trip_ingest
 
 
+def _add_period(parser: argparse.ArgumentParser, default: TripBounds) -> None:
+    parser.add_argument("--from", dest="date_from", type=date.fromisoformat, default=default.date_from,
+                        help="first pickup date")
+    parser.add_argument("--to", dest="date_to", type=date.fromisoformat, default=default.date_to,
+                        help="day after the last pickup date")
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tripkit", description=__doc__.splitlines()[0])
     p.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
@@ -31,17 +43,28 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--trips", required=True)
     s.add_argument("--table", required=True)
 
-    s = sub.add_parser("fare-daily", help="prepare, tune, train and score the fare model")
-    s.add_argument("--trips", required=True)
-    s.add_argument("--out", required=True)
+    for name, help_text in (("fare-daily", "prepare, tune, train and score the fare model"),
+                            ("fare-prepare", "store the training rows of a period as train and test splits")):
+        s = sub.add_parser(name, help=help_text)
+        s.add_argument("--trips", required=True)
+        s.add_argument("--out", required=True)
+        _add_period(s, MODEL_BOUNDS)
 
-    s = sub.add_parser("rating-parse", help="parse the rating export, rejects kept apart")
-    s.add_argument("--lines", required=True)
-    s.add_argument("--out", required=True)
+    for name, help_text in (("fare-tune", "choose the penalty of the fare model from the stored splits"),
+                            ("fare-train", "fit, save and score the fare model with the stored penalty")):
+        s = sub.add_parser(name, help=help_text)
+        s.add_argument("--out", required=True, help="folder of the earlier fare jobs")
 
-    s = sub.add_parser("review-category", help="mean review count per category")
-    s.add_argument("--lines", required=True)
-    s.add_argument("--out", required=True)
+    s = sub.add_parser("fare-score", help="quote fare requests with the saved model")
+    s.add_argument("--requests", required=True)
+    s.add_argument("--out", required=True, help="folder of the earlier fare jobs")
+
+    for name, help_text in (("rating-parse", "parse the rating export, rejects kept apart"),
+                            ("review-category", "mean review count per category")):
+        s = sub.add_parser(name, help=help_text)
+        s.add_argument("--lines", required=True)
+        s.add_argument("--out", required=True)
+        s.add_argument("--text", action="store_true", help="the lines are raw text files, not a table")
 
     for name, help_text in (("stream-trip-ingest", "ingest trip files as a stream"),
                             ("stream-hourly-demand", "keep clean trips per date and hour up to date"),
@@ -51,7 +74,9 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--table", required=True)
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
-        s.add_argument("--files-per-batch", type=int, default=100, help="input files per micro-batch, oldest first")
+        s.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per micro-batch, oldest files first")
+        if name == "stream-hourly-demand":
+            _add_period(s, REPORT_BOUNDS)
     return p
 
 
@@ -65,15 +90,30 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
     if args.job == "trip-ingest":
         return jobs.trip_ingest(spark, args.trips, args.table).count()
     if args.job == "fare-daily":
-        return fare_jobs.fare_daily(spark, args.trips, args.out).count()
+        bounds = replace(MODEL_BOUNDS, date_from=args.date_from, date_to=args.date_to)
+        return fare_jobs.fare_daily(spark, args.trips, args.out, bounds).count()
+    if args.job == "fare-prepare":
+        bounds = replace(MODEL_BOUNDS, date_from=args.date_from, date_to=args.date_to)
+        trips = load(spark, args.trips, TRIPS_SCHEMA)
+        return fare_jobs.fare_prepare(trips, fare_jobs.FarePaths(args.out), bounds=bounds).count()
+    if args.job == "fare-tune":
+        return fare_jobs.fare_tune(spark, fare_jobs.FarePaths(args.out)).count()
+    if args.job == "fare-train":
+        return fare_jobs.fare_train(spark, fare_jobs.FarePaths(args.out)).count()
+    if args.job == "fare-score":
+        requests = load(spark, args.requests, FARE_REQUESTS_SCHEMA)
+        return fare_jobs.score_requests(spark, requests, fare_jobs.FarePaths(args.out)).count()
     if args.job == "rating-parse":
-        return jobs.rating_parse(spark, args.lines, args.out).count()
+        return jobs.rating_parse(spark, args.lines, args.out, args.text).count()
     if args.job == "review-category":
-        return jobs.review_category(spark, args.lines, args.out).count()
+        return jobs.review_category(spark, args.lines, args.out, args.text).count()
     starters = {"stream-trip-ingest": start_trip_ingest, "stream-hourly-demand": start_hourly_demand,
                 "stream-rating-stats": start_rating_stats}
+    period = {}
+    if args.job == "stream-hourly-demand":
+        period["bounds"] = replace(REPORT_BOUNDS, date_from=args.date_from, date_to=args.date_to)
     query = starters[args.job](spark, args.source, args.table, args.checkpoint,
-                               files_per_batch=args.files_per_batch, available_now=not args.continuous)
+                               batch_bytes=args.batch_bytes, available_now=not args.continuous, **period)
     query.awaitTermination()
     return 0
 

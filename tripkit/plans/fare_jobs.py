@@ -13,18 +13,19 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tripkit.operators.layout import persist_reuse
 from tripkit.operators.sampling import sample_bernoulli, train_test_split, unit_hash
 from tripkit.plans import fare_model as M
 from tripkit.plans.fare_rows import FEATURE_COLUMNS, LABEL, request_rows, training_rows
-from tripkit.session import work_dir
+from tripkit.plans.trips import MODEL_BOUNDS, TripBounds
+from tripkit.session import is_complete, work_dir
 from tripkit.sources.export import spread
-from tripkit.sources.tables import TRIPS_SCHEMA, load, parquet_scan, parquet_sink, read_table, table_path
+from tripkit.sources.tables import (
+    TRIPS_SCHEMA, load, parquet_scan, parquet_sink, read_table, stored_copy, table_path,
+)
 
 SPLIT_SEED = 42
 TUNE_SAMPLE_SEED = 1017
@@ -86,26 +87,17 @@ class FarePaths:
         return f"{self.root}/study"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 # Stage 1 --------------------------------------------------------------------------------
 
-def fare_prepare(trips: DataFrame, paths: FarePaths, seed: int = SPLIT_SEED) -> DataFrame:
+def fare_prepare(trips: DataFrame, paths: FarePaths, seed: int = SPLIT_SEED,
+                 bounds: TripBounds = MODEL_BOUNDS) -> DataFrame:
     """Training rows split 80/20 by a keyed draw on trip id, stored as two Parquet splits.
 
     One pass writes both: the split is the partition column, so ``split=train`` and
     ``split=test`` are separate Parquet folders, and ``overwrite`` replaces both on rerun.
     """
-    rows = train_test_split(training_rows(trips), SPLIT_WEIGHTS, seed, key=["trip_id"])
-    parquet_sink(rows, paths.splits, "overwrite", partition_by=["split"])
-    stored = parquet_scan(rows.sparkSession, paths.splits)
-    return stored.select(*FEATURE_COLUMNS, LABEL, "split")
+    rows = train_test_split(training_rows(trips, bounds), SPLIT_WEIGHTS, seed, key=["trip_id"])
+    return stored_copy(rows, paths.splits, ["split"]).select(*FEATURE_COLUMNS, LABEL, "split")
 
 
 # Stage 2 --------------------------------------------------------------------------------
@@ -201,13 +193,13 @@ def fare_train(spark: SparkSession, paths: FarePaths, max_iter: int = 50) -> Dat
     return parquet_scan(spark, paths.predictions)
 
 
-def fare_daily(spark: SparkSession, trips_path: str, out_dir: str) -> DataFrame:
+def fare_daily(spark: SparkSession, trips_path: str, out_dir: str, bounds: TripBounds = MODEL_BOUNDS) -> DataFrame:
     """Prepare, tune and train in order from raw trips at ``trips_path`` into ``out_dir``,
     then summarise the stored result: split sizes, the setting, and RMSE and R squared of
     the saved model on each split (test metrics from the stored predictions)."""
     paths = FarePaths(out_dir)
     trips = load(spark, trips_path, TRIPS_SCHEMA)
-    fare_prepare(trips, paths)
+    fare_prepare(trips, paths, bounds=bounds)
     fare_tune(spark, paths)
     saved = fit_and_store(spark, paths)
     return fare_summary(spark, paths, saved)
@@ -229,13 +221,13 @@ def fare_summary(spark: SparkSession, paths: FarePaths, saved: PipelineModel | N
 
 def ensure_trained(spark: SparkSession, trips_path: str, paths: FarePaths) -> None:
     """Run the daily job unless its saved model and predictions are already stored."""
-    if not (_exists(spark, paths.predictions) and _exists(spark, paths.params)):
+    if not (is_complete(spark, paths.predictions) and is_complete(spark, paths.params)):
         fare_daily(spark, trips_path, paths.root)
 
 
 def ensure_tuned(spark: SparkSession, trips_path: str, paths: FarePaths) -> None:
     """Prepare and tune unless the splits and the stored setting already exist."""
-    if not (_exists(spark, paths.train) and _exists(spark, paths.params)):
+    if not (is_complete(spark, paths.splits) and is_complete(spark, paths.params)):
         fare_prepare(load(spark, trips_path, TRIPS_SCHEMA), paths)
         fare_tune(spark, paths)
 
@@ -339,7 +331,7 @@ def fare_prepare_job(spark: SparkSession, base: str) -> DataFrame:
 def fare_tune_job(spark: SparkSession, base: str) -> DataFrame:
     """Cross-validated grid over the penalised model; prepares the splits first if needed."""
     paths = _paths(spark, base)
-    if not _exists(spark, paths.train):
+    if not is_complete(spark, paths.splits):
         fare_prepare(read_table(spark, base, "trips"), paths)
     return fare_tune(spark, paths)
 
@@ -406,10 +398,9 @@ def fare_feature_scales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fare_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
-    """Each training row's model input vector (one-hot blocks and scaled numbers)."""
+    """Each training row's model input vector (one-hot blocks and scaled numbers), kept sparse."""
     rows = spread(_rows(spark, base))
-    features = M.fit_features(rows)
-    return features.transform(rows).select("trip_id", vector_to_array(M.FEATURES).alias("features"), LABEL)
+    return M.fit_features(rows).transform(rows).select("trip_id", M.FEATURES, LABEL)
 
 
 def fare_distance_regression(spark: SparkSession, base: str) -> DataFrame:
@@ -427,8 +418,11 @@ def score_distance_scenarios(spark: SparkSession, base: str,
 
 
 def fare_full_regression(spark: SparkSession, base: str) -> DataFrame:
-    """Fitted totals of the unpenalised six-feature model for every training row."""
-    rows = spread(_rows(spark, base))
+    """Fitted totals of the unpenalised six-feature model for every training row.
+
+    The fit makes several passes, so the training rows are stored once and read back.
+    """
+    rows = stored_copy(spread(_rows(spark, base)), f"{_paths(spark, base).root}/training_rows")
     return M.score(M.fit_least_squares(rows), rows, ["trip_id", LABEL])
 
 

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.functions.calendar import month_start
+from tripkit.operators.layout import persist_reuse
 from tripkit.plans import ratings as R
 from tripkit.plans import reviews as V
 from tripkit.plans import trips as T
 from tripkit.session import work_dir
 from tripkit.sources.export import JsonLinesFolderSink, as_json_lines, row_sink
 from tripkit.sources.tables import (
-    LINES_SCHEMA, TRIPS_SCHEMA, ZONES_SCHEMA, load, parquet_scan, parquet_sink, read_table, table_path,
+    TRIPS_SCHEMA, ZONES_SCHEMA, load, load_lines, parquet_scan, parquet_sink, read_table, stored_copy, table_path,
 )
 
 TRIP_REPORTS = {
@@ -47,17 +48,15 @@ def trip_report(spark: SparkSession, trips_path: str, zones_path: str, out_dir:
     zones = load(spark, zones_path, ZONES_SCHEMA)
     month = month_start(F.col("pickup_date")).alias("pickup_month")
     enriched_rows = T.enrich_zones(trips, zones).select("*", month)
-    (enriched_rows.hint("rebalance", "pickup_month").write.mode("overwrite")
-     .partitionBy("pickup_month").parquet(f"{out_dir}/enriched"))
-    enriched = parquet_scan(spark, f"{out_dir}/enriched")
-    null_profile, numeric_profile = T.trip_profiles(enriched)
-    parquet_sink(null_profile, f"{out_dir}/profiles/null")
-    parquet_sink(numeric_profile, f"{out_dir}/profiles/numeric")
+    enriched = stored_copy(enriched_rows.hint("rebalance", "pickup_month"), f"{out_dir}/enriched", ["pickup_month"])
+    with persist_reuse(T.profile_totals(enriched, bounds)) as totals:
+        null_profile, numeric_profile = T.trip_profiles(totals)
+        parquet_sink(null_profile, f"{out_dir}/profiles/null")
+        parquet_sink(numeric_profile, f"{out_dir}/profiles/numeric")
     in_months = ((F.col("pickup_month") >= F.lit(month_floor(bounds.date_from)))
                  & (F.col("pickup_month") < F.lit(bounds.date_to)))
-    (T.clean_trips(enriched.filter(in_months), bounds).hint("rebalance", "pickup_month").write
-     .mode("overwrite").partitionBy("pickup_month").parquet(f"{out_dir}/clean"))
-    clean = parquet_scan(spark, f"{out_dir}/clean").select(*T.ENRICHED_COLUMNS)
+    clean_rows = T.clean_trips(enriched.filter(in_months), bounds).hint("rebalance", "pickup_month")
+    clean = stored_copy(clean_rows, f"{out_dir}/clean", ["pickup_month"]).select(*T.ENRICHED_COLUMNS)
     reports = {"trips_by_month": T.trips_by_month(enriched)}
     reports.update({name: report(clean) for name, report in TRIP_REPORTS.items()})
     write_concurrently({f"{out_dir}/reports/{name}": df for name, df in reports.items()})
@@ -85,46 +84,54 @@ def write_concurrently(outputs: dict[str, DataFrame], max_workers: int = 4) -> N
 def trip_ingest(spark: SparkSession, trips_path: str, table: str) -> DataFrame:
     """Store raw trips once per trip id, partitioned by pickup month; returns the table.
 
-    Re-sent copies are identical, so any one copy is kept. The write rebalances on the
+    Re-sent copies are identical, so whole rows are compared, which aggregates by hash. The write rebalances on the
     month so a busy month is spread over several files and tasks, and ``overwrite``
     replaces the whole table on every run.
     """
     trips = load(spark, trips_path, TRIPS_SCHEMA)
-    rows = trips.dropDuplicates(["trip_id"]).withColumn("pickup_month", month_start(F.col("tpep_pickup_datetime")))
-    rows.hint("rebalance", "pickup_month").write.mode("overwrite").partitionBy("pickup_month").parquet(table)
-    stored = parquet_scan(spark, table)
-    return stored.select(*T.TRIP_COLUMNS, F.col("pickup_month").cast("date").alias("pickup_month"))
+    rows = trips.distinct().withColumn("pickup_month", month_start(F.col("tpep_pickup_datetime")))
+    return stored_copy(rows.hint("rebalance", "pickup_month"), table, ["pickup_month"])
 
 
-def rating_parse(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+PARSED_RATINGS = "line string, user_id bigint, movie_id int, rating int, rated_at bigint, reason string, kind string"
+
+
+def rating_parse(spark: SparkSession, lines_path: str, out_dir: str, text: bool = False) -> DataFrame:
     """Parse the rating export once into ``parsed/kind=valid`` (typed ratings) and
-    ``parsed/kind=rejected`` (line text and reason); returns the ratings."""
-    lines = spark.read.schema(LINES_SCHEMA).parquet(lines_path)
-    parsed = R.parse_rating_lines(lines)
+    ``parsed/kind=rejected`` (line text and reason); returns the ratings. With ``text`` the
+    export is read from raw text files."""
+    parsed = R.parse_rating_lines(load_lines(spark, lines_path, text))
     valid = F.col("reason").isNull()
     out = parsed.select(F.when(~valid, F.col("line")).alias("line"), *R.RATING_COLUMNS, "reason",
                         F.when(valid, "valid").otherwise("rejected").alias("kind"))
     parquet_sink(out, f"{out_dir}/parsed", partition_by=["kind"])
-    return parquet_scan(spark, f"{out_dir}/parsed/kind=valid").select(*R.RATING_COLUMNS)
+    return _parsed_ratings(spark, out_dir, "valid").select(*R.RATING_COLUMNS)
+
+
+def _parsed_ratings(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    return parquet_scan(spark, f"{out_dir}/parsed", PARSED_RATINGS).filter(F.col("kind") == kind)
 
 
 def rating_rejects_of(spark: SparkSession, out_dir: str) -> DataFrame:
-    return parquet_scan(spark, f"{out_dir}/parsed/kind=rejected").select("line", "reason")
+    """The lines that ``rating_parse`` set apart, with the reason."""
+    return _parsed_ratings(spark, out_dir, "rejected").select("line", "reason")
 
 
-def review_category(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
-    """Parse the review export once, keep rejected lines apart, and store the mean review
-    count per category; returns the category report."""
-    lines = spark.read.schema(LINES_SCHEMA).parquet(lines_path)
-    parsed = V.parse_review_lines(lines, "first").filter(F.col("status") != "header")
-    valid = F.col("status") == "valid"
+def review_parse(parsed: DataFrame, out_dir: str) -> DataFrame:
+    """Store parsed review lines in ``parsed/kind=valid`` and, with text and reason,
+    ``parsed/kind=rejected``; returns the reviews."""
+    parsed, valid = parsed.filter(F.col("status") != "header"), F.col("status") == "valid"
     out = parsed.select(F.when(~valid, F.col("line")).alias("line"), *V.REVIEW_COLUMNS,
                         F.when(~valid, F.col("status")).alias("reason"),
                         F.when(valid, "valid").otherwise("rejected").alias("kind"))
-    parquet_sink(out, f"{out_dir}/parsed", partition_by=["kind"])
-    reviews = parquet_scan(spark, f"{out_dir}/parsed/kind=valid").select(*V.REVIEW_COLUMNS)
-    parquet_sink(V.category_review_mean(reviews), f"{out_dir}/category_means")
-    return parquet_scan(spark, f"{out_dir}/category_means")
+    return stored_copy(out, f"{out_dir}/parsed", ["kind"]).filter("kind = 'valid'").select(*V.REVIEW_COLUMNS)
+
+
+def review_category(spark: SparkSession, lines_path: str, out_dir: str, text: bool = False) -> DataFrame:
+    """Parse the review export once, keep rejected lines apart, and store the mean review
+    count per category; returns the category report. ``text``: read raw text files."""
+    reviews = review_parse(V.parse_review_lines(load_lines(spark, lines_path, text), "first"), out_dir)
+    return stored_copy(V.category_review_mean(reviews), f"{out_dir}/category_means")
 
 
 def export_rows(df: DataFrame, folder: str, min_partitions: int | None = None) -> list[tuple[int, int]]:

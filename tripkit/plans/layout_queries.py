@@ -10,7 +10,7 @@ from tripkit.operators.sampling import sample_bernoulli, sample_replacement, tra
 from tripkit.plans.fare_rows import training_rows
 from tripkit.plans.trips import TRIP_COLUMNS
 from tripkit.session import work_dir
-from tripkit.sources.tables import parquet_scan, read_table, table_path
+from tripkit.sources.tables import read_table, stored_copy, table_path
 
 SAMPLE_SEED = 17
 BOOTSTRAP_SEED = 23
@@ -53,9 +53,7 @@ def trips_partitioned_by_zone(spark: SparkSession, base: str, n: int = 16) -> Da
     trips = read_table(spark, base, "trips")
     bucketed = trips.withColumn("bucket", hash_bucket(n, "PULocationID").cast("int"))
     out = work_dir(spark, "trips_partitioned_by_zone", table_path(base, "trips")) + f"/n={n}"
-    bucketed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(out)
-    stored = parquet_scan(spark, out)
-    return stored.select(*TRIP_COLUMNS, F.col("bucket").cast("int").alias("bucket"))
+    return stored_copy(bucketed.hint("rebalance", "bucket"), out, ["bucket"]).select(*TRIP_COLUMNS, "bucket")
 
 
 def trips_partitioned_by_expr(spark: SparkSession, base: str, n: int = 2) -> DataFrame:

@@ -101,8 +101,7 @@ def items_in_both(first: DataFrame, extra: DataFrame) -> DataFrame:
 def items_only_first(first: DataFrame, extra: DataFrame) -> DataFrame:
     """First-batch lines whose item never occurs in the later batch; other repeats stay.
 
-    The later batch is reduced to its distinct items; that set is broadcast when a size
-    check allows and joined by shuffle otherwise.
+    The later batch is reduced to its distinct items first.
     """
     later = extra.select("item").distinct()
     return first.join(later, first["item"].eqNullSafe(later["item"]), "left_anti").select(first["item"], first["reviews"])

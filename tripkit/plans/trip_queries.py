@@ -45,7 +45,7 @@ def trip_null_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def trip_numeric_profile(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, deviation, min and max of the numeric columns before and after cleaning."""
-    return T.trip_numeric_profile(enrich_trip_zones(spark, base))
+    return T.trip_numeric_profile(T.trip_facts(_trips(spark, base)))
 
 
 def dedupe_trips(spark: SparkSession, base: str) -> DataFrame:

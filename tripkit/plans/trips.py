@@ -3,7 +3,7 @@
 Every function maps DataFrames to a DataFrame and leaves execution to Spark. Filters test
 the stored columns (raw timestamps against typed bounds) so they reach the Parquet scan,
 aggregations are plain ``groupBy().agg()`` so Spark combines partial results on each
-executor before the shuffle, and the zone table is broadcast only after its size is checked.
+executor before the shuffle, and Spark broadcasts the zone table by its size in bytes.
 A hot pickup zone therefore never lands in a single task: every report here is an
 aggregate whose map-side partial results absorb the skew.
 """
@@ -254,13 +254,15 @@ def trip_numeric_profile(enriched: DataFrame, bounds: TripBounds = REPORT_BOUNDS
     return enriched.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def trip_profiles(enriched: DataFrame, bounds: TripBounds = REPORT_BOUNDS) -> tuple[DataFrame, DataFrame]:
-    """Both profiles from one pass: a single one-row aggregate, kept in memory, from which
-    the null profile and the numeric profile are unpivoted."""
+def profile_totals(enriched: DataFrame, bounds: TripBounds = REPORT_BOUNDS) -> DataFrame:
+    """The figures of both profiles as one row, from one pass."""
     is_clean = _and(list(enriched_checks(bounds, null_is_false=True).values()))
-    null_aggs, null_rows = _null_profile_parts(is_clean)
-    num_aggs, num_rows = _numeric_profile_parts(is_clean)
-    totals = enriched.agg(*null_aggs, *num_aggs).cache()
+    return enriched.agg(*_null_profile_parts(is_clean)[0], *_numeric_profile_parts(is_clean)[0])
+
+
+def trip_profiles(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The null profile and the numeric profile, unpivoted from ``profile_totals``."""
+    null_rows, num_rows = _null_profile_parts(F.lit(True))[1], _numeric_profile_parts(F.lit(True))[1]
     return totals.select(F.inline(F.array(*null_rows))), totals.select(F.inline(F.array(*num_rows)))
 
 

@@ -77,6 +77,12 @@ def _identity(spark: SparkSession, path: str, versioned: bool) -> str:
     return "\n".join([name, *sorted(found)])
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` in full: Spark marks it when the last task is committed."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def work_dir(spark: SparkSession, job: str, *inputs: str, versioned: bool = False) -> str:
     """A stable folder for one job over given inputs, under the shared checkpoint folder.
 

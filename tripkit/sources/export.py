@@ -12,12 +12,12 @@ and every row ends up delivered once.
 
 from __future__ import annotations
 
-import os
 import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,15 +73,15 @@ def row_sink(df: DataFrame, open_partition: Callable[[int], PartitionWriter],
 
 
 class JsonLinesFolderSink:
-    """A folder on a file system every executor mounts, one JSON-lines file per partition.
+    """A shared folder, mounted or named by a URI, with one JSON-lines file per partition.
 
     Takes DataFrames with a single ``line`` column of JSON text (see ``as_json_lines``).
     """
 
     def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-        if "://" in self.folder:
-            raise ValueError("JsonLinesFolderSink needs a mounted POSIX folder, not a URI: " + folder)
+        if folder.startswith("file:"):
+            folder = "/" + folder[len("file:"):].lstrip("/")
+        self.folder = folder.replace("s3a://", "s3://", 1)
 
     def __call__(self, partition_id: int) -> PartitionWriter:
         return _JsonLinesPartition(self.folder, partition_id)
@@ -94,26 +94,26 @@ def as_json_lines(df: DataFrame) -> DataFrame:
 
 class _JsonLinesPartition(PartitionWriter):
     def __init__(self, folder: str, partition_id: int):
-        os.makedirs(folder, exist_ok=True)
-        self.final = os.path.join(folder, f"part-{partition_id:05d}.jsonl")
+        self.system, folder = fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), folder)
+        self.system.create_dir(folder, recursive=True)
+        self.final = f"{folder}/part-{partition_id:05d}.jsonl"
         ctx = TaskContext.get()
         attempt = ctx.attemptNumber() if ctx else 0
-        self.temp = os.path.join(folder, f".part-{partition_id:05d}.attempt-{attempt}.tmp")
-        self.handle = open(self.temp, "w", encoding="utf-8")
+        self.temp = f"{folder}/.part-{partition_id:05d}.attempt-{attempt}.tmp"
+        self.handle = self.system.open_output_stream(self.temp)
 
     def send(self, batch: pa.RecordBatch) -> None:
         lines = batch.column(0)
         if len(lines) == 0:
             return
         whole = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines), "\n")
-        self.handle.write(whole[0].as_py())
-        self.handle.write("\n")
+        self.handle.write(whole[0].as_buffer())
+        self.handle.write(b"\n")
 
     def commit(self) -> None:
         self.handle.close()
-        os.replace(self.temp, self.final)
+        self.system.move(self.temp, self.final)
 
     def abort(self) -> None:
         self.handle.close()
-        if os.path.exists(self.temp):
-            os.remove(self.temp)
+        self.system.delete_file(self.temp)

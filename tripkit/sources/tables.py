@@ -48,11 +48,17 @@ FARE_REQUESTS_SCHEMA = T.StructType([
     T.StructField("trip_distance", T.DoubleType()),
 ])
 
+TRIP_RECEIPTS_SCHEMA = T.StructType([
+    T.StructField("trip_id", T.LongType(), False),
+    T.StructField("received_at", T.TimestampNTZType()),
+])
+
 LINES_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 SCHEMAS = {
     "trips": TRIPS_SCHEMA,
     "zones": ZONES_SCHEMA,
+    "trip_receipts": TRIP_RECEIPTS_SCHEMA,
     "fare_requests": FARE_REQUESTS_SCHEMA,
     "rating_lines": LINES_SCHEMA,
     "review_lines": LINES_SCHEMA,
@@ -102,7 +108,12 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of text, in a single ``value`` column."""
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)
+
+
+def load_lines(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
+    """The lines of an export: raw text files with ``text``, else a table with a ``value`` column."""
+    return text_scan(spark, path) if text else parquet_scan(spark, path, LINES_SCHEMA)
 
 
 def literal_table(spark: SparkSession, rows, schema) -> DataFrame:
@@ -123,6 +134,15 @@ def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def stored_copy(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back with the same columns, also when it has no rows.
+
+    Partition columns come last.
+    """
+    parquet_sink(df, path, partition_by=partition_by)
+    return parquet_scan(df.sparkSession, path, df.schema)
+
+
 def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     """Name DataFrames as temporary views and run SQL over them."""
     for name, df in tables.items():

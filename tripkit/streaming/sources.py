@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: Input read by one micro-batch, in bytes.
+BATCH_BYTES = 64 << 30
+
 
-def stream_path(path: str) -> str:
-    """A path the streaming file source accepts: a folder as is, a single file as a glob."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        return path + "*"
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the streaming file source accepts: a folder as is, a single file as a pattern
+    that only its own name matches."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.exists(place) and system.getFileStatus(place).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read the Parquet files under ``path`` as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(path))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(stream_path(spark, path))

@@ -13,30 +13,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tripkit.functions.calendar import month_start
-from tripkit.sources.tables import TRIPS_SCHEMA
-from tripkit.streaming.sources import parquet_stream
+from tripkit.sources.tables import TRIPS_SCHEMA, parquet_scan
+from tripkit.streaming.sources import BATCH_BYTES, parquet_stream
 
 
 def _merge_batch(table: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        deduped = (batch.dropDuplicates(["trip_id"])
+        deduped = (batch.distinct()
                    .withColumn("pickup_month", month_start(F.col("tpep_pickup_datetime"))).persist())
         try:
             fresh = deduped
             months = [r[0] for r in deduped.select("pickup_month").distinct().collect()]
             try:
-                stored = spark.read.parquet(table).select("trip_id", "pickup_month")
+                stored = read_ingested(spark, table).select("trip_id", "pickup_month")
                 touched = F.col("pickup_month").isin([m for m in months if m is not None])
                 if any(m is None for m in months):
                     touched = touched | F.col("pickup_month").isNull()
                 known = stored.filter(touched).select("trip_id")
                 fresh = deduped.join(known, "trip_id", "left_anti")
-            except AnalysisException:
-                pass
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":  # the first batch makes the table
+                    raise
             (fresh.hint("rebalance", "pickup_month").write.mode("append")
              .partitionBy("pickup_month").parquet(table))
         finally:
@@ -45,13 +47,14 @@ def _merge_batch(table: str):
 
 
 def start_trip_ingest(spark: SparkSession, trips_path: str, table: str, checkpoint: str,
-                      files_per_batch: int | None = 1, available_now: bool = True):
+                      batch_bytes: int = BATCH_BYTES, available_now: bool = True):
     """Start the ingest stream; with ``available_now`` it stops once the input is consumed."""
-    stream = parquet_stream(spark, trips_path, TRIPS_SCHEMA, files_per_batch)
+    stream = parquet_stream(spark, trips_path, TRIPS_SCHEMA, batch_bytes)
     writer = stream.writeStream.foreachBatch(_merge_batch(table)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).withColumn("pickup_month", F.col("pickup_month").cast("date"))
+    """The ingested trips with their pickup month."""
+    return parquet_scan(spark, table, StructType([*TRIPS_SCHEMA, StructField("pickup_month", DateType())]))
