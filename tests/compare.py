@@ -9,7 +9,7 @@ import os
 import duckdb
 
 
-def duck_rows(base_dir: str, sql: str, tables=("trips", "zones", "fare_requests", "rating_lines",
+def duck_rows(base_dir: str, sql: str, tables=("trips", "trip_receipts", "zones", "fare_requests", "rating_lines",
                                               "review_lines", "review_extra_lines")):
     con = duckdb.connect()
     for t in tables:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,38 @@ def review_category(spark: SparkSession, lines_path: str, out_dir: str, text: bo
     return stored_copy(V.category_review_mean(reviews), f"{out_dir}/category_means")
 
 
+RATING_REPORTS = {
+    "rating_histogram": R.rating_histogram,
+    "rating_stats": R.rating_stats,
+    "ratings_at_least_three": R.ratings_at_least,
+    "ratings_high_movie_ids": R.ratings_of_movies_above,
+    "ratings_by_time": R.ratings_by_time,
+    "ratings_by_movie_time": R.ratings_by_movie_time,
+}
+
+
+def rating_report(spark: SparkSession, lines_path: str, out_dir: str, text: bool = False) -> DataFrame:
+    """Parse the rating export once and write all rating reports and the rejected lines under
+    ``reports``; returns the rows of each stored table and the input lines it covers."""
+    ratings = rating_parse(spark, lines_path, out_dir, text)
+    tables = {name: report(ratings) for name, report in RATING_REPORTS.items()}
+    tables["rating_line_rejects"] = rating_rejects_of(spark, out_dir)
+    write_concurrently({f"{out_dir}/reports/{name}": df for name, df in tables.items()})
+    sums = []
+    for name, df in tables.items():
+        lines = F.coalesce(F.sum("ratings"), F.lit(0)) if "ratings" in df.columns else F.count(F.lit(1))
+        sums.append(parquet_scan(spark, f"{out_dir}/reports/{name}", df.schema).agg(
+            F.count(F.lit(1)).alias("rows"), lines.alias("lines")).select(F.lit(name).alias("report"), "rows", "lines"))
+    return reduce(DataFrame.unionByName, sums)
+
+
+def menu_catalogue(spark: SparkSession, first_path: str, extra_path: str, out_dir: str, text: bool = False) -> DataFrame:
+    """Store one catalogue entry per menu item of both review exports, and the rejected lines apart."""
+    parsed = V.parse_review_lines(load_lines(spark, first_path, text), "first").unionByName(
+        V.parse_review_lines(load_lines(spark, extra_path, text), "extra"))
+    return stored_copy(V.menu_catalogue(review_parse(parsed, out_dir)), f"{out_dir}/catalogue")
+
+
 def export_rows(df: DataFrame, folder: str, min_partitions: int | None = None) -> list[tuple[int, int]]:
     """Deliver every row once to JSON-lines files in ``folder``, from the executors; the
     JSON text is produced in the JVM and Python only writes it out."""
@@ -166,6 +199,18 @@ def review_category_job(spark: SparkSession, base: str) -> DataFrame:
     return review_category(spark, table_path(base, "review_lines"), out)
 
 
+def rating_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """All rating reports as stored tables, summed up in one row each."""
+    lines = table_path(base, "rating_lines")
+    return rating_report(spark, lines, work_dir(spark, "rating_report", lines))
+
+
+def menu_catalogue_job(spark: SparkSession, base: str) -> DataFrame:
+    """One catalogue entry per menu item of both review exports."""
+    first, extra = table_path(base, "review_lines"), table_path(base, "review_extra_lines")
+    return menu_catalogue(spark, first, extra, work_dir(spark, "menu_catalogue", first, extra))
+
+
 def review_item_job(spark: SparkSession, base: str) -> DataFrame:
     """Lines, sum and mean of reviews per item over both review batches."""
     first = V.reviews(read_table(spark, base, "review_lines"), "first")

@@ -70,3 +70,13 @@ SELECT user_id, COUNT(*) AS ratings, COUNT(DISTINCT movie_id) AS movies,
        MIN(rated_at) AS first_rated_at, MAX(rated_at) AS last_rated_at
 FROM ({RATINGS_SQL}) r GROUP BY 1
 """
+
+MONTHLY_MOVIE_CHART_SQL = f"""
+WITH c AS (
+  SELECT CAST(date_trunc('month', make_timestamp(rated_at * 1000000)) AS DATE) AS month, movie_id,
+         COUNT(*) AS ratings, AVG(rating) AS mean_rating
+  FROM ({RATINGS_SQL}) r WHERE rating BETWEEN 1 AND 5 AND rated_at < 253402300800 GROUP BY 1, 2
+), p AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY month ORDER BY ratings DESC, movie_id) AS INTEGER) AS rank FROM c)
+SELECT p.month, p.rank, p.movie_id, p.ratings, p.mean_rating, q.rank AS previous_rank
+FROM p LEFT JOIN p q ON q.movie_id = p.movie_id AND q.month + INTERVAL 1 MONTH = p.month WHERE p.rank <= 10
+"""

@@ -9,7 +9,7 @@ heavy user costs one list entry per distinct value rather than one per rating.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.lines import cast_digits, field, split_fields, strip_one_cr
@@ -143,3 +143,19 @@ def user_rating_activity(r: DataFrame) -> DataFrame:
                                     F.countDistinct(day).alias("active_days"),
                                     F.min("rated_at").alias("first_rated_at"),
                                     F.max("rated_at").alias("last_rated_at"))
+
+
+def monthly_chart(r: DataFrame, places: int = 10) -> DataFrame:
+    """The most rated movies of each month (UTC), with their place in the month before.
+
+    Ratings are counted per month and movie first; ranks and earlier places are windows over those
+    counts. Times after the year 9999 are left out.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("rated_at") / 86400).cast("int"))
+    counts = stars(r).filter(F.col("rated_at") < 253402300800).groupBy(F.trunc(day, "month").alias("month"), "movie_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(F.desc("ratings"), "movie_id")))
+    before = Window.partitionBy("movie_id").orderBy("month")
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    placed = ranked.withColumn("previous_rank", F.when(follows, F.lag("rank").over(before)))
+    return placed.filter(F.col("rank") <= places).select("month", "rank", "movie_id", "ratings", "mean_rating", "previous_rank")

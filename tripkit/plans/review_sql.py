@@ -74,3 +74,17 @@ FROM ({FIRST_REVIEWS_SQL}) a {kind} JOIN ({EXTRA_REVIEWS_SQL}) b ON a.item = b.i
 REVIEW_BATCHES_INNER_JOIN_SQL = _join("INNER")
 REVIEW_BATCHES_LEFT_JOIN_SQL = _join("LEFT")
 REVIEW_BATCHES_RIGHT_JOIN_SQL = _join("RIGHT")
+
+_TIDY = "trim(regexp_replace(lower({0}), ' +', ' ', 'g'), ' ') AS {0}"
+
+MENU_CATALOGUE_SQL = f"""
+WITH p AS (
+  SELECT item, category, COUNT(*) AS lines, SUM(reviews) AS reviews_sum
+  FROM (SELECT {_TIDY.format('item')}, {_TIDY.format('category')}, reviews
+        FROM (SELECT * FROM ({FIRST_REVIEWS_SQL}) a UNION ALL SELECT * FROM ({EXTRA_REVIEWS_SQL}) b) r) t
+  GROUP BY ALL
+)
+SELECT item, FIRST(category ORDER BY lines DESC, category) AS category, COUNT(*) AS categories,
+       SUM(lines) AS lines, SUM(reviews_sum) AS reviews_sum
+FROM p GROUP BY item
+"""

@@ -114,3 +114,19 @@ def batches_join(first: DataFrame, extra: DataFrame, how: str) -> DataFrame:
     joined = a.join(b, a["item"] == b["__item"], how)
     item = F.col("__item") if how == "right" else F.col("item")
     return joined.select(item.alias("item"), "first_reviews", "extra_reviews")
+
+
+def menu_catalogue(r: DataFrame) -> DataFrame:
+    """One entry per item: its usual category, number of categories, lines and sum of reviews.
+
+    Items and categories that differ only in case or spaces are one. Ties between categories go to the
+    smallest text.
+    """
+    def tidy(name: str):
+        return F.trim(F.regexp_replace(F.lower(name), " +", " ")).alias(name)
+
+    pairs = r.select(tidy("item"), tidy("category"), "reviews").groupBy("item", "category").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.col("reviews").cast("long")).alias("reviews_sum"))
+    usual = F.min(F.struct((-F.col("lines")).alias("order"), "category"))["category"]
+    return pairs.groupBy("item").agg(usual.alias("category"), F.count(F.lit(1)).alias("categories"),
+                                     F.sum("lines").alias("lines"), F.sum("reviews_sum").alias("reviews_sum"))
