@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.functions.calendar import hour_of, weekday_name
+from tripkit.functions.calendar import hour_of, month_start, weekday_name
 from tripkit.plans.trips import MODEL_BOUNDS, TripBounds, clean_raw
 
 FEATURE_COLUMNS = ["passenger_count", "pickup_location_id", "dropoff_location_id", "trip_distance",
@@ -13,12 +13,13 @@ FEATURE_COLUMNS = ["passenger_count", "pickup_location_id", "dropoff_location_id
 LABEL = "total_amount"
 
 
-def training_rows(trips: DataFrame, bounds: TripBounds = MODEL_BOUNDS, keep_id: bool = True) -> DataFrame:
+def training_rows(trips: DataFrame, bounds: TripBounds = MODEL_BOUNDS, keep_id: bool = True,
+                  month: bool = False) -> DataFrame:
     """Raw trips passing the model filter, reduced to the six features and the total.
 
     Zero and negative distances are dropped, distances from 100 up to 500 miles kept; a
     null in a tested column drops the row; copies count. ``trip_id`` is kept for keyed
-    splitting unless ``keep_id`` is false.
+    splitting unless ``keep_id`` is false; ``month`` adds the first day of the pickup month.
     """
     ts = F.col("tpep_pickup_datetime")
     cols = [F.col("passenger_count"), F.col("PULocationID").alias("pickup_location_id"),
@@ -26,6 +27,8 @@ def training_rows(trips: DataFrame, bounds: TripBounds = MODEL_BOUNDS, keep_id:
             hour_of(ts).alias("pickup_time"), weekday_name(ts).alias("day_of_week"), F.col(LABEL)]
     if keep_id:
         cols = [F.col("trip_id")] + cols
+    if month:
+        cols.append(month_start(ts).alias("month"))
     return clean_raw(trips, bounds).select(*cols)
 
 
