@@ -106,14 +106,17 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of text, in a single ``value`` column."""
-    return spark.read.option("lineSep", "\n").text(path)
+def text_scan(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """One row per line of text, in a single ``value`` column.
+
+    A line ends at any usual line end, or only at ``line_end``.
+    """
+    return spark.read.text(path, lineSep=line_end)
 
 
 def load_lines(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
     """The lines of an export: raw text files with ``text``, else a table with a ``value`` column."""
-    return text_scan(spark, path) if text else parquet_scan(spark, path, LINES_SCHEMA)
+    return text_scan(spark, path, "\n") if text else parquet_scan(spark, path, LINES_SCHEMA)
 
 
 def literal_table(spark: SparkSession, rows, schema) -> DataFrame:
