@@ -153,3 +153,60 @@ def test_stages_accept_empty_tables(spark, tmp_path):
     table(spark, ["x"]).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+#: All operators on a table of documents, with whether they return one row for each of its rows.
+OPERATORS = {
+    "repeated_passages": (repeated_passages.remove_repeats, True),
+    "toxicity": (lambda docs: toxicity.score_toxicity(docs, toxicity.learn_toxicity(
+        docs, docs.select("doc_id", F.pmod("doc_id", F.lit(2)).alias("toxic")), F.lit(True))), True),
+    "near_duplicates": (near_duplicates.group_near_duplicates, True),
+    "decontamination": (lambda docs: decontamination.contamination(docs, docs.select(F.col("doc_id").alias("item_id"), "text")), True),
+    "secrets": (secrets.find_secrets, True),
+    "masked_secrets": (secrets.mask_secrets, True),
+    "language": (lambda docs: language.identify_languages(docs, language.learn_languages(docs, F.lit(True))), True),
+    "mixing": (mixing.mix_sources, False),
+    "quality": (quality.judge_quality, True),
+    "licences": (lambda docs: licences.find_licences(docs, licences.learn_licences(docs)), True),
+}
+#: Names that operators use for columns of their own.
+TAKEN = ["ID", "key", "version", "words", "bucket", "group", "score", "lang_pred", "toxicity", "toxic_sentences", "secrets", "licences",
+         "rate", "copy", "source_key", "kept", "judged_id", "n", "hits", "start", "spans"]
+
+
+@pytest.mark.parametrize("operator", OPERATORS)
+def test_operators_accept_odd_tables(spark, operator):
+    apply, one_each = OPERATORS[operator]
+    texts = [None, "", " \n", "\u00a0", "\U0001f600 \x00 word", "word " * 3000, words(11, 40), words(11, 40), "x" * 5000]
+    rows = [(None if k == 6 else k // 2, t, "en" if k % 2 else None, None if k % 3 else "web") for k, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, *rows, (None, None, None, None)], "doc_id long, text string, lang string, source string")
+    docs = docs.select("*", *[F.lit(None if k % 2 else 7).cast("int").alias(name) for k, name in enumerate(TAKEN)])
+    result = apply(docs).collect()
+    assert len(result) == docs.count() if one_each else result
+    assert apply(docs.limit(0)).count() == 0
+
+
+def test_captures_accept_odd_tables(spark, tmp_path):
+    rows = [(None, None, None, 1), (1, "", "", 2), (1, "", "", 2), (2, "u\r\nWARC-Type: x", "h" * 200, None), (3, None, "h" * 200, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest int")
+    for name, table, count in (("all", pages, 5), ("none", pages.limit(0), 0)):
+        archive = warc.write_archives(table, str(tmp_path / name))
+        captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path / name), archive)).collect()
+        assert len(captures) == count
+        assert {r["page_id"] for r in captures if r["response"]["type"] == "revisit"} == ({3} if count else set())
+
+
+def test_one_row_stays_of_near_and_repeated_rows(spark):
+    text = words(12, 100)
+    rows = [(5, text, 1), (5, text, 2), (3, text + " end", 1), (3, text + " end", 1), (8, None, 1), (8, None, 1), (None, text, 1), (None, text, 1), (9, "", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, judged_id int")
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((r["doc_id"] or 0) for r in left.collect()) == [0, 0, 3, 8, 9]
+
+
+def test_passages_that_repeat_themselves(spark):
+    """Periodic texts have many equal anchors."""
+    rows = [(1, "ab" * 500), (2, "z" * 399), (3, "z" * 400), (4, "q" * 401), (5, words(13, 50) + "ab" * 200)]
+    got = {r["doc_id"]: r["n_removed"] for r in repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 1000, 2: 0, 3: 0, 4: 401, 5: 400}

@@ -208,10 +208,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates; all columns are kept."""
-    name = free_name(docs.columns, "dropped_id")
-    copies = stored(group_near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias(name)).distinct(), "copies")
-    return docs.join(small_side(copies), F.col("doc_id") == F.col(name), "left_anti")
+    """``docs`` with one document of each group of near duplicates; all columns are kept.
+
+    Of rows that are equal in id and text, one stays. Rows without an id all stay.
+    """
+    name = free_name(docs.columns, "judged_id")
+    judged = stored(group_near_duplicates(docs).select(F.col("doc_id").alias(name), "kept"), "judged")
+    same = F.col("doc_id") == F.col(name)
+    kept = docs.join(small_side(judged.filter("not kept").select(name).distinct()), same, "left_anti")
+    repeated = judged.filter("kept").groupBy(name).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).dropna().select(name)
+    if repeated.isEmpty():
+        return kept
+    repeated = small_side(stored(repeated, "repeated-ids"))
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
