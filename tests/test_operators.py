@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tripkit.operators import keyed as K
 from tripkit.operators.folds import ordered_double_and_add
-from tripkit.operators.joins import inner_join, left_join, right_join
+from tripkit.operators.joins import keyed_join
+
 
 def ints(spark, values, name="v"):
     return spark.createDataFrame([(v,) for v in values], f"{name} int")
@@ -35,8 +36,6 @@ def test_split_and_explode_tokens(spark):
 
 def test_set_operations(spark):
     a, b = ints(spark, [1, 2, 3, 4, 5]), ints(spark, [4, 5, 6, 7, 8, 9, 10])
-    assert K.union_all(a, b).count() == 12
-    assert sorted(r[0] for r in K.intersect_distinct(a, b).collect()) == [4, 5]
     assert sorted(r[0] for r in K.subtract_rows(a, b).collect()) == [1, 2, 3]
 
 
@@ -48,15 +47,12 @@ def test_subtract_keeps_other_duplicates_and_matches_nulls(spark):
     assert kept == [(False, 7), (False, 7), (True, 0), (True, 0)]
 
 
-def test_reduce_and_fold(spark):
-    assert K.reduce_all(ints(spark, [1, 2, 3, 4, 5]), "v").first()[0] == 15
-    assert K.reduce_all(ints(spark, [2, 3, 4]), "v", "product").first()[0] == 24
+def test_reduce_of_all_rows_and_of_none(spark):
+    assert K.reduce_all(ints(spark, [1, 2, 3, 4, 5]), "v", F.sum).first()[0] == 15
+    assert K.reduce_all(ints(spark, [2, 3, 4]), "v", F.product).first()[0] == 24
     empty = ints(spark, []).filter(F.lit(False))
     with pytest.raises(PySparkException):
         K.reduce_all(empty, "v").collect()
-    assert K.fold_all(empty, "v", "sum", 0).first()[0] == 0
-    assert K.fold_all(empty, "v", "product", 1).first()[0] == 1
-    assert tuple(K.sum_and_count(ints(spark, [1, 2, 3, 4]), "v").first()) == (10, 4)
 
 
 @pytest.mark.parametrize("buckets,expected", [
@@ -68,13 +64,6 @@ def test_ordered_double_and_add(spark, buckets, expected):
     assert r["fold"] == expected and r["values"] == sum(len(b) for b in buckets)
 
 
-def test_ordered_concat_mixed_values(spark):
-    df = spark.createDataFrame([(0, 0, "1"), (0, 1, "a"), (0, 2, "2")], "k int, pos int, v string")
-    assert K.ordered_concat(df, ["k"], ["pos"], "v").first()["v"] == "1a2"
-    two_level = K.ordered_concat(df, ["k"], ["pos"], "v", bucket=F.floor(F.col("pos") / 2))
-    assert two_level.first()["v"] == "1a2"
-
-
 def test_collect_and_group_by_parity(spark):
     df = ints(spark, [-7, 0, 12, -7, 40])  # a negative remainder must not become a third group
     groups = {r["group"]: sorted(r["values"]) for r in K.group_by_expr(df, F.pmod("v", F.lit(2)), "v").collect()}
@@ -83,20 +72,14 @@ def test_collect_and_group_by_parity(spark):
     assert list(K.collect_by_key(with_null, ["k"], "v").first()["values"]) == [None, 3, 3]
 
 
-def test_keyed_mean_of_ties_and_a_lone_negative(spark):
-    df = spark.createDataFrame([("p", 3), ("p", 3), ("p", 4), ("q", -9), (None, 6)], "k string, v int")
-    got = {r["k"]: (r["count"], r["sum"], round(r["mean"], 4)) for r in K.mean_by_key(df, ["k"], "v").collect()}
-    assert got == {"p": (3, 10, 3.3333), "q": (1, -9, -9.0), None: (1, 6, 6.0)}
-
-
 def test_joins_with_repeated_and_null_keys(spark):
     left = spark.createDataFrame([(1, "l1"), (1, "l2"), (2, "l3"), (None, "l4")], "k int, l string")
     right = spark.createDataFrame([(1, "r1"), (1, "r2"), (3, "r3"), (None, "r4")], "k int, r string")
-    inner = sorted(tuple(r) for r in inner_join(left, right, ["k"]).collect())
+    inner = sorted(tuple(r) for r in keyed_join(left, right, ["k"]).collect())
     assert inner == [(1, "l1", "r1"), (1, "l1", "r2"), (1, "l2", "r1"), (1, "l2", "r2")]
-    assert len(left_join(left, right, ["k"]).collect()) == 6
-    assert len(right_join(left, right, ["k"]).collect()) == 6
-    assert len(inner_join(left, right, ["k"], null_safe=True).collect()) == 5
+    assert len(keyed_join(left, right, ["k"], "left").collect()) == 6
+    assert len(keyed_join(left, right, ["k"], "right").collect()) == 6
+    assert len(keyed_join(left, right, ["k"], null_safe=True).collect()) == 5
 
 
 def test_fold_modulus_is_exact_for_long_histories(spark):

@@ -3,7 +3,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tripkit.functions.labels import register_lookup_function, register_payment_label
-from tripkit.operators.layout import partition_by_key, persist_reuse, physical_partition_profile
+from tripkit.operators.layout import hash_bucket, partition_profile, persist_reuse
 from tripkit.plans import jobs as J
 from tripkit.plans import trips as T
 from tripkit.sources.tables import (
@@ -62,11 +62,11 @@ def test_sql_over_views_and_registered_lookup(spark, sf001):
 
 def test_partition_by_key_and_profile(spark, sf001):
     trips = read_table(spark, sf001, "trips")
-    laid = partition_by_key(trips, 5, ["PULocationID"], "bucket")
+    laid = trips.repartition(5, "PULocationID").withColumn("bucket", hash_bucket(5, "PULocationID"))
     per_key = laid.select("PULocationID", F.spark_partition_id().alias("p")).groupBy("PULocationID").agg(
         F.countDistinct("p").alias("n"))
     assert per_key.filter("n > 1").count() == 0
-    profile = physical_partition_profile(laid, "PULocationID")
+    profile = partition_profile(laid, F.spark_partition_id(), "PULocationID")
     assert profile.agg(F.sum("rows")).first()[0] == trips.count()
     with persist_reuse(trips.select("trip_id")) as cached:
         assert cached.count() == cached.count() == trips.count()

@@ -192,3 +192,31 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark, sf01):
             assert_same_rows(query(spark, sf01), sf01, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_reports_of_a_few_trips_worked_out_by_hand(spark):
+    """Seven clean trips and one without an amount: values, labels and row order."""
+    import datetime as dt
+
+    from tripkit.plans import trips as T
+    from tripkit.sources.tables import TRIPS_SCHEMA
+
+    rows = []
+    for i, (pickup, passengers, miles, payment, fare, total) in enumerate([
+            ("2021-04-03 12:00", 2, 8.0, 6, 30.0, 40.0), ("2021-03-02 23:59", 1, 6.0, 3, 20.0, 30.0),
+            ("2021-03-01 08:10", 1, 2.0, 1, 8.0, 10.0), ("2021-03-01 08:50", 2, 4.0, 2, 10.0, 14.0),
+            ("2021-03-07 00:00", 1, 1.0, 4, 5.0, 6.0), ("2021-04-04 00:30", 3, 3.0, 5, 9.0, 12.0),
+            ("2021-04-03 12:30", 4, 5.0, 1, 12.0, 20.0), ("2021-04-03 12:30", 4, 5.0, 1, 12.0, 0.0)]):
+        rows.append({"trip_id": i, "tpep_pickup_datetime": dt.datetime.fromisoformat(pickup), "passenger_count": passengers,
+                     "trip_distance": miles, "payment_type": payment, "fare_amount": fare, "total_amount": total})
+    full = [tuple(row.get(name) for name in TRIPS_SCHEMA.names) for row in rows]
+    clean = T.clean_trip_facts(spark.createDataFrame(full, TRIPS_SCHEMA).repartition(4))
+    in_order = lambda report: [tuple(r) for r in report.collect()]
+    assert in_order(T.trips_by_hour(clean)) == [(0, 2), (8, 2), (12, 2), (23, 1)]
+    assert in_order(T.passenger_stats(clean)) == [(1, 3.0, pytest.approx(46 / 3)), (2, 6.0, 27.0), (3, 3.0, 12.0), (4, 5.0, 20.0)]
+    assert in_order(T.weekday_median_trips(clean)) == [
+        ("Sunday", 0, 2, 1.0), ("Monday", 1, 1, 2.0), ("Tuesday", 2, 1, 1.0), ("Saturday", 6, 1, 2.0)]
+    assert in_order(T.trips_by_month(clean)) == [(dt.datetime(2021, 4, 1), 3), (dt.datetime(2021, 3, 1), 4)]  # newest first
+    assert {r[:4] for r in in_order(T.payment_stats(clean))} == {
+        (1, "Credit Card", 2, 10.0), (2, "Cash", 1, 10.0), (3, "No Charge", 1, 20.0), (4, "Dispute", 1, 5.0),
+        (5, "Unknown", 1, 9.0), (6, "Voided Trip", 1, 30.0)}

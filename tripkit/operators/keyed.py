@@ -1,10 +1,5 @@
-"""Keyed and global aggregates, set operations and orderings.
-
-Single built-in calls (``count``, ``distinct``, ``groupBy().count()``, ``sum``, ``filter``,
-``isin``, ``orderBy``, ``unionByName``) are used directly where a report needs them; this
-module holds the operators whose semantics take more than one call: empty-input rules,
-null-safe matching, ordered concatenation and lists that keep nulls and repeats.
-"""
+"""Keyed aggregates and set operations whose semantics take more than one built-in call:
+rules for empty input, null-safe matching, and lists that keep nulls and repeats."""
 
 from __future__ import annotations
 
@@ -19,13 +14,6 @@ def count_by_value(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("count"))
 
 
-def mean_by_key(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Sum, count and mean of ``value`` per key; Spark merges partial (sum, count) pairs
-    on each executor before the shuffle, as a hand-written combine would."""
-    return df.groupBy(*keys).agg(F.sum(value).alias("sum"), F.count(value).alias("count"),
-                                 F.avg(value).alias("mean"))
-
-
 def collect_by_key(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """All values per key, nulls and repeats kept, sorted (nulls first).
 
@@ -43,139 +31,21 @@ def group_by_expr(df: DataFrame, expr: Column, value: str, name: str = "group")
     return collect_by_key(df.withColumn(name, expr), [name], value)
 
 
-def _reduce_column(value: Column, op: str) -> Column:
-    if op == "sum":
-        return F.sum(value)
-    if op == "product":
-        return F.product(value)
-    if op == "min":
-        return F.min(value)
-    if op == "max":
-        return F.max(value)
-    raise ValueError(f"unsupported reduce operation: {op}")
-
-
-def reduce_all(df: DataFrame, value: str, op: str = "sum") -> DataFrame:
-    """Global reduce to one row; an empty input raises when the result is computed.
+def reduce_all(df: DataFrame, value: str, reduce_with=F.max, when_empty: str = "reduce of an empty input") -> DataFrame:
+    """One row with all values reduced by an aggregate function; an empty input raises ``when_empty``.
 
-    The check is an expression (``raise_error``), so it runs inside the aggregation job
-    instead of needing a separate count. ``product`` is computed in double precision.
+    The check is an expression, so it runs inside the aggregation and needs no count of its own.
     """
-    result = _reduce_column(F.col(value), op)
-    return df.agg(F.when(F.count(F.lit(1)) == 0, F.raise_error(F.lit("reduce of an empty input")))
-                  .otherwise(result).alias(value))
-
-
-def fold_all(df: DataFrame, value: str, op: str = "sum", zero=0) -> DataFrame:
-    """Global reduce with an identity element: an empty input returns ``zero``."""
-    return df.agg(F.coalesce(_reduce_column(F.col(value), op), F.lit(zero)).alias(value))
-
-
-def sum_and_count(df: DataFrame, value: str) -> DataFrame:
-    """Sum and row count in one pass (partial per task, merged after)."""
-    return df.agg(F.sum(value).alias("sum"), F.count(F.lit(1)).alias("count"))
-
-
-def ordered_concat(df: DataFrame, keys: list[str], order: list[str], value: str,
-                   bucket: Column | None = None, sep: str = "") -> DataFrame:
-    """Values of each key written as text and joined in ``order``.
-
-    With ``bucket`` (a column that grows with ``order``, such as a day) the text is built
-    in two levels: one ordered segment per (key, bucket), then the segments in bucket
-    order, so no single step sorts a whole key's history.
-    """
-    text = F.col(value).cast("string")
-    if bucket is None:
-        rows = df.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order],
-                                                                          text.alias("__t")))).alias("__s"))
-        return rows.select(*keys, F.array_join(F.transform("__s", lambda x: x["__t"]), sep).alias(value))
-    seg = df.withColumn("__b", bucket).groupBy(*keys, "__b").agg(
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in order], text.alias("__t")))).alias("__s"))
-    seg = seg.select(*keys, "__b", F.array_join(F.transform("__s", lambda x: x["__t"]), sep).alias("__seg"))
-    whole = seg.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("__b", "__seg"))).alias("__all"))
-    return whole.select(*keys, F.array_join(F.transform("__all", lambda x: x["__seg"]), sep).alias(value))
-
-
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Both inputs, duplicates kept, matched by column name."""
-    return a.unionByName(b)
-
-
-def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows present in both, once each (nulls equal to nulls)."""
-    return a.intersect(b)
+    return df.agg(F.when(F.count(F.lit(1)) == 0, F.raise_error(F.lit(when_empty))).otherwise(reduce_with(value)).alias(value))
 
 
 def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of ``a`` whose value never occurs in ``b``; other duplicates of ``a`` stay.
+    """Rows of ``a`` whose values in the columns of ``b`` never occur there; other duplicates of ``a`` stay.
 
     ``[7, 7, 8, 8]`` minus ``[8]`` is ``[7, 7]``: unlike ``subtract`` (which also removes
     duplicates) and ``exceptAll`` (which removes one copy per match). Matching is
     null-safe. ``b`` is reduced to its distinct values before the anti-join.
     """
     right = b.distinct()
-    cond = reduce(lambda x, y: x & y, [a[c].eqNullSafe(right[c]) for c in a.columns])
+    cond = reduce(lambda x, y: x & y, [a[c].eqNullSafe(right[c]) for c in b.columns])
     return a.join(right, cond, "left_anti")
-
-
-def order_by_ordinal(df: DataFrame, col: str, order: list[str], ordinal: str = "ordinal") -> DataFrame:
-    """Rows sorted by the position of ``col`` in a given list of labels (unlisted last),
-    with that position (0-based) as a column."""
-    pos = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(col)) - 1
-    return df.withColumn(ordinal, F.when(pos >= 0, pos).cast("int")).orderBy(F.col(ordinal).asc_nulls_last(), col)
-
-
-def take_first(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
-    """The first ``n`` rows in a total order (a top-k: each task keeps its best ``n``)."""
-    return df.orderBy(*order).limit(n)
-
-
-def sort_groups(df: DataFrame, key: str, array_col: str) -> DataFrame:
-    """Groups in key order with the values of each group sorted."""
-    return df.select(key, F.sort_array(array_col).alias(array_col)).orderBy(key)
-
-
-def drop_header(lines: DataFrame, header: str, col: str = "value") -> DataFrame:
-    """Drop every line equal to ``header`` (a header may recur in appended exports)."""
-    return lines.filter(F.col(col) != F.lit(header))
-
-
-def parse_delimited(lines: DataFrame, sep: str, fields: list[tuple[str, str]], strict: bool = True,
-                    col: str = "value") -> DataFrame:
-    """Split unquoted delimited lines and cast field i to ``fields[i]``; extra fields are
-    ignored. Strict mode fails on a short line or a bad value, like a per-row parser;
-    tolerant mode gives nulls instead."""
-    from tripkit.functions.lines import split_fields
-    parts = split_fields(F.col(col), sep)
-    out = []
-    for i, (name, type_name) in enumerate(fields):
-        raw = parts[i] if strict else F.get(parts, i)
-        out.append((raw.cast(type_name) if strict else raw.try_cast(type_name)).alias(name))
-    return lines.select(*out)
-
-
-def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample deviation (null below two values), min and max of each column,
-    as typed doubles, one row per column, from a single aggregation pass."""
-    aggs = []
-    for c in cols:
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__sd"),
-                 F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max")]
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("n"), F.col(f"{c}__mean").alias("mean"),
-                     F.col(f"{c}__sd").alias("stddev"), F.col(f"{c}__min").alias("min"),
-                     F.col(f"{c}__max").alias("max")) for c in cols]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
-
-
-def null_flags(df: DataFrame, cols: list[str]) -> DataFrame:
-    """A 0/1 flag per cell telling whether it is null (one output row per input row)."""
-    return df.select(*[F.col(c).isNull().cast("int").alias(c) for c in cols])
-
-
-def null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows and nulls per column, one row per column, from a single pass."""
-    aggs = [F.count(F.lit(1)).alias("__rows")] + [F.sum(F.col(c).isNull().cast("long")).alias(c) for c in cols]
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col("__rows").alias("rows"),
-                     F.coalesce(F.col(c), F.lit(0)).cast("long").alias("nulls")) for c in cols]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))

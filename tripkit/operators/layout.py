@@ -15,14 +15,6 @@ def hash_bucket(n: int, *keys: str) -> Column:
     return F.pmod(F.hash(*[F.col(k) for k in keys]), F.lit(n))
 
 
-def partition_by_key(df: DataFrame, n: int, keys: list[str], bucket_col: str | None = None) -> DataFrame:
-    """Hash-partition into ``n`` partitions so equal keys share one; optionally record it."""
-    out = df.repartition(n, *keys)
-    if bucket_col:
-        out = out.withColumn(bucket_col, hash_bucket(n, *keys))
-    return out
-
-
 def modulo_bucket(key: Column, n: int) -> Column:
     """Non-negative ``key mod n``; a null key goes to bucket 0."""
     return F.coalesce(F.pmod(key, F.lit(n)), F.lit(0)).cast("int")
@@ -44,11 +36,6 @@ def partition_profile(df: DataFrame, bucket: Column, key: str) -> DataFrame:
         F.countDistinct(key).alias("keys"))
 
 
-def physical_partition_profile(df: DataFrame, key: str) -> DataFrame:
-    """The same profile per physical partition of ``df`` as it stands."""
-    return partition_profile(df, F.spark_partition_id(), key)
-
-
 @contextmanager
 def persist_reuse(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
     """Compute ``df`` once for several consumers inside the block, then release it.

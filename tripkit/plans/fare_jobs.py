@@ -16,6 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit.operators.keyed import reduce_all
 from tripkit.operators.layout import persist_reuse
 from tripkit.operators.sampling import sample_bernoulli, train_test_split, unit_hash
 from tripkit.plans import fare_model as M
@@ -153,6 +154,7 @@ def fare_tune(spark: SparkSession, paths: FarePaths, fraction: float = 0.1, fold
     grid point) is stored at ``paths.params``.
     """
     train = parquet_scan(spark, paths.train)
+    reduce_all(train, LABEL, when_empty="the train split has no rows: no usable trips in the period").first()
     sample = sample_bernoulli(train, fraction, TUNE_SAMPLE_SEED, key=["trip_id"])
     sample = sample.withColumn("fold", F.floor(unit_hash(FOLD_SEED, "trip_id") * folds).cast("int"))
     parquet_sink(sample, paths.tuning_sample)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.lines import cast_digits, field, split_fields, strip_one_cr
 from tripkit.operators.folds import ordered_double_and_add
+from tripkit.operators.keyed import collect_by_key
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 _TYPES = {"user_id": "bigint", "movie_id": "int", "rating": "int", "rated_at": "bigint"}
@@ -97,12 +98,8 @@ def user_movie_lists(r: DataFrame) -> DataFrame:
     Ratings are first counted per (user, movie); the per-user list is then built from
     those counts, so its working size is the number of distinct movies of the user.
     """
-    per_movie = r.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-    lists = per_movie.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("movie_id", "n"))).alias("__m"),
-        F.sum("n").alias("ratings"))
-    expanded = F.flatten(F.transform("__m", lambda x: F.array_repeat(x["movie_id"], x["n"].cast("int"))))
-    return lists.select("user_id", expanded.alias("movie_ids"), F.col("ratings").cast("long").alias("ratings"))
+    lists = collect_by_key(r, ["user_id"], "movie_id")
+    return lists.select("user_id", F.col("values").alias("movie_ids"), F.size("values").cast("long").alias("ratings"))
 
 
 def user_rating_trail(r: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

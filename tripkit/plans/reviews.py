@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.lines import cast_digits, field, is_signed_digits, split_fields, strip_one_cr, trim_spaces
+from tripkit.operators.joins import keyed_join
+from tripkit.operators.keyed import group_by_expr, subtract_rows
 
 # The header line of the export, spelt as the source writes it.
 REVIEW_HEADER = "id,item,cateogry,reviews"
@@ -74,11 +76,8 @@ def item_initials(r: DataFrame) -> DataFrame:
     Lines are first counted per (initial, item); a group's list is built from those
     counts, so its working size is the number of distinct items with that initial.
     """
-    counted = r.groupBy(F.substring("item", 1, 1).alias("initial"), "item").agg(F.count(F.lit(1)).alias("n"))
-    groups = counted.groupBy("initial").agg(F.sort_array(F.collect_list(F.struct("item", "n"))).alias("__i"),
-                                            F.sum("n").alias("lines"))
-    items = F.flatten(F.transform("__i", lambda x: F.array_repeat(x["item"], x["n"].cast("int"))))
-    return groups.select("initial", items.alias("items"), F.col("lines").cast("long").alias("lines"))
+    groups = group_by_expr(r, F.substring("item", 1, 1), "item", "initial")
+    return groups.select("initial", F.col("values").alias("items"), F.size("values").cast("long").alias("lines"))
 
 
 def item_word_counts(r: DataFrame) -> DataFrame:
@@ -103,17 +102,13 @@ def items_only_first(first: DataFrame, extra: DataFrame) -> DataFrame:
 
     The later batch is reduced to its distinct items first.
     """
-    later = extra.select("item").distinct()
-    return first.join(later, first["item"].eqNullSafe(later["item"]), "left_anti").select(first["item"], first["reviews"])
+    return subtract_rows(first.select("item", "reviews"), extra.select("item"))
 
 
 def batches_join(first: DataFrame, extra: DataFrame, how: str) -> DataFrame:
     """Pairs of first- and later-batch lines with equal item text (inner, left or right)."""
-    a = first.select("item", F.col("reviews").alias("first_reviews"))
-    b = extra.select(F.col("item").alias("__item"), F.col("reviews").alias("extra_reviews"))
-    joined = a.join(b, a["item"] == b["__item"], how)
-    item = F.col("__item") if how == "right" else F.col("item")
-    return joined.select(item.alias("item"), "first_reviews", "extra_reviews")
+    return keyed_join(first.select("item", F.col("reviews").alias("first_reviews")),
+                      extra.select("item", F.col("reviews").alias("extra_reviews")), ["item"], how)
 
 
 def menu_catalogue(r: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tripkit.functions.calendar import (
     month_start_timestamp, seconds_between, weekday_name, weekday_order,
 )
 from tripkit.functions.labels import payment_label
+from tripkit.operators.keyed import count_by_value
 
 TRIP_COLUMNS = [
     "trip_id", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
@@ -273,8 +274,8 @@ def dedupe_trips(trips: DataFrame) -> DataFrame:
 
 def repeated_trip_records(trips: DataFrame) -> DataFrame:
     """Whole rows received more than once, with their number of copies."""
-    counted = trips.groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return counted.filter(F.col("copies") >= 2).select("trip_id", "copies")
+    counted = count_by_value(trips.select(*TRIP_COLUMNS))
+    return counted.filter(F.col("count") >= 2).select("trip_id", F.col("count").alias("copies"))
 
 
 def trip_route_keys(trips: DataFrame) -> DataFrame:
