@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,22 @@ def test_licence_notices(spark):
     assert got == {0: [], 1: [], 2: ["mit"], 3: [], 4: ["reserved"], 5: [], 6: []}
 
 
+def test_licence_notices_run_across_lines(spark):
+    model = licences.learn_licences(table(spark, [words(k, 40) for k in range(30)]))
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+              "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    for kind in ("", "Lesser "):
+        for width in (30, 50, 70, 400):
+            for mark in ("", "# ", " * "):
+                notice = textwrap.fill(header.format(kind), width, initial_indent=mark, subsequent_indent=mark)
+                text = f"{words(1, 20)}\n\n{notice}\n\n{words(2, 20)}"
+                (start, end, family, _), = model.notices(text)
+                assert family == "gpl" and start == text.index(notice) and "License" in text[start:end] and end <= start + len(notice)
+    lines = ["Released under the MIT License.", "All rights reserved.", "Released under the MIT License."]
+    assert [("\n".join(lines)[a:b], family) for a, b, family, _ in model.notices("\n".join(lines))] == [*zip(lines, ("mit", "reserved", "mit"))]
+    assert not model.notices("Released under\n\nthe MIT\n\nLicense.")
+
+
 def test_quality_counts_match_brute_force(spark, odd_docs):
     again = words(6, 12)
     docs = odd_docs.unionByName(table(spark, [f"{again}\n{again}\n \n#x {again} <b>"]))

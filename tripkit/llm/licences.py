@@ -1,15 +1,16 @@
 """Find licence notices in texts with a trained paragraph classifier.
 
-A paragraph is a line with a word in it. Logistic regression over its word n-grams gives a probability for each
-licence family and for having no licence at all. It is trained on altered copies of the templates
-below and on paragraphs of the corpus itself, which are nearly all unlicensed text. Paragraphs set aside
-from training calibrate the probabilities. A predicted family counts only if the paragraph also holds most
-of one of the family's templates.
+A paragraph is a run of lines that all have a word in them, so notices may be wrapped and stand in comments.
+A notice is a stretch of a paragraph that holds most of a template. Logistic regression over the word n-grams of the
+stretch gives a probability for each licence family and for having no licence at all, and has to agree with the
+template. It is trained on altered copies of the templates below and on lines of the corpus itself, which are nearly
+all unlicensed text. Lines set aside from training calibrate the probabilities.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -42,8 +43,10 @@ FAMILIES = sorted(TEMPLATES)
 LEARN_PARAGRAPHS = 4000
 #: Altered copies of each template.
 COPIES = 60
-#: Least probability of a family, and least share of a template's word pairs that the paragraph has.
+#: Least probability of a family, and least share of a template's word pairs that a notice has.
 MIN_SCORE, MIN_TEMPLATE = 0.5, 0.6
+#: A notice has up to this many times the words of its template.
+SPREAD = 2
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 LINE = re.compile(r"[^\n]+")
 
@@ -61,6 +64,49 @@ def words_of(text: str) -> list[str]:
 PAIRS = {family: [set(zip(w, w[1:])) for w in map(words_of, texts)] for family, texts in TEMPLATES.items()}
 
 
+def paragraphs(text: str) -> Iterator[tuple[list[str], list[tuple[int, int, int]]]]:
+    """The words of every paragraph, and its lines: start, end and the number of words up to the line's end."""
+    words: list[str] = []
+    lines: list[tuple[int, int, int]] = []
+    for line in LINE.finditer(text):
+        found = words_of(line[0])
+        if lines and (not found or line.start() > lines[-1][1] + 1):
+            yield words, lines
+            words, lines = [], []
+        if found:
+            words += found
+            lines.append((*line.span(), len(words)))
+    if lines:
+        yield words, lines
+
+
+def stretches(words: list[str], template: set[tuple[str, str]]) -> Iterator[tuple[int, int, float]]:
+    """First word, end and share of the template's pairs of every stretch of ``words`` that holds enough of them."""
+    places = [(i, pair) for i, pair in enumerate(zip(words, words[1:])) if pair in template]
+    reach = SPREAD * len(template)
+
+    def near(at: int) -> dict[tuple[str, str], int]:
+        first: dict[tuple[str, str], int] = {}
+        for i, pair in places[at:at + reach]:
+            if i < places[at][0] + reach:
+                first.setdefault(pair, i)
+        return first
+
+    at = 0
+    while at < len(places):
+        pairs = near(at)
+        if len(pairs) < MIN_TEMPLATE * len(template):
+            at += 1
+            continue
+        while at + 1 < len(places) and len(following := near(at + 1)) > len(pairs):
+            at, pairs = at + 1, following
+        last = max(pairs.values())
+        start = at
+        while at < len(places) and places[at][0] <= last:
+            at += 1
+        yield min({pair: i for i, pair in places[start:at]}.values()), last + 2, len(pairs) / len(template)
+
+
 class LicenceModel:
     """Weights of n-grams for each family and for none, which is last."""
 
@@ -80,16 +126,31 @@ class LicenceModel:
         return p / p.sum()
 
     def notices(self, text: str) -> list[tuple[int, int, str, float]]:
-        """Start, end, family and probability of every confirmed notice."""
+        """Start, end, family and probability of every notice, which is made up of whole lines."""
         found = []
-        for line in LINE.finditer(text):
-            words = words_of(line[0])
-            p = self.probabilities(words)
-            if p is None or p[:-1].max() < MIN_SCORE:
-                continue
-            family, pairs = FAMILIES[int(p[:-1].argmax())], set(zip(words, words[1:]))
-            if max(len(t & pairs) / len(t) for t in PAIRS[family]) >= MIN_TEMPLATE:
-                found.append((*line.span(), family, float(p[:-1].max())))
+        for words, lines in paragraphs(text):
+            pairs = set(zip(words, words[1:]))
+            likely = []
+            for k, family in enumerate(FAMILIES):
+                for template in PAIRS[family]:
+                    if len(template & pairs) < MIN_TEMPLATE * len(template):
+                        continue
+                    for first, end, share in stretches(words, template):
+                        p = self.probabilities(words[first:end])
+                        if p is not None and p[k] >= MIN_SCORE and p[:-1].argmax() == k:
+                            likely.append((share, float(p[k]), first, end, family))
+            taken: list[tuple[int, int, str, float]] = []
+            for _, score, first, end, family in sorted(likely, reverse=True):  # of stretches that overlap, the fullest counts
+                if all(end <= a or b <= first for a, b, *_ in taken):
+                    taken.append((first, end, family, score))
+            ends = [line[2] for line in lines]
+            spans: list[tuple[int, int, str, float]] = []
+            for first, end, family, score in sorted(taken):
+                start, stop = lines[bisect_right(ends, first)][0], lines[bisect_left(ends, end)][1]
+                if spans and spans[-1][2] == family and start < spans[-1][1]:  # they share a line
+                    start, stop, score = spans[-1][0], max(stop, spans[-1][1]), max(score, spans.pop()[3])
+                spans.append((start, stop, family, score))
+            found += spans
         return found
 
 
