@@ -22,8 +22,8 @@ def identify(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group of near duplicates, which share four fifths of their shingles or more."""
+    return drop_near_duplicates(docs, similarity=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -50,7 +50,8 @@ def test_repeated_passages_match_brute_force(spark, odd_docs):
     assert sorted(got) == sorted(expected) and any(e[2] for e in expected)
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("similarity", [85, 80])
+def test_near_duplicates_match_brute_force(spark, similarity):
     base = words(5, 200).split(" ")
     texts = [None, "", "one two", "ONE two", " ".join(base)]
     for k in range(12):
@@ -63,13 +64,21 @@ def test_near_duplicates_match_brute_force(spark):
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 85 * len(a | b):
+                if a and b and 100 * len(a & b) >= similarity * len(a | b):
                     group[i] = min(group[i], group[j])
-    rows = near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    rows = near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), similarity).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in rows} == {
         k: (len(s), group[k], group[k] == k) for k, s in enumerate(sets)}
 
 
+def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark):
+    base = words(5, 200).split(" ")
+    changed = ["new" if k in (30, 70, 110, 150) else w for k, w in enumerate(base)]  # 176 of 216 shingles are common
+    more = ["new" if k in (30, 60, 90, 120, 150) else w for k, w in enumerate(base[::-1])]  # 171 of 221
+    docs = table(spark, map(" ".join, [base, changed, base[::-1], more]))
+    assert sorted(r["doc_id"] for r in corpus_pipeline.deduplicate(spark, docs, "").collect()) == [0, 2, 3]
+
+
 def test_benchmark_windows_are_found_word_by_word(spark):
     item = words(7, 14)
     docs = table(spark, [None, "", item.upper(), words(8, 30) + "; " + " ".join(item.split()[2:12]) + "!", " ".join(item.split()[:9]), "so it is"])

@@ -12,6 +12,8 @@ is a piece of work of its own; of the links found there, only as many go on as i
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,13 @@ from tripkit.llm.common import (
 )
 
 WORDS = 5
-#: Links need a hundred times the common shingles to reach this many times all shingles.
+#: Links need a hundred times the common shingles to reach this many times all shingles, unless told otherwise.
 SIMILARITY = 85
-#: 32 bands of 4 samples miss a pair at the limit once in 10**10 times.
+#: 32 bands of 4 samples miss a pair at a limit of 85 once in 10**10 times, and at 80 once in 10**7 times.
 BANDS, ROWS = 32, 4
 SKETCH_BITS = 512
-#: Estimates for pairs at the limit fall below this once in 10**5 times or less.
-MIN_ESTIMATE = 0.68
+#: Chance that the sketches of a pair at the limit differ too much.
+MISSED = 5e-6
 #: Documents of a block.
 BLOCK = 500
 FACTORS = np.random.default_rng(3).integers(0, 1 << 63, BANDS * ROWS, np.uint64) | np.uint64(1)
@@ -111,18 +113,29 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("bucket"), batch.column("id"), batch.column("n"), sets], ["bucket", "id", "n", "data"])
 
 
-def alike_sketches(sketches: list[bytes]) -> np.ndarray:
-    """Which pairs of sketches may belong to sets that are similar enough."""
+def most_differing(similarity: int) -> int:
+    """Bits in which the sketches of two sets with this similarity (in percent) differ at most, but for a chance of ``MISSED``."""
+    share, samples, bits = similarity / 100, len(FACTORS), np.arange(SKETCH_BITS + 1)
+    differ, chance = (bits == 0).astype(float), np.zeros(SKETCH_BITS + 1)
+    for k in range(samples + 1):  # samples that differ, each of which flips a bit in either sketch
+        chance += comb(samples, k) * (1 - share) ** k * share ** (samples - k) * differ
+        for _ in range(2):
+            more, fewer = differ * (1 - bits / SKETCH_BITS), differ * bits / SKETCH_BITS
+            differ = np.append(0, more[:-1]) + np.append(fewer[1:], 0)
+    return int(np.argmax(1 - chance.cumsum() <= MISSED))
+
+
+def alike_sketches(sketches: list[bytes], most: int) -> np.ndarray:
+    """Which pairs of sketches differ in at most so many bits, so that their sets may be similar enough."""
     rows = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
     differ = np.zeros((len(rows), len(rows)), np.int32)
     for column in rows.T:
         differ += np.bitwise_count(column[:, None] ^ column)
-    most = SKETCH_BITS / 2 * (1 - np.exp(-4 * len(FACTORS) * (1 - MIN_ESTIMATE) / SKETCH_BITS))
     return differ <= most
 
 
-def alike_sets(sets: list[bytes]) -> np.ndarray:
-    """Which pairs of sets are similar enough, by their full contents."""
+def alike_sets(sets: list[bytes], similarity: int) -> np.ndarray:
+    """Which pairs of sets have this similarity (in percent) or more, by their full contents."""
     rows = [np.frombuffer(s, np.uint64) for s in sets]
     sizes = np.array([len(r) for r in rows])
     _, column, uses = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
@@ -137,7 +150,7 @@ def alike_sets(sets: list[bytes]) -> np.ndarray:
         part = np.zeros((len(rows), 4096), np.float32)
         part[row[a:b], column[a:b] - at] = 1
         common += part @ part.T
-    return 100 * common >= SIMILARITY * (sizes[:, None] + sizes - common)
+    return 100 * common >= similarity * (sizes[:, None] + sizes - common)
 
 
 def _linked(alike: Callable[[list[bytes]], np.ndarray]) -> Callable:
@@ -176,10 +189,10 @@ def link_within(rows: DataFrame, alike: Callable[[list[bytes]], np.ndarray]) ->
     return paired.repartition("block").sortWithinPartitions("block").mapInArrow(shipped(_linked(alike)), "a long, b long")
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One row per row of ``docs`` (``doc_id`` a whole number, ``text``): ``n_shingles``, ``component_id`` and ``kept``.
 
-    Two documents are linked if their sets of five-word shingles have a Jaccard similarity of 0.85 or more.
+    Two documents are linked if their sets of five-word shingles have a Jaccard similarity of ``similarity`` percent or more.
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks the document with that id. Null and empty
     texts have no shingles and no links. Rows that share an id count as one document, and a row without an
     id is kept and has no component.
@@ -193,13 +206,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     bands = sets.select("id", F.posexplode("bands").alias("band", "code")).select("id", F.xxhash64("band", "code").alias("bucket"))
     crowded = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     candidates = bands.join(crowded, "bucket").join(sets.select("id", "data"), "id")
-    loose = connected_components(link_within(candidates, alike_sketches), "loose-groups")
+    loose = connected_components(link_within(candidates, partial(alike_sketches, most=most_differing(similarity))), "loose-groups")
     members = loose.unionByName(loose.select(F.col("component").alias("id"), "component").distinct())
     members = stored(members.join(members.groupBy("component").agg(F.count(F.lit(1)).alias("n")), "component").select(
         F.col("component").alias("bucket"), "id", "n"), "members")
     texts = rows.join(small_side(members), rows["doc_id"] == members["id"]).select("bucket", "id", "n", "text")
     full = texts.mapInArrow(shipped(_shingles), "bucket long, id long, n long, data binary")
-    groups = connected_components(link_within(full, alike_sets), "groups")
+    groups = connected_components(link_within(full, partial(alike_sets, similarity=similarity)), "groups")
     components = sets.select("set_key", "n_shingles", "id").join(groups, "id", "left").select(
         "set_key", "n_shingles", F.coalesce("component", "id").alias("component"))
     same = prepared.select("doc_id", "n_shingles", "set_key").join(components, ["set_key", "n_shingles"], "left")
@@ -207,13 +220,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     return same.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near duplicates; all columns are kept.
 
     Of rows that are equal in id and text, one stays. Rows without an id all stay.
     """
     name = free_name(docs.columns, "judged_id")
-    judged = stored(group_near_duplicates(docs).select(F.col("doc_id").alias(name), "kept"), "judged")
+    judged = stored(group_near_duplicates(docs, similarity).select(F.col("doc_id").alias(name), "kept"), "judged")
     same = F.col("doc_id") == F.col(name)
     kept = docs.join(small_side(judged.filter("not kept").select(name).distinct()), same, "left_anti")
     repeated = judged.filter("kept").groupBy(name).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).dropna().select(name)
