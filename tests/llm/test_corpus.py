@@ -140,6 +140,27 @@ def test_licence_notices_run_across_lines(spark):
     assert not model.notices("Released under\n\nthe MIT\n\nLicense.")
 
 
+#: Made-up sentences that name a licence in other words than the templates, and some that grant nothing.
+NOTICES = {
+    "apache": ["Distributed under the Apache License 2.0", "SPDX-License-Identifier: Apache-2.0", "It may be used under the terms of the Apache 2.0 licence."],
+    "bsd": ["Published under the 2-clause BSD license", "# SPDX-License-Identifier: BSD-3-Clause"],
+    "cc": ["Shared under CC-BY-ND 2.0", "SPDX-License-Identifier: CC-BY-SA-4.0"],
+    "gpl": ["Licensed under the GNU General Public License v3.0", "SPDX-License-Identifier: LGPL-2.1-or-later", "This plugin is GPL licensed."],
+    "mit": ["The MIT License (MIT)", "License: MIT", "The source is made available under the MIT\nlicence"],
+    "mpl": ["This file is subject to the Mozilla Public License 2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "public_domain": ["This is free and unencumbered software released into the public domain.", "SPDX-License-Identifier: CC0-1.0"],
+    None: ["She studied under a professor at MIT.", "The Apache helicopter flew under the bridge.", "He got a driving license at MIT.",
+           "A license is needed to fish here.", "The public domain of the function is the set of reals."],
+}
+
+
+def test_licences_are_found_in_other_wordings(spark):
+    model = licences.learn_licences(table(spark, [words(k, 40) for k in range(30)]))
+    for family, texts in NOTICES.items():
+        for text in texts:
+            assert (text, {n[2] for n in model.notices(text)}) == (text, {family} - {None})
+
+
 def test_quality_counts_match_brute_force(spark, odd_docs):
     again = words(6, 12)
     docs = odd_docs.unionByName(table(spark, [f"{again}\n{again}\n \n#x {again} <b>"]))
