@@ -152,7 +152,7 @@ def _collapse(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
     return pa.array(runs, pa.list_(RUN)), pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of about ``PIECE`` bytes of text, or one text that is longer."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
     start = 0
@@ -172,7 +172,7 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _pieces(batch):
+            for part in pieces(batch):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *_collapse(part.column("text"))], ["doc_id", "runs", "collapsed"])
 
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
