@@ -123,11 +123,10 @@ def identify_languages(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
     are ``und`` with score 0; a text too short for an n-gram gets the first language and score 0.
     """
     pred, score = free_name(docs.columns, "lang_pred"), free_name(docs.columns, "score")
-    model = docs.sparkSession.sparkContext.broadcast(languages)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = model.value.identify(batch.column("text"))
+            names, scores = languages.identify(batch.column("text"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)],
                                              [*batch.schema.names, pred, score])
 

@@ -159,12 +159,11 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
     Null and empty texts have no sentence and score 0. Names that are taken get underscores.
     """
     score, places = free_name(docs.columns, "toxicity"), free_name(docs.columns, "toxic_sentences")
-    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
         for batch in batches:
-            scores, found = sent.value.score(batch.column("text"))
+            scores, found = model.score(batch.column("text"))
             found = [[dict(zip(("start", "end", "score"), s)) for s in row] for row in found]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64()), pa.array(found, kind)],
                                              [*batch.schema.names, score, places])
