@@ -264,10 +264,10 @@ def learn_licences(docs: DataFrame, limit: int = LEARN_PARAGRAPHS) -> LicenceMod
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[\p{L}\p{N}]"))
     sample = texts.filter(draw < limit / max(1, texts.count())).select(
         F.try_element_at(lines, (F.pmod(F.xxhash64("text"), F.greatest(F.size(lines), F.lit(1))) + 1).cast("int")).alias("line"))
-    plain = sorted((words_of(r["line"]) for r in sample.filter("line is not null").select(F.left("line", F.lit(2000)).alias("line")).collect()))
+    plain = sorted((words_of(r["line"]) for r in sample.filter("line is not null").collect()))
     plain = [w for w in plain if w and not any(grants(w)) and not any(len(t & set(zip(w, w[1:]))) >= 0.5 * len(t) for ts in PAIRS.values() for t in ts)]
     random = np.random.default_rng(5)
-    around = sorted({w for words in plain for w in words}) or ["text"]
+    around = np.array(sorted({w for words in plain for w in words}) or ["text"], object)
     rows = [(words, len(FAMILIES)) for words in plain]
     for k, family in enumerate(FAMILIES):
         for words in map(words_of, TEMPLATES[family]):
@@ -304,13 +304,12 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     Null and empty texts have none. The column gets underscores if its name is taken.
     """
     name = free_name(docs.columns, "licences")
-    sent = docs.sparkSession.sparkContext.broadcast(model)
     fields = ("start", "end", "family", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct(list(zip(fields, (pa.int32(), pa.int32(), pa.string(), pa.float64())))))
         for batch in batches:
-            found = [[dict(zip(fields, n)) for n in sent.value.notices(text.as_py() or "")] for text in batch.column("text")]
+            found = [[dict(zip(fields, n)) for n in model.notices(text.as_py() or "")] for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*batch.schema.names, name])
 
     notice = T.StructType().add("start", "integer").add("end", "integer").add("family", "string").add("score", "double")
