@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 
 from tests.compare import assert_same_rows
-from tripkit.plans import fleet, fleet_sql, jobs, rating_queries, rating_sql, review_sql
+from tripkit.plans import (
+    fleet, fleet_sql, jobs, rating_queries, rating_sql, revenue, revenue_sql, review_sql, trip_queries, trip_sql,
+)
 from tripkit.sources.tables import read_table
 
 
@@ -14,6 +16,11 @@ from tripkit.sources.tables import read_table
     (fleet.daily_peak_trips, fleet_sql.DAILY_PEAK_TRIPS_SQL),
     (rating_queries.monthly_movie_chart, rating_sql.MONTHLY_MOVIE_CHART_SQL),
     (jobs.menu_catalogue_job, review_sql.MENU_CATALOGUE_SQL),
+    (rating_queries.movie_rating_trend, rating_sql.MOVIE_RATING_TREND_SQL),
+    (rating_queries.similar_movies_job, rating_sql.SIMILAR_MOVIES_SQL),
+    (trip_queries.last_route_fare, trip_sql.LAST_ROUTE_FARE_SQL),
+    (fleet.taxi_placement_job, fleet_sql.TAXI_PLACEMENT_SQL),
+    (revenue.revenue_close_job, revenue_sql.REVENUE_CLOSE_SQL),
 ])
 def test_reports_match_sql(spark, sf001, sf01, odd, query, sql):
     for base in (sf001, sf01, odd):

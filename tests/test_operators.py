@@ -13,12 +13,6 @@ def ints(spark, values, name="v"):
     return spark.createDataFrame([(v,) for v in values], f"{name} int")
 
 
-def test_map_and_filter_compositions(spark):
-    df = ints(spark, [1, 2, 3, 4])
-    assert [r[0] for r in df.select((F.col("v") * F.col("v")).alias("s")).orderBy("s").collect()] == [1, 4, 9, 16]
-    assert [r[0] for r in ints(spark, [1, 2, 3]).filter("v > 2").collect()] == [3]
-
-
 def test_value_counts_and_groups_keep_nulls_and_repeats(spark):
     df = spark.createDataFrame([("xa",), (None,), ("xb",), ("xa",), ("",), (None,), ("ya",)], "code string")
     counts = {r["code"]: r["count"] for r in K.count_by_value(df).collect()}
@@ -34,11 +28,6 @@ def test_split_and_explode_tokens(spark):
     assert sorted(r[0] for r in tokens.collect()) == ["", "a", "b", "c", "d"]
 
 
-def test_set_operations(spark):
-    a, b = ints(spark, [1, 2, 3, 4, 5]), ints(spark, [4, 5, 6, 7, 8, 9, 10])
-    assert sorted(r[0] for r in K.subtract_rows(a, b).collect()) == [1, 2, 3]
-
-
 def test_subtract_keeps_other_duplicates_and_matches_nulls(spark):
     a = ints(spark, [7, 7, 8, 8, None, None])
     got = sorted((r[0] is None, r[0]) for r in K.subtract_rows(a, ints(spark, [8, None])).collect())
@@ -47,21 +36,27 @@ def test_subtract_keeps_other_duplicates_and_matches_nulls(spark):
     assert kept == [(False, 7), (False, 7), (True, 0), (True, 0)]
 
 
-def test_reduce_of_all_rows_and_of_none(spark):
-    assert K.reduce_all(ints(spark, [1, 2, 3, 4, 5]), "v", F.sum).first()[0] == 15
-    assert K.reduce_all(ints(spark, [2, 3, 4]), "v", F.product).first()[0] == 24
+def test_reduce_skips_nulls_and_refuses_no_rows(spark):
+    assert K.reduce_all(ints(spark, [-7, None, 40, -7, 0]), "v", F.sum).first()[0] == 26
+    assert K.reduce_all(ints(spark, [-11, 1, -13]), "v", F.product).first()[0] == 143
     empty = ints(spark, []).filter(F.lit(False))
     with pytest.raises(PySparkException):
         K.reduce_all(empty, "v").collect()
 
 
-@pytest.mark.parametrize("buckets,expected", [
-    ([[1, 2, 3, 4]], 26), ([[1, 2], [3, 4]], 18), ([[1], [2], [3, 4]], 18), ([[1, 2, 3, 4, 5]], 57)])
-def test_ordered_double_and_add(spark, buckets, expected):
-    rows = [(0, b, p, v) for b, values in enumerate(buckets) for p, v in enumerate(values)]
-    df = spark.createDataFrame(rows, "k int, bucket int, position int, v int").repartition(3)
-    r = ordered_double_and_add(df, ["k"], "bucket", ["position"], "v").first()
-    assert r["fold"] == expected and r["values"] == sum(len(b) for b in buckets)
+def test_double_and_add_goes_by_bucket_and_skips_empty_ones(spark):
+    buckets = {0: [9], 2: [-6, 0, 0, 11], 3: [0], 7: [8, -8]}  # 1 and 4 to 6 have no rows
+
+    def fold(values):
+        acc, *rest = values
+        for v in rest:
+            acc = 2 * acc + v
+        return acc
+
+    rows = [(b, p, v) for b, values in buckets.items() for p, v in enumerate(values)]
+    df = spark.createDataFrame([(k, *r) for k in (None, 5) for r in rows], "k int, bucket int, position int, v int").repartition(3)
+    got = ordered_double_and_add(df, ["k"], "bucket", ["position"], "v").collect()
+    assert {r["k"]: (r["fold"], r["values"], r["buckets"]) for r in got} == dict.fromkeys((None, 5), (fold(map(fold, buckets.values())), 8, 4))
 
 
 def test_collect_and_group_by_parity(spark):

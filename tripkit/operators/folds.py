@@ -13,6 +13,8 @@ sees one row per child group.
 The value doubles at every step, so it soon exceeds 64 bits. ``fold`` holds the exact value
 while it fits a ``bigint`` and is null beyond. At any length, ``fold_modulo`` is its exact remainder
 by 2^31 - 1 and ``fold_log2`` its base-2 logarithm (for non-negative inputs).
+
+``running_steps`` folds any steps ``acc = factor * acc + addend`` in order and keeps the values on the way.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripkit.operators.joins import keyed_join
+
 _MAX_SHIFT = 62
 #: Powers of two repeat every 31 steps modulo this prime, so that no term leaves 64 bits.
 _MODULUS = 2 ** 31 - 1
@@ -85,3 +89,31 @@ def _fold_level(parts: DataFrame, keys: list[str], count_groups: bool = False) -
     if count_groups:
         aggs.append(F.count(F.lit(1)).alias("__groups"))
     return staged.groupBy(*keys).agg(*aggs)
+
+
+def running_steps(df: DataFrame, keys: list[str], bucket: str, order: str, factor: str, addends: list[str]) -> DataFrame:
+    """Fold ``acc = factor * acc + addend`` per key and keep the value after every row, in place of each addend.
+
+    Both may differ from row to row. The fold starts at 0 and goes by ``bucket``, then ``order``, which must grow together and
+    name a row of the key. Two steps in a row make one step of the same form, so each pass joins the steps behind every row with as
+    many before them. Buckets are folded one by one first, then their totals per key, so that a key with
+    many rows is spread over its buckets. ``df`` is read twice; store it first if it is costly.
+    """
+    def composed(steps: DataFrame, group: list[str], by: str) -> DataFrame:
+        longest = steps.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+        place, width = Window.partitionBy(*group).orderBy(by), 1
+        others = [c for c in steps.columns if c != factor and c not in addends]
+        while width < longest:
+            steps = steps.select(
+                *others, (F.col(factor) * F.coalesce(F.lag(factor, width).over(place), F.lit(1.0))).alias(factor),
+                *[(F.col(factor) * F.coalesce(F.lag(a, width).over(place), F.lit(0.0)) + F.col(a)).alias(a) for a in addends])
+            width *= 2
+        return steps
+
+    within = composed(df, [*keys, bucket], order)
+    totals = within.groupBy(*keys, bucket).agg(F.max_by(F.struct(factor, *addends), order).alias("__step"))
+    so_far = composed(totals.select(*keys, bucket, "__step.*"), keys, bucket)
+    before = Window.partitionBy(*keys).orderBy(bucket)
+    carried = so_far.select(*keys, bucket, *[F.lag(a, 1, 0.0).over(before).alias(f"__{a}") for a in addends])
+    joined = keyed_join(within, carried, [*keys, bucket], null_safe=True)
+    return joined.select(*[(F.col(factor) * F.col(f"__{c}") + F.col(c)).alias(c) if c in addends else c for c in df.columns if c != factor])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNIT = float(2 ** 53)
@@ -98,3 +98,13 @@ def train_test_split(df: DataFrame, weights: dict[str, float], seed: int, key: l
     for p in tagged[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sample_of_each(df: DataFrame, group: str, size: int, seed: int, key: list[str]) -> DataFrame:
+    """``size`` different keys drawn from every group, or all if it has fewer; copies of a row give one row.
+
+    Null is a group. Those with the smallest draws are taken, so every task hands on no more than ``size`` keys of a group
+    and a large group never meets in one place. Keys must not be null.
+    """
+    order = Window.partitionBy(group).orderBy(F.xxhash64(F.lit(seed).cast("long"), *key), *key)
+    return df.withColumn("__place", F.dense_rank().over(order)).filter(F.col("__place") <= size).drop("__place").distinct()

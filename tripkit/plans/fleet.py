@@ -83,6 +83,27 @@ def zone_demand(trips: DataFrame, zones: DataFrame, week: dt.date = FORECAST_WEE
         F.coalesce("trips", F.lit(0)).cast("long").alias("trips"), (F.coalesce("before", F.lit(0)) / weeks).alias("forecast"))
 
 
+def taxi_placement(trips: DataFrame, bounds: TripBounds = REPORT_BOUNDS) -> DataFrame:
+    """How many taxis must wait in each zone at midnight so that every pickup of the date finds one, and how many to bring in for that.
+
+    A pickup takes a taxi away and a drop-off leaves one, free from that moment on. Both are summed per zone and second before they
+    are put in order. ``bring_in`` compares with what the zone's latest earlier date left; it is negative where taxis may leave.
+    """
+    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    taken = clean_raw(trips, bounds).filter(dropoff > pickup).select("trip_id", "PULocationID", "DOLocationID", pickup, dropoff).distinct()
+    changes = taken.select(F.inline(F.array(
+        F.struct(F.col("PULocationID").alias("location_id"), pickup.alias("moment"), F.lit(1).alias("pickups"), F.lit(0).alias("dropoffs")),
+        F.struct(F.col("DOLocationID").alias("location_id"), dropoff.alias("moment"), F.lit(0).alias("pickups"), F.lit(1).alias("dropoffs")))))
+    moments = changes.filter("location_id is not null").groupBy("location_id", "moment").agg(
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs")).withColumn("trip_date", F.to_date("moment"))
+    short = F.sum(F.col("pickups") - F.col("dropoffs")).over(Window.partitionBy("location_id", "trip_date").orderBy("moment"))
+    days = moments.withColumn("short", short).groupBy("location_id", "trip_date").agg(
+        F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.greatest(F.max("short"), F.lit(0)).alias("taxis_needed"))
+    days = days.withColumn("taxis_left", F.col("taxis_needed") + F.col("dropoffs") - F.col("pickups"))
+    before = F.lag("taxis_left", 1, 0).over(Window.partitionBy("location_id").orderBy("trip_date"))
+    return days.withColumn("bring_in", F.col("taxis_needed") - before)
+
+
 # Entry points over a folder of tables --------------------------------------------------------
 
 def late_record_share(spark: SparkSession, base: str) -> DataFrame:
@@ -99,3 +120,9 @@ def zone_demand_forecast_job(spark: SparkSession, base: str) -> DataFrame:
     """Stored forecast of the pickups per zone and hour of one week."""
     out = work_dir(spark, "zone_demand_forecast", table_path(base, "trips"), table_path(base, "zones"))
     return stored_copy(zone_demand(read_table(spark, base, "trips"), read_table(spark, base, "zones")), f"{out}/forecast")
+
+
+def taxi_placement_job(spark: SparkSession, base: str) -> DataFrame:
+    """Stored plan of the taxis that must wait in each zone at the start of each date."""
+    out = work_dir(spark, "taxi_placement", table_path(base, "trips"))
+    return stored_copy(taxi_placement(read_table(spark, base, "trips")), f"{out}/plan")

@@ -27,3 +27,21 @@ WITH t AS (
 SELECT CAST(moment AS DATE) AS trip_date, n AS peak_trips, moment AS peak_at FROM counts
 QUALIFY ROW_NUMBER() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY n DESC, moment) = 1
 """
+
+TAXI_PLACEMENT_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT trip_id, PULocationID, DOLocationID, tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b
+  FROM trips WHERE {CLEAN_TRIPS_WHERE} AND tpep_dropoff_datetime > tpep_pickup_datetime
+), changes AS (
+  SELECT PULocationID AS location_id, a AS moment, 1 AS pickup FROM t UNION ALL SELECT DOLocationID, b, 0 FROM t
+), days AS (
+  SELECT *, CAST(moment AS DATE) AS trip_date,
+         SUM(2 * pickup - 1) OVER (PARTITION BY location_id, CAST(moment AS DATE) ORDER BY moment) AS short
+  FROM changes WHERE location_id IS NOT NULL
+), plan AS (
+  SELECT location_id, trip_date, SUM(pickup) AS pickups, SUM(1 - pickup) AS dropoffs, GREATEST(MAX(short), 0) AS taxis_needed,
+         GREATEST(MAX(short), 0) + SUM(1 - 2 * pickup) AS taxis_left
+  FROM days GROUP BY 1, 2
+)
+SELECT *, taxis_needed - LAG(taxis_left, 1, 0) OVER (PARTITION BY location_id ORDER BY trip_date) AS bring_in FROM plan
+"""

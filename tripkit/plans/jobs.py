@@ -167,6 +167,13 @@ def menu_catalogue(spark: SparkSession, first_path: str, extra_path: str, out_di
     return stored_copy(V.menu_catalogue(review_parse(parsed, out_dir)), f"{out_dir}/catalogue")
 
 
+def menu_search(spark: SparkSession, first_path: str, extra_path: str, out_dir: str, text: bool = False) -> DataFrame:
+    """Store the lookup for menu search by leading consonants, and the rejected lines of both exports apart."""
+    parsed = V.parse_review_lines(load_lines(spark, first_path, text), "first").unionByName(
+        V.parse_review_lines(load_lines(spark, extra_path, text), "extra"))
+    return stored_copy(V.menu_search(review_parse(parsed, out_dir)), f"{out_dir}/search")
+
+
 def export_rows(df: DataFrame, folder: str, min_partitions: int | None = None) -> list[tuple[int, int]]:
     """Deliver every row once to JSON-lines files in ``folder``, from the executors; the
     JSON text is produced in the JVM and Python only writes it out."""
@@ -211,6 +218,12 @@ def menu_catalogue_job(spark: SparkSession, base: str) -> DataFrame:
     return menu_catalogue(spark, first, extra, work_dir(spark, "menu_catalogue", first, extra))
 
 
+def menu_search_job(spark: SparkSession, base: str) -> DataFrame:
+    """Menu items of both review exports by their leading consonants, most reviewed first."""
+    first, extra = table_path(base, "review_lines"), table_path(base, "review_extra_lines")
+    return menu_search(spark, first, extra, work_dir(spark, "menu_search", first, extra))
+
+
 def review_item_job(spark: SparkSession, base: str) -> DataFrame:
     """Lines, sum and mean of reviews per item over both review batches."""
     first = V.reviews(read_table(spark, base, "review_lines"), "first")

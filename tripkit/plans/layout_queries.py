@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.operators.layout import hash_bucket, modulo_bucket, partition_by_expr, partition_profile
-from tripkit.operators.sampling import sample_bernoulli, sample_replacement, train_test_split
+from tripkit.operators.sampling import sample_bernoulli, sample_of_each, sample_replacement, train_test_split
 from tripkit.plans.fare_rows import training_rows
 from tripkit.plans.trips import TRIP_COLUMNS
 from tripkit.session import work_dir
@@ -15,6 +15,7 @@ from tripkit.sources.tables import read_table, stored_copy, table_path
 SAMPLE_SEED = 17
 BOOTSTRAP_SEED = 23
 SPLIT_SEED = 42
+ZONE_SEED = 31
 SPLIT_WEIGHTS = {"train": 0.8, "test": 0.2}
 
 
@@ -37,6 +38,11 @@ def trip_bootstrap_sample(spark: SparkSession, base: str, fraction: float = 0.7,
     return drawn.select("trip_id", F.col("draw").cast("int").alias("draw"))
 
 
+def zone_trip_sample(spark: SparkSession, base: str, size: int = 100, seed: int = ZONE_SEED) -> DataFrame:
+    """A hundred different trips from every pickup zone, or all if it has fewer."""
+    return sample_of_each(read_table(spark, base, "trips"), "PULocationID", size, seed, key=["trip_id"])
+
+
 def trip_train_test_split(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Training rows tagged 'train' or 'test' (80/20) by a keyed draw on trip id."""
     rows = training_rows(read_table(spark, base, "trips"))

@@ -80,3 +80,25 @@ WITH c AS (
 SELECT p.month, p.rank, p.movie_id, p.ratings, p.mean_rating, q.rank AS previous_rank
 FROM p LEFT JOIN p q ON q.movie_id = p.movie_id AND q.month + INTERVAL 1 MONTH = p.month WHERE p.rank <= 10
 """
+
+MOVIE_RATING_TREND_SQL = f"""
+WITH r AS (
+  SELECT movie_id, rating, rated_at, CAST(to_timestamp(rated_at) AT TIME ZONE 'UTC' AS DATE) AS rated_on
+  FROM ({RATINGS_SQL}) x WHERE rating BETWEEN 1 AND 5 AND rated_at < 253402300800
+), d AS (SELECT movie_id, rated_on, MAX(rated_at) AS last_at, COUNT(*) AS ratings FROM r GROUP BY 1, 2)
+SELECT d.movie_id, d.rated_on, ANY_VALUE(d.ratings) AS ratings,
+       SUM(r.rating * pow(0.5, (d.last_at - r.rated_at) / 2592000.0)) / SUM(pow(0.5, (d.last_at - r.rated_at) / 2592000.0)) AS level
+FROM d JOIN r ON r.movie_id = d.movie_id AND r.rated_on <= d.rated_on
+GROUP BY d.movie_id, d.rated_on
+"""
+
+SIMILAR_MOVIES_SQL = f"""
+WITH fans AS (SELECT DISTINCT user_id, movie_id FROM ({RATINGS_SQL}) r WHERE rating BETWEEN 3 AND 5),
+sizes AS (SELECT movie_id, COUNT(*) AS n FROM fans GROUP BY 1),
+pairs AS (SELECT a.movie_id, b.movie_id AS similar_id, COUNT(*) AS common_users
+          FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2 HAVING COUNT(*) >= 2),
+scored AS (SELECT p.*, common_users / (x.n + y.n - common_users) AS similarity
+           FROM pairs p JOIN sizes x ON x.movie_id = p.movie_id JOIN sizes y ON y.movie_id = p.similar_id)
+SELECT movie_id, ROW_NUMBER() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS rank, similar_id, common_users, similarity
+FROM scored QUALIFY rank <= 10
+"""

@@ -9,16 +9,18 @@ heavy user costs one list entry per distinct value rather than one per rating.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.lines import cast_digits, field, split_fields, strip_one_cr
-from tripkit.operators.folds import ordered_double_and_add
+from tripkit.operators.folds import ordered_double_and_add, running_steps
 from tripkit.operators.keyed import collect_by_key
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 _TYPES = {"user_id": "bigint", "movie_id": "int", "rating": "int", "rated_at": "bigint"}
 STAR_VALUES = [1, 2, 3, 4, 5]
+#: The first second of the year 10000, which dates do not reach.
+LAST_SECOND = 253402300800
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
@@ -142,14 +144,66 @@ def user_rating_activity(r: DataFrame) -> DataFrame:
                                     F.max("rated_at").alias("last_rated_at"))
 
 
+def rated_on() -> Column:
+    """Date of a rating (UTC)."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("rated_at") / 86400).cast("int"))
+
+
+def daily_levels(r: DataFrame, half_life: int = 30) -> DataFrame:
+    """Per movie and date: its ratings, and their weighted count and sum at the end of the date.
+
+    A rating's weight halves with every ``half_life`` days of age. ``fade`` is what remains of earlier weights since the date before.
+    """
+    day = F.floor(F.col("rated_at") / 86400)
+    weight = F.pow(F.lit(0.5), (1 - F.pmod("rated_at", F.lit(86400)) / 86400) / half_life)
+    days = stars(r).filter(F.col("rated_at") < LAST_SECOND).groupBy("movie_id", rated_on().alias("rated_on"), day.alias("day")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.sum(weight).alias("weight"), F.sum(weight * F.col("rating")).alias("stars"))
+    gap = F.col("day") - F.lag("day").over(Window.partitionBy("movie_id").orderBy("day"))
+    return days.select("movie_id", "rated_on", "ratings", F.coalesce(F.pow(F.lit(0.5), gap / half_life), F.lit(0.0)).alias("fade"), "weight", "stars")
+
+
+def rating_trend(days: DataFrame) -> DataFrame:
+    """Mean rating of each movie at the end of each date on which it was rated, recent ratings counting more.
+
+    ``days`` comes from ``daily_levels``. Levels are rounded to 12 places, which keeps them between the lowest and highest rating.
+    """
+    folded = running_steps(days.withColumn("year", F.year("rated_on")), ["movie_id"], "year", "rated_on", "fade", ["weight", "stars"])
+    return folded.select("movie_id", "rated_on", "ratings", F.round(F.col("stars") / F.col("weight"), 12).alias("level"))
+
+
+def similar_movies(r: DataFrame, places: int = 10, liked: int = 3, common: int = 2) -> DataFrame:
+    """The movies that share most fans with each movie, as the part of both movies' fans who like both.
+
+    A user likes a movie if any rating of it is ``liked`` or more; pairs need ``common`` such users, two or more. All pairs of a user's
+    movies are counted, except for the user who likes most: they only add to pairs that someone else likes too.
+    """
+    fans = stars(r).groupBy("user_id", "movie_id").agg(F.max("rating").alias("best")).filter(F.col("best") >= liked).select("user_id", "movie_id")
+    busiest = fans.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
+    theirs = F.col("user_id") == (busiest["user_id"] if busiest else None)
+    others, also = fans.filter(~theirs), fans.filter(theirs)
+    pairs = others.select("user_id", F.col("movie_id").alias("a")).join(
+        others.select("user_id", F.col("movie_id").alias("b")), "user_id").filter("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(also.select(F.col("movie_id").alias(side), F.lit(1).alias(f"also_{side}")), side, "left")
+    pairs = pairs.select("a", "b", (F.col("n") + F.coalesce(F.col("also_a") * F.col("also_b"), F.lit(0))).alias("common_users")).filter(
+        F.col("common_users") >= common)
+    sizes = fans.groupBy("movie_id").agg(F.count(F.lit(1)).alias("fans"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("movie_id").alias(side), F.col("fans").alias(f"fans_{side}")), side)
+    share = F.col("common_users") / (F.col("fans_a") + F.col("fans_b") - F.col("common_users"))
+    both = pairs.select("common_users", share.alias("similarity"), F.inline(F.array(
+        F.struct(F.col("a").alias("movie_id"), F.col("b").alias("similar_id")), F.struct(F.col("b").alias("movie_id"), F.col("a").alias("similar_id")))))
+    place = F.row_number().over(Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_id"))
+    return both.withColumn("rank", place).filter(F.col("rank") <= places).select("movie_id", "rank", "similar_id", "common_users", "similarity")
+
+
 def monthly_chart(r: DataFrame, places: int = 10) -> DataFrame:
     """The most rated movies of each month (UTC), with their place in the month before.
 
     Ratings are counted per month and movie first; ranks and earlier places are windows over those
     counts. Times after the year 9999 are left out.
     """
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("rated_at") / 86400).cast("int"))
-    counts = stars(r).filter(F.col("rated_at") < 253402300800).groupBy(F.trunc(day, "month").alias("month"), "movie_id").agg(
+    counts = stars(r).filter(F.col("rated_at") < LAST_SECOND).groupBy(F.trunc(rated_on(), "month").alias("month"), "movie_id").agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
     ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(F.desc("ratings"), "movie_id")))
     before = Window.partitionBy("movie_id").orderBy("month")

@@ -7,9 +7,10 @@ projection; reports are keyed aggregates, set operations and joins on the item t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripkit.functions.batches import register_text_functions
 from tripkit.functions.lines import cast_digits, field, is_signed_digits, split_fields, strip_one_cr, trim_spaces
 from tripkit.operators.joins import keyed_join
 from tripkit.operators.keyed import group_by_expr, subtract_rows
@@ -125,3 +126,17 @@ def menu_catalogue(r: DataFrame) -> DataFrame:
     usual = F.min(F.struct((-F.col("lines")).alias("order"), "category"))["category"]
     return pairs.groupBy("item").agg(usual.alias("category"), F.count(F.lit(1)).alias("categories"),
                                      F.sum("lines").alias("lines"), F.sum("reviews_sum").alias("reviews_sum"))
+
+
+def menu_search(r: DataFrame) -> DataFrame:
+    """The lookup for search by leading consonants: the items of each ``search_key``, ranked by their reviews.
+
+    Items that differ only in case, spaces around or between words, or in how Hangul is composed are one.
+    """
+    register_text_functions(r.sparkSession)
+    total = F.sum("reviews_sum").alias("reviews_sum")
+    written = r.groupBy(F.lower("item").alias("item")).agg(F.sum(F.col("reviews").cast("long")).alias("reviews_sum"))
+    composed = written.select(F.expr("composed_text(item)").alias("item"), "reviews_sum")
+    items = composed.groupBy(F.trim(F.regexp_replace("item", " +", " ")).alias("item")).agg(total)
+    rank = F.row_number().over(Window.partitionBy("search_key").orderBy(F.desc("reviews_sum"), "item"))
+    return items.select(F.expr("consonant_key(item)").alias("search_key"), "item", "reviews_sum").select("search_key", rank.alias("rank"), "item", "reviews_sum")

@@ -173,3 +173,8 @@ def tip_rate_by_zone_hour(spark: SparkSession, base: str) -> DataFrame:
 def airport_trip_profile(spark: SparkSession, base: str) -> DataFrame:
     """Monthly profile of clean airport trips against all other clean trips."""
     return T.airport_trip_profile(_trips(spark, base))
+
+
+def last_route_fare(spark: SparkSession, base: str) -> DataFrame:
+    """What the latest earlier trip on the route of each fare request cost."""
+    return T.last_route_fare(read_table(spark, base, "trips"), read_table(spark, base, "fare_requests"))

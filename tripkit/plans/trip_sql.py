@@ -209,3 +209,10 @@ SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month,
        AVG(tolls_amount) AS mean_tolls, AVG(total_amount) AS mean_total
 FROM trips WHERE {CLEAN_TRIPS_WHERE} GROUP BY 1, 2
 """
+
+LAST_ROUTE_FARE_SQL = f"""
+SELECT request_id, trip_id, tpep_dropoff_datetime AS dropped_off_at, t.trip_distance, total_amount
+FROM fare_requests r LEFT JOIN (SELECT DISTINCT * FROM trips WHERE {CLEAN_TRIPS_WHERE}) t
+  ON r.PULocationID = t.PULocationID AND r.DOLocationID = t.DOLocationID AND tpep_dropoff_datetime <= requested_at
+QUALIFY ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY tpep_dropoff_datetime DESC, trip_id DESC) = 1
+"""

@@ -22,6 +22,7 @@ from tripkit.functions.calendar import (
     month_start_timestamp, seconds_between, weekday_name, weekday_order,
 )
 from tripkit.functions.labels import payment_label
+from tripkit.operators.joins import join_latest
 from tripkit.operators.keyed import count_by_value
 
 TRIP_COLUMNS = [
@@ -486,3 +487,11 @@ def airport_trip_profile(trips: DataFrame, airport_ids=(1, 132, 138), bounds: Tr
         F.count(F.lit(1)).alias("trips"), F.avg("trip_distance").alias("mean_distance"),
         F.avg("duration_s").alias("mean_duration_s"), F.avg("tolls_amount").alias("mean_tolls"),
         F.avg("total_amount").alias("mean_total"))
+
+
+def last_route_fare(trips: DataFrame, requests: DataFrame, bounds: TripBounds = REPORT_BOUNDS) -> DataFrame:
+    """Each fare request with the clean trip that last ended on its route before it; of several at one time the largest id."""
+    asked = requests.select("request_id", "requested_at", "PULocationID", "DOLocationID")
+    found = join_latest(asked, clean_raw(trips, bounds), ["PULocationID", "DOLocationID"], "requested_at", "tpep_dropoff_datetime",
+                        ["trip_id", "trip_distance", "total_amount"])
+    return found.select("request_id", "trip_id", F.col("tpep_dropoff_datetime").alias("dropped_off_at"), "trip_distance", "total_amount")
