@@ -17,6 +17,7 @@ from tripkit.plans import fare_jobs, jobs
 from tripkit.plans.trips import MODEL_BOUNDS, REPORT_BOUNDS, TripBounds
 from tripkit.session import build_session
 from tripkit.sources.tables import FARE_REQUESTS_SCHEMA, TRIPS_SCHEMA, load
+from tripkit.streaming.receipt_match import start_receipt_match
 from tripkit.streaming.running_reports import start_hourly_demand, start_rating_stats
 from tripkit.streaming.sources import BATCH_BYTES
 from tripkit.streaming.trip_ingest import start_trip_ingest
@@ -77,6 +78,11 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per micro-batch, oldest files first")
         if name == "stream-hourly-demand":
             _add_period(s, REPORT_BOUNDS)
+
+    s = sub.add_parser("stream-trip-receipts", help="match the receiver's log with the trips as both stream in")
+    for option in ("--trips", "--receipts", "--table", "--checkpoint"):
+        s.add_argument(option, required=True)
+    s.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
     return p
 
 
@@ -107,6 +113,10 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         return jobs.rating_parse(spark, args.lines, args.out, args.text).count()
     if args.job == "review-category":
         return jobs.review_category(spark, args.lines, args.out, args.text).count()
+    if args.job == "stream-trip-receipts":
+        start_receipt_match(spark, args.trips, args.receipts, args.table, args.checkpoint,
+                            available_now=not args.continuous).awaitTermination()
+        return 0
     starters = {"stream-trip-ingest": start_trip_ingest, "stream-hourly-demand": start_hourly_demand,
                 "stream-rating-stats": start_rating_stats}
     period = {}

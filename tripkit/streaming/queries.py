@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripkit.session import work_dir
 from tripkit.sources.tables import parquet_scan, table_path
+from tripkit.streaming.receipt_match import MATCH_SCHEMA, start_receipt_match
 from tripkit.streaming.running_reports import read_rating_stats, start_hourly_demand, start_rating_stats
 from tripkit.streaming.trip_ingest import read_ingested, start_trip_ingest
 
@@ -31,3 +32,11 @@ def streaming_rating_stats(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "streaming_rating_stats", table_path(base, "rating_lines"))
     start_rating_stats(spark, table_path(base, "rating_lines"), f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return read_rating_stats(spark, f"{root}/table")
+
+
+def streaming_trip_receipts(spark: SparkSession, base: str) -> DataFrame:
+    """Every receipt with its trip, matched while both tables stream in."""
+    trips, receipts = table_path(base, "trips"), table_path(base, "trip_receipts")
+    root = work_dir(spark, "streaming_trip_receipts", trips, receipts)
+    start_receipt_match(spark, trips, receipts, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return parquet_scan(spark, f"{root}/table", MATCH_SCHEMA)

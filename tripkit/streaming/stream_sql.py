@@ -15,3 +15,8 @@ FROM ({CLEAN_FACTS_SQL}) c GROUP BY 1, 2
 """
 
 STREAMING_RATING_STATS_SQL = RATING_STATS_SQL
+
+STREAMING_TRIP_RECEIPTS_SQL = """
+SELECT trip_id, received_at, tpep_dropoff_datetime, PULocationID, total_amount
+FROM trip_receipts JOIN (SELECT DISTINCT trip_id, tpep_dropoff_datetime, PULocationID, total_amount FROM trips) t USING (trip_id)
+"""
