@@ -1,11 +1,12 @@
 """The backtest and the fare ranges over the sample trips."""
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from tripkit.plans import fare_studies
+from tripkit.plans import fare_model, fare_studies, fare_sums
 from tripkit.plans.fare_jobs import FarePaths
 from tripkit.plans.fare_rows import training_rows
 from tripkit.session import work_dir
@@ -31,6 +32,18 @@ def test_backtest_uses_earlier_months_only(spark, sf01, tmp_path):
     assert rows[months[0]]["line_rmse"] == pytest.approx((off ** 2).mean() ** 0.5)
 
 
+def test_fits_from_sums_equal_fits_from_rows(spark, sf01):
+    rows = training_rows(read_table(spark, sf01, "trips"), month=True).filter("month < '2021-04-01'").cache()
+    sums = fare_sums.monthly_sums(rows).toPandas()
+    weights = [(dt.date(2021, 4, 1), *w) for w in fare_sums.fit_sums(sums, 0.3, 0.03)]
+    later = training_rows(read_table(spark, sf01, "trips"), month=True).filter("month = '2021-04-01'")
+    ours = fare_sums.predicted(later, spark.createDataFrame(weights, fare_sums.MODEL_SCHEMA))
+    both = fare_model.score(fare_model.fare_pipeline(0.3, 0.03, 500).fit(rows), ours.withColumnRenamed("prediction", "ours"), ["ours"])
+    off = both.agg(F.max(F.abs(F.col("ours") - F.col("prediction"))).alias("most"), F.count(F.lit(1)).alias("rows")).first()
+    assert off["rows"] == later.count() and off["most"] < 0.05
+    rows.unpersist()
+
+
 def test_ranges_hold_four_of_five_totals(spark, sf01):
     ranges = fare_studies.fare_range_job(spark, sf01)
     figures = ranges.agg(F.avg(F.expr("int(total_amount between low and high)")).alias("held"), F.avg(F.expr("high - low")).alias("width"),

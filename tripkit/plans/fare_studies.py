@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.calendar import month_start
 from tripkit.plans import fare_model as M
+from tripkit.plans import fare_sums as S
 from tripkit.plans.fare_jobs import TUNING_GRID, FarePaths, fare_prepare
 from tripkit.plans.fare_rows import LABEL, request_rows, training_rows
 from tripkit.plans.trips import MODEL_BOUNDS, TripBounds
@@ -26,28 +27,26 @@ def fare_backtest(spark: SparkSession, trips_path: str, out_dir: str, months: Se
                   bounds: TripBounds = MODEL_BOUNDS, penalty: tuple[float, float] = TUNING_GRID[0]) -> DataFrame:
     """Train on all months before each of ``months``, score that month, and compare with the distance line.
 
-    Training starts at the first date of ``bounds``. ``trips_path`` may name monthly CSV files. Each
-    month's model is saved under ``models`` and scores from there into ``predictions``. Months without rows
+    Training starts at the first date of ``bounds``. ``trips_path`` may name monthly CSV files. Models are fitted from the stored
+    sums of their months and saved under ``models``, by the month that they score into ``predictions``. Months without rows
     before or in them are left out.
     """
     rows = stored_copy(training_rows(load(spark, trips_path, TRIPS_SCHEMA), bounds, month=True), f"{out_dir}/rows", ["month"])
-    sizes = {r["month"]: r["count"] for r in rows.groupBy("month").count().collect()}
-    results = []
+    sums = stored_copy(S.monthly_sums(rows), f"{out_dir}/sums").toPandas()
+    sizes = sums[sums[S.CATEGORICAL].isna().all(axis=1)].set_index("month")["n"].to_dict()
+    weights, lines = [], []
     for month in months:
-        train_rows = sum(n for m, n in sizes.items() if m < month)
-        if not train_rows or month not in sizes:
-            continue
-        train, test = rows.filter(F.col("month") < F.lit(month)), rows.filter(F.col("month") == F.lit(month))
-        M.fare_pipeline(*penalty).fit(train).write().overwrite().save(f"{out_dir}/models/{month}")
-        model = PipelineModel.load(f"{out_dir}/models/{month}")
-        x, y = F.col("trip_distance"), F.col(LABEL)
-        line = train.agg(F.covar_pop(x, y).alias("xy"), F.var_pop(x).alias("xx"), F.avg(x).alias("x"), F.avg(y).alias("y")).first()
-        slope = line["xy"] / line["xx"] if line["xx"] else 0.0
-        scored = M.score(model, test, ["trip_id", LABEL, (F.lit(line["y"]) + slope * (x - line["x"])).alias("line")])
-        stored = stored_copy(scored, f"{out_dir}/predictions/{month}")
-        errors = stored.agg(*[F.sqrt(F.avg((F.col(p) - y) * (F.col(p) - y))).alias(p) for p in ("line", "prediction")]).first()
-        results.append((month, train_rows, sizes[month], errors["line"], errors["prediction"]))
-    return spark.createDataFrame(results, "month date, train_rows bigint, test_rows bigint, line_rmse double, model_rmse double")
+        before = sums[sums["month"] < month]
+        if len(before) and month in sizes:
+            weights += [(month, *w) for w in S.fit_sums(before, *penalty)]
+            lines.append((month, sum(n for m, n in sizes.items() if m < month), sizes[month], *map(float, S.distance_line(before))))
+    models = stored_copy(spark.createDataFrame(weights, S.MODEL_SCHEMA), f"{out_dir}/models")
+    lines = spark.createDataFrame(lines, "month date, train_rows bigint, test_rows bigint, start double, slope double")
+    line = (F.col("start") + F.col("slope") * F.col("trip_distance")).alias("line")
+    scored = S.predicted(rows, models).join(lines, "month").select("month", "trip_id", LABEL, line, "prediction")
+    off = lambda p: F.sqrt(F.avg(F.pow(F.col(p) - F.col(LABEL), 2)))
+    errors = stored_copy(scored, f"{out_dir}/predictions", ["month"]).groupBy("month").agg(off("line").alias("line_rmse"), off("prediction").alias("model_rmse"))
+    return lines.join(errors, "month").select("month", "train_rows", "test_rows", "line_rmse", "model_rmse").orderBy("month")
 
 
 def learn_ranges(spark: SparkSession, paths: FarePaths, share: float = 0.8, penalty: tuple[float, float] = TUNING_GRID[0]) -> None:
