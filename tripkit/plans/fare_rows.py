@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.calendar import hour_of, month_start, weekday_name
@@ -14,12 +16,13 @@ LABEL = "total_amount"
 
 
 def training_rows(trips: DataFrame, bounds: TripBounds = MODEL_BOUNDS, keep_id: bool = True,
-                  month: bool = False) -> DataFrame:
+                  month: bool = False, more: Sequence[Column] = ()) -> DataFrame:
     """Raw trips passing the model filter, reduced to the six features and the total.
 
     Zero and negative distances are dropped, distances from 100 up to 500 miles kept; a
     null in a tested column drops the row; copies count. ``trip_id`` is kept for keyed
-    splitting unless ``keep_id`` is false; ``month`` adds the first day of the pickup month.
+    splitting unless ``keep_id`` is false; ``month`` adds the first day of the pickup month,
+    ``more`` any other columns.
     """
     ts = F.col("tpep_pickup_datetime")
     cols = [F.col("passenger_count"), F.col("PULocationID").alias("pickup_location_id"),
@@ -29,7 +32,7 @@ def training_rows(trips: DataFrame, bounds: TripBounds = MODEL_BOUNDS, keep_id:
         cols = [F.col("trip_id")] + cols
     if month:
         cols.append(month_start(ts).alias("month"))
-    return clean_raw(trips, bounds).select(*cols)
+    return clean_raw(trips, bounds).select(*cols, *more)
 
 
 def request_rows(requests: DataFrame) -> DataFrame:
