@@ -16,3 +16,7 @@ def test_cli_runs_batch_jobs_and_streams(spark, sf001):
          "--checkpoint", f"{out}/stats-ck"], spark)
     assert os.path.exists(f"{out}/stats/_SUCCESS")
     assert os.path.exists(f"{out}/report/reports/trips_by_hour/_SUCCESS")
+    assert run(["revenue-close", "--trips", trips, "--receipts", table_path(sf001, "trip_receipts"), "--table", f"{out}/revenue"], spark) == run(
+        ["revenue-close", "--trips", trips, "--receipts", table_path(sf001, "trip_receipts"), "--table", f"{out}/revenue", "--month", "2021-03-01"], spark)
+    sql = "SELECT payment_label(payment_type) AS label, COUNT(*) AS trips FROM clean_trips GROUP BY 1"
+    assert run(["sql", "--base", sf001, "--query", sql, "--out", f"{out}/labels"], spark) == spark.read.parquet(f"{out}/labels").count() > 1

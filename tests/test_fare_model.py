@@ -114,3 +114,11 @@ def test_constant_numeric_feature_scales_to_zero(spark):
     model = M.fit_least_squares(rows)
     preds = sorted(r["prediction"] for r in model.transform(rows).collect())
     assert np.allclose(preds, [11.0, 12.0, 13.0, 14.0, 15.0])
+
+
+def test_centred_numbers_change_the_intercept_only(spark, sf001):
+    rows = training_rows(read_table(spark, sf001, "trips"))
+    plain, centred = (M.fare_pipeline(0.3, 0.03, center=c).fit(rows) for c in (False, True))
+    assert plain.stages[-1].intercept != pytest.approx(centred.stages[-1].intercept, rel=1e-3)
+    both = M.score(centred, M.score(plain, rows, rows.columns).withColumnRenamed("prediction", "plain"), ["plain"]).collect()
+    assert both and all(r["plain"] == pytest.approx(r["prediction"], rel=1e-3) for r in both)

@@ -13,10 +13,11 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tripkit.plans import fare_jobs, jobs
+from tripkit.plans import fare_jobs, jobs, revenue
 from tripkit.plans.trips import MODEL_BOUNDS, REPORT_BOUNDS, TripBounds
+from tripkit.plans.views import query
 from tripkit.session import build_session
-from tripkit.sources.tables import FARE_REQUESTS_SCHEMA, TRIPS_SCHEMA, load
+from tripkit.sources.tables import FARE_REQUESTS_SCHEMA, TRIP_RECEIPTS_SCHEMA, TRIPS_SCHEMA, load, stored_copy
 from tripkit.streaming.receipt_match import start_receipt_match
 from tripkit.streaming.running_reports import start_hourly_demand, start_rating_stats
 from tripkit.streaming.sources import BATCH_BYTES
@@ -79,6 +80,16 @@ def _parser() -> argparse.ArgumentParser:
         if name == "stream-hourly-demand":
             _add_period(s, REPORT_BOUNDS)
 
+    s = sub.add_parser("revenue-close", help="store the revenue booked in one month, or in all")
+    for option in ("--trips", "--receipts", "--table"):
+        s.add_argument(option, required=True)
+    s.add_argument("--month", type=date.fromisoformat, help="first day of the month to close; all months if left out")
+
+    s = sub.add_parser("sql", help="store the result of SQL over the tables of a folder and those derived from them")
+    s.add_argument("--base", required=True, help="folder with trips.parquet, zones.parquet and so on")
+    s.add_argument("--query", required=True)
+    s.add_argument("--out", required=True)
+
     s = sub.add_parser("stream-trip-receipts", help="match the receiver's log with the trips as both stream in")
     for option in ("--trips", "--receipts", "--table", "--checkpoint"):
         s.add_argument(option, required=True)
@@ -113,6 +124,13 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         return jobs.rating_parse(spark, args.lines, args.out, args.text).count()
     if args.job == "review-category":
         return jobs.review_category(spark, args.lines, args.out, args.text).count()
+    if args.job == "revenue-close":
+        tables = load(spark, args.trips, TRIPS_SCHEMA), load(spark, args.receipts, TRIP_RECEIPTS_SCHEMA)
+        if args.month:
+            return revenue.close_month(*tables, args.table, args.month).count()
+        return revenue.close_all_months(*tables, args.table).count()
+    if args.job == "sql":
+        return stored_copy(query(spark, args.base, args.query), args.out).count()
     if args.job == "stream-trip-receipts":
         start_receipt_match(spark, args.trips, args.receipts, args.table, args.checkpoint,
                             available_now=not args.continuous).awaitTermination()
@@ -122,9 +140,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
     period = {}
     if args.job == "stream-hourly-demand":
         period["bounds"] = replace(REPORT_BOUNDS, date_from=args.date_from, date_to=args.date_to)
-    query = starters[args.job](spark, args.source, args.table, args.checkpoint,
+    stream = starters[args.job](spark, args.source, args.table, args.checkpoint,
                                batch_bytes=args.batch_bytes, available_now=not args.continuous, **period)
-    query.awaitTermination()
+    stream.awaitTermination()
     return 0
 
 

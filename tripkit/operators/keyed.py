@@ -39,6 +39,11 @@ def reduce_all(df: DataFrame, value: str, reduce_with=F.max, when_empty: str = "
     return df.agg(F.when(F.count(F.lit(1)) == 0, F.raise_error(F.lit(when_empty))).otherwise(reduce_with(value)).alias(value))
 
 
+def fold_all(column: str, fold_with, zero) -> Column:
+    """All values of a column folded by an aggregate function; ``zero`` if there are none."""
+    return F.coalesce(fold_with(column), F.lit(zero)).alias(column)
+
+
 def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of ``a`` whose values in the columns of ``b`` never occur there; other duplicates of ``a`` stay.
 

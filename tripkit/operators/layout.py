@@ -47,3 +47,12 @@ def persist_reuse(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_D
         yield cached
     finally:
         cached.unpersist()
+
+
+def bucketed_copy(df: DataFrame, name: str, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Store ``df`` at ``path`` in sorted buckets of its keys, as the table ``name`` of the session's catalog; returns the table.
+
+    Tables with as many buckets of the same keys are grouped and joined by them without a shuffle.
+    """
+    df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)

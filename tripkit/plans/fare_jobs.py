@@ -25,7 +25,7 @@ from tripkit.plans.trips import MODEL_BOUNDS, TripBounds
 from tripkit.session import is_complete, work_dir
 from tripkit.sources.export import spread
 from tripkit.sources.tables import (
-    TRIPS_SCHEMA, load, parquet_scan, parquet_sink, read_table, stored_copy, table_path,
+    TRIPS_SCHEMA, literal_table, load, parquet_scan, parquet_sink, read_table, stored_copy, table_path,
 )
 
 SPLIT_SEED = 42
@@ -161,8 +161,8 @@ def fare_tune(spark: SparkSession, paths: FarePaths, fraction: float = 0.1, fold
     stored = parquet_scan(spark, paths.tuning_sample)
     metrics = cross_validate(stored, grid, folds, max_iter, parallelism)
     best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
-    table = spark.createDataFrame(
-        [(float(a), float(r), float(m), i == best) for i, ((a, r), m) in enumerate(zip(grid, metrics))],
+    table = literal_table(
+        spark, [(float(a), float(r), float(m), i == best) for i, ((a, r), m) in enumerate(zip(grid, metrics))],
         "alpha double, reg_param double, mean_rmse double, best boolean")
     parquet_sink(table.coalesce(1), paths.tuning)
     parquet_sink(table.filter("best").select("alpha", "reg_param").coalesce(1), paths.params)
@@ -217,7 +217,7 @@ def fare_summary(spark: SparkSession, paths: FarePaths, saved: PipelineModel | N
     alpha, reg = stored_params(spark, paths)
     row = (int(train_m["rows"]), int(test_m["rows"]), alpha, reg, float(train_m["rmse"]), float(test_m["rmse"]),
            float(train_m["r2"]), float(test_m["r2"]))
-    return spark.createDataFrame([row], "train_rows bigint, test_rows bigint, alpha double, reg_param double, "
+    return literal_table(spark, [row], "train_rows bigint, test_rows bigint, alpha double, reg_param double, "
                                         "train_rmse double, test_rmse double, train_r2 double, test_r2 double")
 
 
@@ -261,7 +261,7 @@ def fare_model_study(spark: SparkSession, trips: DataFrame, out_dir: str) -> Dat
         out = results[0]
         for r in results[1:]:
             out = out.unionByName(r)
-        return spark.createDataFrame(out.collect(), out.schema)
+        return literal_table(spark, out.collect(), out.schema)
 
 
 def fare_model_roundtrip(spark: SparkSession, paths: FarePaths, max_iter: int = 50) -> DataFrame:
@@ -311,7 +311,7 @@ def elastic_net_summary(spark: SparkSession, paths: FarePaths, max_iter: int = 5
     m = M.regression_metrics(M.score(model, train, [LABEL])).first()
     row = (alpha, reg, int(lr.summary.totalIterations), int(m["rows"]), float(m["rmse"]), float(m["r2"]),
            float(lr.intercept), int(len(coef)), int((coef != 0).sum()))
-    return spark.createDataFrame([row], "alpha double, reg_param double, iterations int, rows bigint, rmse double, "
+    return literal_table(spark, [row], "alpha double, reg_param double, iterations int, rows bigint, rmse double, "
                                         "r2 double, intercept double, features int, nonzero_coefficients int")
 
 

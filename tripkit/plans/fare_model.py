@@ -47,14 +47,14 @@ def _onehot(c: str) -> str:
     return f"{c}_onehot"
 
 
-def feature_stages() -> list:
-    """Unfitted feature stages: indexer, one-hot encoder, numeric scaler, assembler."""
+def feature_stages(center: bool = False) -> list:
+    """Unfitted feature stages: indexer, one-hot encoder, numeric scaler (which can also ``center``), assembler."""
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[_index(c) for c in CATEGORICAL],
                             handleInvalid="keep", stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCols=[_index(c) for c in CATEGORICAL],
                             outputCols=[_onehot(c) for c in CATEGORICAL], dropLast=False)
     numbers = VectorAssembler(inputCols=NUMERIC, outputCol="numeric_raw", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="numeric_raw", outputCol="numeric_scaled", withMean=False, withStd=True)
+    scaler = StandardScaler(inputCol="numeric_raw", outputCol="numeric_scaled", withMean=center, withStd=True)
     assembler = VectorAssembler(inputCols=[_onehot(c) for c in CATEGORICAL] + ["numeric_scaled"],
                                 outputCol=FEATURES)
     return [indexer, encoder, numbers, scaler, assembler]
@@ -72,9 +72,9 @@ def regression(alpha: float = 0.0, reg_param: float = 0.0, max_iter: int = 50,
                             solver="normal", fitIntercept=True)
 
 
-def fare_pipeline(alpha: float, reg_param: float, max_iter: int = 50) -> Pipeline:
+def fare_pipeline(alpha: float, reg_param: float, max_iter: int = 50, center: bool = False) -> Pipeline:
     """Features and penalised regression as one estimator, fitted and saved together."""
-    return Pipeline(stages=feature_stages() + [regression(alpha, reg_param, max_iter)])
+    return Pipeline(stages=feature_stages(center) + [regression(alpha, reg_param, max_iter)])
 
 
 def fit_features(train: DataFrame) -> PipelineModel:

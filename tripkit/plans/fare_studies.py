@@ -16,7 +16,9 @@ from tripkit.plans.fare_jobs import TUNING_GRID, FarePaths, fare_prepare
 from tripkit.plans.fare_rows import LABEL, request_rows, training_rows
 from tripkit.plans.trips import MODEL_BOUNDS, TripBounds
 from tripkit.session import is_complete, work_dir
-from tripkit.sources.tables import TRIPS_SCHEMA, load, parquet_scan, parquet_sink, read_table, stored_copy, table_path
+from tripkit.sources.tables import (
+    TRIPS_SCHEMA, literal_table, load, parquet_scan, parquet_sink, read_table, stored_copy, table_path,
+)
 
 BACKTEST_MONTHS = [dt.date(2021, month, 1) for month in range(2, 8)]
 #: Groups of similar predictions that have a spread of their own.
@@ -40,8 +42,8 @@ def fare_backtest(spark: SparkSession, trips_path: str, out_dir: str, months: Se
         if len(before) and month in sizes:
             weights += [(month, *w) for w in S.fit_sums(before, *penalty)]
             lines.append((month, sum(n for m, n in sizes.items() if m < month), sizes[month], *map(float, S.distance_line(before))))
-    models = stored_copy(spark.createDataFrame(weights, S.MODEL_SCHEMA), f"{out_dir}/models")
-    lines = spark.createDataFrame(lines, "month date, train_rows bigint, test_rows bigint, start double, slope double")
+    models = stored_copy(literal_table(spark, weights, S.MODEL_SCHEMA), f"{out_dir}/models")
+    lines = literal_table(spark, lines, "month date, train_rows bigint, test_rows bigint, start double, slope double")
     line = (F.col("start") + F.col("slope") * F.col("trip_distance")).alias("line")
     scored = S.predicted(rows, models).join(lines, "month").select("month", "trip_id", LABEL, line, "prediction")
     off = lambda p: F.sqrt(F.avg(F.pow(F.col(p) - F.col(LABEL), 2)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.calendar import month_start
 from tripkit.operators.layout import persist_reuse
+from tripkit.operators.products import table_fingerprint
 from tripkit.plans import ratings as R
 from tripkit.plans import reviews as V
 from tripkit.plans import trips as T
@@ -237,3 +238,9 @@ def trip_row_export(spark: SparkSession, base: str) -> DataFrame:
     folder = work_dir(spark, "trip_row_export", table_path(base, "trips")) + f"/delivered-{uuid.uuid4().hex}"
     export_rows(read_table(spark, base, "trips"), folder)
     return spark.read.schema(TRIPS_SCHEMA).json(folder)
+
+
+def trip_export_check(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and fingerprint of the trips and of what an export delivered; both are equal if nothing was lost, doubled or changed."""
+    tables = {"source": read_table(spark, base, "trips"), "delivered": trip_row_export(spark, base)}
+    return reduce(DataFrame.unionByName, [table_fingerprint(df).select(F.lit(name).alias("table"), "*") for name, df in tables.items()])

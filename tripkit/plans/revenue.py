@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.functions.calendar import day_start, month_start
+from tripkit.operators.layout import bucketed_copy
 from tripkit.session import work_dir
 from tripkit.sources.tables import parquet_scan, parquet_sink, read_table, table_path
 
 REVENUE_SCHEMA = "trip_month date, trips bigint, charged double, refunded double, booked_month date"
+#: Buckets of the trip id; choose about one for every 128 MB of the larger table.
+BUCKETS = 64
 #: The folder that Parquet tables use for a partition value of null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -55,9 +58,21 @@ def read_revenue(spark: SparkSession, table: str) -> DataFrame:
     return parquet_scan(spark, table, REVENUE_SCHEMA).select("booked_month", "trip_month", "trips", "charged", "refunded")
 
 
+def by_trip(trips: DataFrame, receipts: DataFrame, out_dir: str, buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
+    """Both tables stored in buckets of the trip id, so that every closing after that joins them without a shuffle."""
+    return (bucketed_copy(trips.select("trip_id", "tpep_pickup_datetime", "total_amount"), "trips_by_trip", f"{out_dir}/trips", ["trip_id"], buckets),
+            bucketed_copy(receipts, "receipts_by_trip", f"{out_dir}/receipts", ["trip_id"], buckets))
+
+
 # Entry points over a folder of tables --------------------------------------------------------
 
 def revenue_close_job(spark: SparkSession, base: str) -> DataFrame:
     """Revenue per month of the receipt and month of the trip, all months closed."""
     out = work_dir(spark, "revenue_close", table_path(base, "trips"), table_path(base, "trip_receipts"))
     return close_all_months(read_table(spark, base, "trips"), read_table(spark, base, "trip_receipts"), f"{out}/revenue")
+
+
+def bucketed_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """The same revenue from tables stored in buckets of the trip id."""
+    out = work_dir(spark, "bucketed_revenue", table_path(base, "trips"), table_path(base, "trip_receipts"))
+    return booked_revenue(*by_trip(read_table(spark, base, "trips"), read_table(spark, base, "trip_receipts"), out, buckets=8))

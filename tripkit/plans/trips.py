@@ -23,7 +23,7 @@ from tripkit.functions.calendar import (
 )
 from tripkit.functions.labels import payment_label
 from tripkit.operators.joins import join_latest
-from tripkit.operators.keyed import count_by_value
+from tripkit.operators.keyed import count_by_value, fold_all
 
 TRIP_COLUMNS = [
     "trip_id", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
@@ -295,7 +295,7 @@ def trip_route_keys(trips: DataFrame) -> DataFrame:
 def trip_amount_totals(trips: DataFrame) -> DataFrame:
     """Row count and amount sums over all trips; sums are 0 rather than null when empty."""
     def total(c):
-        return F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{c}_sum")
+        return fold_all(c, F.sum, 0.0).alias(f"{c}_sum")
     return trips.agg(F.count(F.lit(1)).alias("rows"), F.count("total_amount").alias("priced_rows"),
                      total("total_amount"), total("tolls_amount"), total("tip_amount"))
 
