@@ -65,15 +65,16 @@ def test_streaming_ingest_resumes_without_loss_or_duplicates(spark, sf001):
     assert final.groupBy("trip_id").count().filter("count > 1").count() == 0
 
 
-def test_streaming_ingest_replayed_batch_adds_nothing(spark, sf001):
-    from tripkit.streaming.trip_ingest import _merge_batch
-    table = _tmp("replay") + "/table"
-    batch = spark.read.schema(TRIPS_SCHEMA).parquet(table_path(sf001, "trips"))
-    merge = _merge_batch(table)
-    merge(batch, 0)
-    merge(batch, 0)
-    stored = spark.read.parquet(table)
-    assert stored.count() == batch.select("trip_id").distinct().count()
+def test_streaming_ingest_repeats_an_unfinished_batch_without_doubling_it(spark, sf001):
+    root, path = _tmp("replay"), table_path(sf001, "trips")
+    start_trip_ingest(spark, path, f"{root}/table", f"{root}/ck").awaitTermination()
+    before = sorted(r["trip_id"] for r in read_ingested(spark, f"{root}/table").collect())
+    last = max((f for f in os.listdir(f"{root}/ck/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):  # as if the stream had stopped before it noted that the batch was done
+        os.remove(f"{root}/ck/commits/{name}")
+    start_trip_ingest(spark, path, f"{root}/table", f"{root}/ck").awaitTermination()
+    assert sorted(r["trip_id"] for r in read_ingested(spark, f"{root}/table").collect()) == before == sorted(
+        r["trip_id"] for r in read_table(spark, sf001, "trips").select("trip_id").distinct().collect())
 
 
 def test_streaming_hourly_demand_matches_batch_after_restart(spark, sf001):

@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripkit.sources.tables import TRIP_RECEIPTS_SCHEMA, TRIPS_SCHEMA
-from tripkit.streaming.sources import BATCH_BYTES, parquet_stream
+from tripkit.streaming.sources import BATCH_BYTES, parquet_stream, state_on_disk
 
 MATCH_SCHEMA = "trip_id bigint, received_at timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, PULocationID int, total_amount double"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def matched_receipts(spark: SparkSession, trips_path: str, receipts_path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -31,9 +29,5 @@ def start_receipt_match(spark: SparkSession, trips_path: str, receipts_path: str
     writer = matched_receipts(spark, trips_path, receipts_path, batch_bytes).writeStream.format("parquet").option(
         "path", table).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ON_DISK)
-    try:
+    with state_on_disk(spark):
         return writer.start()
-    finally:
-        spark.conf.set(_PROVIDER, before)

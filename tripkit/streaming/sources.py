@@ -1,7 +1,9 @@
-"""Streaming file sources over Parquet tables."""
+"""Streaming file sources over Parquet tables, and where streams keep their state."""
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,3 +24,15 @@ def stream_path(spark: SparkSession, path: str) -> str:
 def parquet_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Read the Parquet files under ``path`` as a stream, oldest files first."""
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(stream_path(spark, path))
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started inside the block keep their state on the executors' disks, so that it may outgrow their memory."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

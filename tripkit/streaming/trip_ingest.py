@@ -1,12 +1,9 @@
 """Streaming ingest of trip records into the deduplicated trip table.
 
-Each micro-batch keeps one row per new trip id and appends only ids the table does not
-hold yet. The check reads just the trip ids of the months the batch touches (the table is
-partitioned by pickup month, and copies share their pickup month), so it prunes to a few
-partitions. A batch replayed after a crash finds its own rows already stored and adds
-nothing, which makes the sink exactly-once together with the stream checkpoint. Late
-records simply land in their own month; nothing is dropped for lateness, so there is no
-watermark and no unbounded deduplication state.
+The stream remembers every trip id it has met as state on the executors' disks and drops those that come again, so a
+micro-batch costs as much as its own rows, however large the table is. The table is partitioned by pickup month. Late records
+land in their own month; nothing is dropped for lateness, so there is no watermark. The sink lists the files of finished
+batches, and a batch that is repeated after a crash adds nothing.
 """
 
 from __future__ import annotations
@@ -14,45 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from tripkit.functions.calendar import month_start
 from tripkit.sources.tables import TRIPS_SCHEMA, parquet_scan
-from tripkit.streaming.sources import BATCH_BYTES, parquet_stream
-
-
-def _merge_batch(table: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        deduped = (batch.distinct()
-                   .withColumn("pickup_month", month_start(F.col("tpep_pickup_datetime"))).persist())
-        try:
-            fresh = deduped
-            months = [r[0] for r in deduped.select("pickup_month").distinct().collect()]
-            try:
-                stored = read_ingested(spark, table).select("trip_id", "pickup_month")
-                touched = F.col("pickup_month").isin([m for m in months if m is not None])
-                if any(m is None for m in months):
-                    touched = touched | F.col("pickup_month").isNull()
-                known = stored.filter(touched).select("trip_id")
-                fresh = deduped.join(known, "trip_id", "left_anti")
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":  # the first batch makes the table
-                    raise
-            (fresh.hint("rebalance", "pickup_month").write.mode("append")
-             .partitionBy("pickup_month").parquet(table))
-        finally:
-            deduped.unpersist()
-    return merge
+from tripkit.streaming.sources import BATCH_BYTES, parquet_stream, state_on_disk
 
 
 def start_trip_ingest(spark: SparkSession, trips_path: str, table: str, checkpoint: str,
                       batch_bytes: int = BATCH_BYTES, available_now: bool = True):
     """Start the ingest stream; with ``available_now`` it stops once the input is consumed."""
-    stream = parquet_stream(spark, trips_path, TRIPS_SCHEMA, batch_bytes)
-    writer = stream.writeStream.foreachBatch(_merge_batch(table)).option("checkpointLocation", checkpoint)
+    trips = parquet_stream(spark, trips_path, TRIPS_SCHEMA, batch_bytes).dropDuplicates(["trip_id"])
+    writer = trips.withColumn("pickup_month", month_start(F.col("tpep_pickup_datetime"))).writeStream.format("parquet").partitionBy(
+        "pickup_month").option("path", table).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
