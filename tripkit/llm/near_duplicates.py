@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.common import (
-    PIECE, Rolling, connected_components, free_name, mixed, read_table, shipped, small_side, sorted_groups, stored,
+    PIECE, connected_components, free_name, mixed, read_table, shipped, small_side, sorted_groups, stored,
 )
 
 WORDS = 5
@@ -38,6 +38,18 @@ BLOCK = 500
 FACTORS = np.random.default_rng(3).integers(0, 1 << 63, BANDS * ROWS, np.uint64) | np.uint64(1)
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each word, the sum of unrelated numbers for its bytes and their places in it."""
+    lengths = ends - starts
+    if not len(lengths):
+        return np.zeros(0, np.uint64)
+    first = np.cumsum(lengths) - lengths
+    within = np.arange(lengths.sum()) - np.repeat(first, lengths)
+    letters = data[np.repeat(starts, lengths) + within].astype(np.uint64)
+    codes = mixed(mixed((within.astype(np.uint64) << np.uint64(8)) + letters + np.uint64(1)) + np.uint64(0xA0761D6478BD642F))
+    return mixed(np.add.reduceat(codes, first))
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every text: lower-cased (A to Z) words between ASCII white space.
 
@@ -60,7 +72,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         after = np.append(inside[1:], False)
         after[bounds[1:][bounds[1:] > 0] - 1] = False
         ends = np.flatnonzero(inside & ~after) + 1
-        words = Rolling(piece).of(starts, ends)
+        words = word_hashes(piece, starts, ends)
         of_text = np.searchsorted(starts, bounds)
         runs = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
         for k in range(WORDS):

@@ -29,6 +29,8 @@ STEPS = 4
 CORE_FACTOR = 1.49
 #: Groups with fewer documents are too small for an estimate of their own.
 MIN_GROUP = 50
+#: The group that all documents together make.
+EVERYTHING = 0
 #: Squared distances beyond this reject a document. A normal vector of four exceeds it once in 10**12 times.
 MAX_DISTANCE = 60.0
 #: Variance of a coordinate that is added to every estimate: differences well below its root don't count.
@@ -83,10 +85,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _vectors(stats: DataFrame) -> DataFrame:
-    """Add the coordinates ``x0`` to ``x3`` of ``STATISTICS`` and the key ``group`` of language and source.
-
-    Sources with fewer than ``MIN_GROUP`` documents in a language share one group of that language.
-    """
+    """Add the coordinates ``x0`` to ``x3`` of ``STATISTICS`` and the keys ``group`` of language and source and ``lang_group`` of language."""
     chars, n = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
     vector = (F.log(chars / n), F.sqrt(F.col("n_symbols") / chars), F.sqrt(F.col("capitals") / chars),
               F.log(F.greatest("distinct_words", F.lit(1)) + 1.0) / F.log(n + 1.0))
@@ -145,19 +144,23 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     the text holds twice or more. ``base_failed`` marks texts of fewer than 20 words and those with
     over 30 % of such words; ``distance`` is the squared robust distance of the others, which are kept up
     to ``MAX_DISTANCE``. A null or empty text has no words and fails. Null languages and sources form groups
-    of their own; in groups of fewer than ``MIN_GROUP`` documents nothing is an outlier. Repeated rows are
-    judged one by one and other columns are ignored.
+    of their own. Sources with fewer than ``MIN_GROUP`` documents in a language are judged together, and languages
+    with fewer by the whole table. Repeated rows are judged one by one and other columns are ignored.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = stored(_vectors(text_statistics(docs)).withColumn("base_failed", failed), "text-statistics")
-    good = stats.filter(~F.col("base_failed"))
-    small = good.groupBy("group").count().filter(F.col("count") < MIN_GROUP).select("group", F.lit(True).alias("small"))
-    regroup = lambda rows: rows.join(small_side(small), "group", "left").withColumn(
-        "group", F.when(F.col("small"), F.col("lang_group")).otherwise(F.col("group"))).drop("small")
-    rows = regroup(stats)
+
+    def merged(rows: DataFrame, wider: Column) -> DataFrame:
+        """``rows`` with the groups of too few documents put into the ``wider`` one."""
+        sizes = rows.groupBy("group").agg(F.count_if(~F.col("base_failed")).alias("n")).filter(F.col("n") < MIN_GROUP)
+        small = stored(sizes.select("group", F.lit(True).alias("small")), "small-groups")
+        return rows.join(small, "group", "left").withColumn("group", F.when(F.col("small"), wider).otherwise(F.col("group"))).drop("small")
+
+    rows = merged(merged(stats, F.col("lang_group")), F.lit(EVERYTHING))
     fair = rows.filter(~F.col("base_failed"))
-    large = fair.groupBy("group").count().filter(F.col("count") >= MIN_GROUP).select("group")
-    estimates = robust_estimates(fair.join(small_side(large), "group", "left_semi"))
+    estimates = robust_estimates(fair.filter(F.col("group") != EVERYTHING))
+    if not fair.filter(F.col("group") == EVERYTHING).isEmpty():
+        estimates = estimates.unionByName(robust_estimates(fair.withColumn("group", F.lit(EVERYTHING))))
     distance = F.col("d2") * F.col("n_words") / (F.col("n_words") + HALF_WORDS)
     judged = _distance(rows, estimates).withColumn("distance", F.when(~F.col("base_failed"), distance))
     return judged.select(

@@ -144,19 +144,32 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     Overlapping matches become one marker. ``n_chars``, if there is such a column, follows the new length.
     """
-    found = find_secrets(docs)
-    spans = F.col(found.columns[-1])
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("done"))
-    cut = F.aggregate(spans, start, lambda acc, s: F.struct(
-        F.concat(acc["text"], F.when(s["start"] >= acc["done"], F.concat(
-            F.substring(F.col("text"), acc["done"] + 1, s["start"] - acc["done"]), F.lit(MASK))).otherwise("")).alias("text"),
-        F.greatest(acc["done"], s["end"]).alias("done")))
-    rest = F.concat(cut["text"], F.substring(F.col("text"), cut["done"] + 1, F.char_length("text")))
-    masked = found.withColumn("text", F.when(F.size(spans) > 0, rest).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        masked = masked.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
-    return masked.select(*docs.columns)
+    searcher, counts = SecretRules(RULES), "n_chars" in docs.columns
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            changed = np.zeros(len(texts), bool)
+            for k, spans in enumerate(searcher.find(batch.column("text"))):
+                if spans:
+                    texts[k], changed[k] = masked(texts[k], spans), True
+            columns = {"text": pa.array(texts, batch.schema.field("text").type)}
+            if counts:
+                lengths = pa.array([len(t) if c else None for t, c in zip(texts, changed)], batch.schema.field("n_chars").type)
+                columns["n_chars"] = pc.if_else(pa.array(changed), lengths, batch.column("n_chars"))
+            yield pa.RecordBatch.from_arrays([columns.get(c, batch.column(c)) for c in batch.schema.names], batch.schema.names)
+
+    return docs.mapInArrow(shipped(mask), docs.schema)
+
+
+def masked(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """``text`` with a marker for each of its ``spans``, which are sorted by start; those that overlap share one."""
+    parts, done = [], 0
+    for start, end, _ in spans:
+        if start >= done:
+            parts += [text[done:start], MASK]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
