@@ -14,6 +14,7 @@ from tripkit.llm.language import drop_unidentified
 from tripkit.llm.mixing import mix_sources
 from tripkit.llm.near_duplicates import drop_near_duplicates
 from tripkit.llm.secrets import mask_secrets
+from tripkit.session import is_complete
 
 
 def identify(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -50,9 +51,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, base: str) -> DataFrame:
-    """Apply all stages to the documents of the folder ``base``."""
+def run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of the folder ``base``.
+
+    With ``out``, each stage's documents stay in a folder of its name there. A run that was stopped then goes on after the last
+    stage that was finished; name another folder for other documents.
+    """
     docs = read_table(spark, base, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, base), name)
+        if out is None:
+            docs = stored(stage(spark, docs, base), name)
+            continue
+        if not is_complete(spark, f"{out}/{name}"):
+            stage(spark, docs, base).write.mode("overwrite").parquet(f"{out}/{name}")
+        docs = spark.read.parquet(f"{out}/{name}")
     return docs
