@@ -6,21 +6,31 @@ earlier capture had the same payload) and metadata. Request and metadata name th
 
 Every record of an archive starts with the version line and the id of the archive, a random one. This
 pair separates the records when Spark reads the files as text, so that files are read in parallel
-and payloads may hold anything, WARC records included.
+and payloads may hold anything, WARC records included. Archives of other writers are read file by file.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 import uuid
+from collections.abc import Iterator
+from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.llm.common import new_folder, read_table
+from tripkit.llm.common import PIECE, new_folder, read_table, shipped
 
 #: Payloads with fewer bytes are always stored; a revisit record would be no shorter.
 MIN_REVISIT_BYTES = 100
 CRLF, BLANK = "\r\n", "\r\n\r\n"
+#: What a revisit record says about the payload that it leaves out.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Columns of a record and the header fields that they come from.
+FIELDS = {"type": "WARC-Type", "record_id": "WARC-Record-ID", "concurrent_to": "WARC-Concurrent-To", "url": "WARC-Target-URI",
+          "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
 
 
 def record_start(archive_id: str) -> str:
@@ -34,7 +44,8 @@ def _lines(*lines) -> Column:
 
 def _record(archive_id: str, head: Column, body: Column) -> Column:
     """A whole record but for the last line break, which the text writer adds."""
-    return F.concat(F.lit(record_start(archive_id)), head, F.lit(f"{CRLF}Content-Length: "),
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return F.concat(F.lit(f"{record_start(archive_id)}WARC-Date: {now}{CRLF}"), head, F.lit(f"{CRLF}Content-Length: "),
                     F.octet_length(body).cast("string"), F.lit(BLANK), body, F.lit(CRLF))
 
 
@@ -66,6 +77,7 @@ def write_archives(pages: DataFrame, path: str) -> str:
     answer = _record(archive_id, _lines(
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")), ("WARC-Record-ID", own("response")), target,
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
+        ("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
         ("WARC-Refers-To", F.when(revisit, name(F.col("first.page"), F.col("first.version"), "response"))),
         "Content-Type: application/http; msgtype=response"),
         F.concat(http, F.lit(BLANK), F.when(revisit, "").otherwise(F.col("payload"))))
@@ -94,12 +106,50 @@ def read_records(spark: SparkSession, path: str, archive_id: str) -> DataFrame:
     rows = lines.select(head.alias("head"), F.col("value").cast("binary").alias("raw"))
     length = _field(F.col("head"), "Content-Length").cast("int")
     return rows.select(
-        *[_field(F.col("head"), f"WARC-{header}").alias(c) for c, header in (
-            ("type", "Type"), ("record_id", "Record-ID"), ("concurrent_to", "Concurrent-To"), ("url", "Target-URI"),
-            ("refers_to", "Refers-To"), ("payload_digest", "Payload-Digest"))],
+        *[_field(F.col("head"), header).alias(c) for c, header in FIELDS.items()],
         F.substring(F.col("raw"), F.octet_length("head") + 5, length).alias("block"))
 
 
+def split_records(content: bytes) -> Iterator[list]:
+    """The records of one WARC file, plain or gzipped, by the length that each states: the values of ``FIELDS`` and the block."""
+    file = io.BytesIO(content)
+    if content[:2] == b"\x1f\x8b":
+        file = gzip.GzipFile(fileobj=file)
+    while line := file.readline():
+        if not line.startswith(b"WARC/"):
+            continue  # blank lines between records
+        head = {}
+        while (line := file.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            head.setdefault(name.strip().lower(), value.strip())
+        yield [*(head.get(name.lower()) for name in FIELDS.values()), file.read(int(head.get("content-length", 0)))]
+
+
+def read_foreign_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of WARC files by any writer, in the columns of ``read_records``.
+
+    A task holds one file at a time, which should therefore not exceed the usual size of about 1 GB.
+    """
+    names = [*FIELDS, "block"]
+    kinds = [pa.string()] * len(FIELDS) + [pa.binary()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        flush = lambda: pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
+        for batch in batches:
+            for content in batch.column("content"):
+                for record in split_records(content.as_py()):
+                    rows.append(record)
+                    size += len(record[-1])
+                    if size > PIECE:
+                        yield flush()
+                        rows, size = [], 0
+        yield flush()
+
+    files = spark.read.format("binaryFile").load(path).select("content")
+    return files.mapInArrow(shipped(run), ", ".join(f"{c} {'binary' if c == 'block' else 'string'}" for c in names))
+
+
 def page_of(record_id: Column) -> Column:
     """The page id within a record id; null if the page had none."""
     return F.regexp_extract(record_id, "^<urn:page:([^:]*):", 1).try_cast("long")
