@@ -96,7 +96,7 @@ def find_windows(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFram
         (F.col("start") >= 1) & (F.col("start") + F.col("size") - 1 <= F.col("n_words")))
     claims = fits.distinct().join(windows, "window_id").groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("start", "size", "window_id", "window")).alias("claims"))
-    claims = claims.withColumnsRenamed({"doc_id": "claim_id", "version": "claim_version"})
+    claims = stored(claims.withColumnsRenamed({"doc_id": "claim_id", "version": "claim_version"}), "claims")  # few, so texts need not move
     same = F.col("doc_id").eqNullSafe(F.col("claim_id")) & (F.col("version") == F.col("claim_version"))
     checked = texts.join(claims, same).select("doc_id", "version", words_of(F.col("text")).alias("words"), "claims").withColumn(
         "hits", F.filter("claims", lambda c: F.slice("words", c["start"], c["size"]) == c["window"]))
