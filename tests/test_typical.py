@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tripkit.plans import typical
@@ -65,3 +66,8 @@ def test_the_better_fare_model_makes_the_quotes(spark, sf01, tmp_path):
     quotes = typical.quoted_fares(spark, requests, str(tmp_path))
     assert quotes.count() == requests.count()
     assert quotes.filter("total_amount IS NULL").count() == requests.filter("passenger_count IS NULL OR trip_distance IS NULL").count()
+
+
+def test_upgrade_without_earlier_trips_says_so(spark, sf001, tmp_path):
+    with pytest.raises(PySparkException, match="no usable trips"):
+        typical.fare_upgrade(spark, table_path(sf001, "trips"), str(tmp_path), dt.date(2021, 1, 1))

@@ -9,7 +9,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.functions.calendar import month_start
 from tripkit.plans import fare_model as M
 from tripkit.plans import fare_sums as S
 from tripkit.plans.fare_jobs import TUNING_GRID, FarePaths, fare_prepare

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.functions.calendar import day_start
+from tripkit.operators.keyed import reduce_all
 from tripkit.plans import fare_model as M
 from tripkit.plans.fare_rows import FEATURE_COLUMNS, LABEL, request_rows, training_rows
 from tripkit.plans.trips import MODEL_BOUNDS, TripBounds
@@ -110,6 +111,7 @@ def fare_upgrade(spark: SparkSession, trips_path: str, out_dir: str, first_test:
     under ``models``; ``chosen`` names the one with the lower RMSE, linear in a tie, with the errors of both.
     """
     train, test = split_by_date(load(spark, trips_path, TRIPS_SCHEMA), first_test, bounds, {}, f"{out_dir}/rows")
+    reduce_all(train, LABEL, when_empty="no usable trips before the first test date to learn from").first()
     M.fit_least_squares(train).write().overwrite().save(f"{out_dir}/models/linear")
     learn_typical(train, LABEL, f"{out_dir}/models/typical")
     rows = stored_copy(both_fares(spark, test, f"{out_dir}/models", ["trip_id", LABEL]), f"{out_dir}/test")
