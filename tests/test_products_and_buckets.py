@@ -50,3 +50,12 @@ def test_bucketed_tables_join_without_a_shuffle(spark, sf01, capsys):
         spark.table("receipts_by_trip").hint("merge").groupBy("trip_id").agg(F.min("received_at")), "trip_id")
     one_row_each.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_larger_tables_get_more_buckets(spark, tmp_path):
+    trips = spark.range(3000).selectExpr("id as trip_id", "timestamp_ntz'2021-03-01' as tpep_pickup_datetime", "1.0d as total_amount")
+    receipts = trips.selectExpr("trip_id", "tpep_pickup_datetime as received_at")
+    stored = revenue.by_trip(trips, receipts, str(tmp_path), bucket_rows=100)
+    for table in ("trips_by_trip", "receipts_by_trip"):
+        assert spark.sql(f"DESCRIBE EXTENDED {table}").filter("col_name = 'Num Buckets'").first()["data_type"] == "30"
+    assert revenue.booked_revenue(*stored).first()["trips"] == 3000

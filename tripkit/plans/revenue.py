@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from tripkit.session import work_dir
 from tripkit.sources.tables import parquet_scan, parquet_sink, read_table, table_path
 
 REVENUE_SCHEMA = "trip_month date, trips bigint, charged double, refunded double, booked_month date"
-#: Buckets of the trip id; choose about one for every 128 MB of the larger table.
-BUCKETS = 64
+#: Rows of the larger table in one bucket of the trip id: a task sorts and groups a bucket of both tables in memory.
+BUCKET_ROWS = 500_000
+#: Buckets at least, so that small tables use several cores, and at most, which is Spark's limit.
+BUCKETS = (8, 100_000)
 #: The folder that Parquet tables use for a partition value of null.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -58,8 +61,13 @@ def read_revenue(spark: SparkSession, table: str) -> DataFrame:
     return parquet_scan(spark, table, REVENUE_SCHEMA).select("booked_month", "trip_month", "trips", "charged", "refunded")
 
 
-def by_trip(trips: DataFrame, receipts: DataFrame, out_dir: str, buckets: int = BUCKETS) -> tuple[DataFrame, DataFrame]:
-    """Both tables stored in buckets of the trip id, so that every closing after that joins them without a shuffle."""
+def by_trip(trips: DataFrame, receipts: DataFrame, out_dir: str, bucket_rows: int = BUCKET_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Both tables stored in buckets of the trip id, so that every closing after that joins them without a shuffle.
+
+    The number of buckets follows the number of rows, so that a bucket stays as small when the tables grow.
+    """
+    least, most = BUCKETS
+    buckets = min(max(least, math.ceil(max(trips.count(), receipts.count()) / bucket_rows)), most)
     return (bucketed_copy(trips.select("trip_id", "tpep_pickup_datetime", "total_amount"), "trips_by_trip", f"{out_dir}/trips", ["trip_id"], buckets),
             bucketed_copy(receipts, "receipts_by_trip", f"{out_dir}/receipts", ["trip_id"], buckets))
 
@@ -75,4 +83,4 @@ def revenue_close_job(spark: SparkSession, base: str) -> DataFrame:
 def bucketed_revenue(spark: SparkSession, base: str) -> DataFrame:
     """The same revenue from tables stored in buckets of the trip id."""
     out = work_dir(spark, "bucketed_revenue", table_path(base, "trips"), table_path(base, "trip_receipts"))
-    return booked_revenue(*by_trip(read_table(spark, base, "trips"), read_table(spark, base, "trip_receipts"), out, buckets=8))
+    return booked_revenue(*by_trip(read_table(spark, base, "trips"), read_table(spark, base, "trip_receipts"), out))
