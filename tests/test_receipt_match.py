@@ -6,6 +6,7 @@ from tests.compare import assert_same_rows
 from tripkit.sources.tables import TRIP_RECEIPTS_SCHEMA, TRIPS_SCHEMA, parquet_scan
 from tripkit.streaming.queries import streaming_trip_receipts
 from tripkit.streaming.receipt_match import MATCH_SCHEMA, start_receipt_match
+from tripkit.streaming.sources import STATE_SETTINGS, state_on_disk
 from tripkit.streaming.stream_sql import STREAMING_TRIP_RECEIPTS_SQL
 
 
@@ -31,3 +32,11 @@ def test_matches_over_restarts(spark, tmp_path):
     assert arrives([3], [(2, at)]) == [(1, early, 10), (2, at, 20), (3, early, 30)]
     last = [(1, early, 10), (1, early, 10), (2, at, 20), (3, early, 30)]
     assert arrives([1, 2], [(1, early)]) == last and arrives([3], [(5, at)]) == last  # re-sent trips match nothing again
+
+
+def test_new_state_is_written_without_being_looked_up(spark):
+    counted = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = {setting: spark.conf.get(setting, None) for setting in STATE_SETTINGS}
+    with state_on_disk(spark):
+        assert spark.conf.get(counted) == "false"
+    assert {setting: spark.conf.get(setting, None) for setting in STATE_SETTINGS} == before
