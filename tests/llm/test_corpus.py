@@ -107,6 +107,16 @@ def test_languages_are_told_apart(spark):
     assert got == {k: "left" if k % 2 else "right" for k in range(60)} | {90: "und", 91: "und"}
 
 
+def test_languages_of_many_long_texts_are_found_a_few_at_a_time(spark):
+    class Watched(language.LanguageFilter):
+        def identify(self, texts):
+            assert len(texts) <= 10, "copies of all texts would be in memory at once"
+            return super().identify(texts)
+
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('some words ', 10000)").alias("text"))
+    assert language.identify_languages(docs, Watched({})).count() == 40
+
+
 def test_toxic_sentences_are_located(spark):
     plain = [". ".join(words(100 * k + s, 8) for s in range(4)) for k in range(200)]
     texts = [t.replace(". ", ". vilest ", 1) if k % 4 == 0 else t for k, t in enumerate(plain)]

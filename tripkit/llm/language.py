@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripkit.llm.common import PIECE, folded_bytes, free_name, read_table, shipped
+from tripkit.llm.common import PIECE, folded_bytes, free_name, pieces, read_table, shipped
 
 #: About as many documents of each language are learned from, chosen by a hash of their id.
 LEARN_DOCS = 3000
@@ -31,19 +31,21 @@ MIN_SCORE = 0.1
 UNKNOWN = "und"
 
 
-def _grams(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the n-grams that lie within one text, with the number of the text, piece by piece."""
+def _grams(data: np.ndarray, starts: np.ndarray, size: int = PIECE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the n-grams that lie within one text, with the number of the text, for ``size`` bytes at a time."""
     ends = starts[1:]
-    for at in range(0, max(0, len(data) - GRAM + 1), PIECE):
-        piece = data[at:at + PIECE + GRAM - 1]
+    for at in range(0, max(0, len(data) - GRAM + 1), size):
+        piece = data[at:at + size + GRAM - 1]
         code = np.zeros(len(piece) - GRAM + 1, np.uint64)
         for k in range(GRAM):
-            code = (code << np.uint64(8)) | piece[k:k + len(code)]
-        place = np.arange(at, at + len(code))
-        text = np.searchsorted(ends, place, "right")
-        inside = place + GRAM <= ends[text]
-        code = code[inside] * np.uint64(0x9E3779B97F4A7C15)
-        yield code ^ (code >> np.uint64(29)), text[inside]
+            code <<= np.uint64(8)
+            code |= piece[k:k + len(code)]
+        text = np.searchsorted(ends, np.arange(at, at + len(code)), "right")
+        inside = np.arange(at + GRAM, at + GRAM + len(code)) <= ends[text]
+        code, text = code[inside], text[inside]
+        code *= np.uint64(0x9E3779B97F4A7C15)
+        code ^= code >> np.uint64(29)
+        yield code, text
 
 
 def _entries(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +54,7 @@ def _entries(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in pieces(whole)):
         languages = batch.column("lang").dictionary_encode()
         of_text = languages.indices.to_numpy(zero_copy_only=False)
         for code, text in _grams(*folded_bytes(batch.column("text"))):
@@ -80,7 +82,7 @@ class LanguageFilter:
         """For each text and language, the share of n-grams in the language, corrected for chance hits."""
         data, starts = folded_bytes(texts)
         hits, total = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
-        for code, text in _grams(data, starts):
+        for code, text in _grams(data, starts, PIECE // 4):
             one, two = _entries(code)
             total += np.bincount(text, minlength=len(texts))
             for row, mask in enumerate(self.masks):
@@ -125,7 +127,7 @@ def identify_languages(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
     pred, score = free_name(docs.columns, "lang_pred"), free_name(docs.columns, "score")
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in pieces(whole)):
             names, scores = languages.identify(batch.column("text"))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)],
                                              [*batch.schema.names, pred, score])

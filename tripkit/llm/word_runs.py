@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.llm.common import PIECE, shipped
+from tripkit.llm.common import pieces, shipped
 
 #: Fewest words of a run, and fewest times that it holds its period.
 WORDS, TIMES = 6, 4
@@ -152,16 +152,6 @@ def _collapse(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
     return pa.array(runs, pa.list_(RUN)), pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
-def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts of about ``PIECE`` bytes of text, or one text that is longer."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
-    start = 0
-    while start < batch.num_rows:
-        end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + PIECE, "right")))
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def collapse_runs(docs: DataFrame) -> DataFrame:
     """Find the runs of words in ``docs`` (``doc_id``, ``text``), and keep only the first period of each.
 
