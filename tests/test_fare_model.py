@@ -122,3 +122,23 @@ def test_centred_numbers_change_the_intercept_only(spark, sf001):
     assert plain.stages[-1].intercept != pytest.approx(centred.stages[-1].intercept, rel=1e-3)
     both = M.score(centred, M.score(plain, rows, rows.columns).withColumnRenamed("prediction", "plain"), ["plain"]).collect()
     assert both and all(r["plain"] == pytest.approx(r["prediction"], rel=1e-3) for r in both)
+
+
+def test_penalised_fit_needs_few_rows_however_many_trips_there_are(spark):
+    rows = spark.range(6000).select(
+        F.expr("int(id % 3)").alias("fold"), F.expr("int(id % 4)").alias("passenger_count"),
+        F.expr("if(id % 7 = 0, null, int(id % 7))").alias("pickup_location_id"), F.expr("int(id % 5)").alias("dropoff_location_id"),
+        F.expr("if(id % 2 = 0, 'Monday', 'Sunday')").alias("day_of_week"), F.expr("1 + (id * id % 997) / 50").alias("trip_distance"),
+        F.expr("int(id * 31 % 24)").alias("pickup_time"),
+        F.expr("3 + (id * id % 997) / 20 + id % 7 + (id * 37 % 101) / 25").alias(M.LABEL)).cache()
+    sums = M.category_sums(rows, ["fold"]).cache()
+    weighted = M.weighted_rows(sums, ["fold"])
+    assert sums.count() == 210 and weighted.count() == 210 + 3 * 7
+    part, weighted_part = rows.filter("fold != 1"), weighted.filter("fold != 1")
+    from_rows = M.fare_pipeline(0.3, 0.03).fit(part)
+    from_sums = M.fit_penalised(part, weighted_part, 0.3, 0.03)
+    assert from_sums.stages[-1].intercept == pytest.approx(from_rows.stages[-1].intercept, rel=1e-6)
+    assert np.allclose(from_sums.stages[-1].coefficients.toArray(), from_rows.stages[-1].coefficients.toArray(), rtol=1e-6, atol=1e-6)
+    of_rows = M.regression_metrics(M.score(from_sums, part, [M.LABEL])).first()
+    of_sums = M.weighted_metrics(M.score(from_sums, weighted_part, [M.LABEL, M.WEIGHT])).first()
+    assert of_sums["rows"] == 4000 and of_sums.asDict() == pytest.approx(of_rows.asDict(), rel=1e-9)

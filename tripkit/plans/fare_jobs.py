@@ -71,6 +71,10 @@ class FarePaths:
     def model(self) -> str:
         return f"{self.root}/model"
 
+    @property
+    def train_sums(self) -> str:
+        return f"{self.root}/train_sums"
+
     @property
     def predictions(self) -> str:
         return f"{self.root}/predictions"
@@ -109,25 +113,30 @@ def cross_validate(sample: DataFrame, grid, folds: int, max_iter: int, paralleli
     ``sample`` carries a ``fold`` column. The features of every fold are fitted on that
     fold's training part (the other folds) from one aggregation pass, and shared by every
     grid point, since they do not depend on the penalty. The grid points are fitted
-    concurrently and all of them are scored on the held-out fold in a single pass. A fold
-    without rows (possible only for tiny inputs) is left out of the mean.
+    concurrently, on weighted rows that stand for the training part, and all of them are scored on the
+    held-out fold in a single pass. A fold without rows (possible only for tiny inputs) is left out of the mean.
     """
+    cores = sample.sparkSession.sparkContext.defaultParallelism
+    with persist_reuse(M.category_sums(sample, ["fold"]).coalesce(cores)) as sums:  # small, and read by every fit
+        return _cross_validate(sample, M.weighted_rows(sums, ["fold"]), grid, folds, max_iter, parallelism)
+
+
+def _cross_validate(sample: DataFrame, weighted: DataFrame, grid, folds: int, max_iter: int, parallelism: int) -> list[float]:
     totals = [0.0] * len(grid)
     scored_folds = 0
     fold_features = M.fold_feature_models(sample, folds)
     for fold in range(folds):
-        fit_part = sample.filter(F.col("fold") != fold)
+        fit_part = weighted.filter(F.col("fold") != fold)
         held = sample.filter(F.col("fold") == fold)
         features = fold_features[fold]
-        fit_x = features.transform(fit_part).select(M.FEATURES, LABEL).persist()
-        held_x = features.transform(held).select(M.FEATURES, LABEL).persist()
+        fit_x = features.transform(fit_part).select(M.FEATURES, LABEL, M.WEIGHT).persist()
         try:
             def fit(point):
                 alpha, reg = point
-                return M.regression(alpha, reg, max_iter).fit(fit_x)
+                return M.regression(alpha, reg, max_iter).setWeightCol(M.WEIGHT).fit(fit_x)
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
                 models = list(pool.map(fit, grid))
-            scored = held_x
+            scored = features.transform(held).select(M.FEATURES, LABEL)
             for i, model in enumerate(models):
                 scored = model.setPredictionCol(f"__p{i}").transform(scored)
             y = F.col(LABEL)
@@ -139,7 +148,6 @@ def cross_validate(sample: DataFrame, grid, folds: int, max_iter: int, paralleli
                     totals[i] += float(errors[f"e{i}"])
         finally:
             fit_x.unpersist()
-            held_x.unpersist()
     if not scored_folds:
         raise ValueError("cross-validation needs at least one non-empty fold")
     return [t / scored_folds for t in totals]
@@ -176,12 +184,19 @@ def stored_params(spark: SparkSession, paths: FarePaths) -> tuple[float, float]:
 
 # Stage 3 --------------------------------------------------------------------------------
 
+def fit_on_train(spark: SparkSession, paths: FarePaths, alpha: float, reg: float, max_iter: int, sums_path: str) -> PipelineModel:
+    """The penalised model fitted on the train split, whose sums per set of categories are stored at ``sums_path``."""
+    train = parquet_scan(spark, paths.train)
+    sums = stored_copy(M.category_sums(train), sums_path)
+    return M.fit_penalised(train, M.weighted_rows(sums), alpha, reg, max_iter)
+
+
 def fit_and_store(spark: SparkSession, paths: FarePaths, max_iter: int = 50) -> PipelineModel:
     """Fit features and the penalised model on the train split with the stored setting,
     save the whole pipeline (overwriting), reload it, and write the saved copy's
     predictions for the test split; returns the reloaded model."""
     alpha, reg = stored_params(spark, paths)
-    model = M.fare_pipeline(alpha, reg, max_iter).fit(parquet_scan(spark, paths.train))
+    model = fit_on_train(spark, paths, alpha, reg, max_iter, paths.train_sums)
     model.write().overwrite().save(paths.model)
     saved = PipelineModel.load(paths.model)
     predictions = M.score(saved, parquet_scan(spark, paths.test), ["trip_distance", "day_of_week", LABEL])
@@ -209,10 +224,10 @@ def fare_daily(spark: SparkSession, trips_path: str, out_dir: str, bounds: TripB
 
 def fare_summary(spark: SparkSession, paths: FarePaths, saved: PipelineModel | None = None) -> DataFrame:
     """Split sizes, the stored setting, and RMSE and R squared of the saved model per split
-    (the test metrics come from the stored predictions)."""
+    (the train metrics come from the stored sums, the test metrics from the stored predictions)."""
     saved = saved or PipelineModel.load(paths.model)
-    train = parquet_scan(spark, paths.train)
-    train_m = M.regression_metrics(M.score(saved, train, [LABEL])).first()
+    train = M.weighted_rows(parquet_scan(spark, paths.train_sums))
+    train_m = M.weighted_metrics(M.score(saved, train, [LABEL, M.WEIGHT])).first()
     test_m = M.regression_metrics(parquet_scan(spark, paths.predictions)).first()
     alpha, reg = stored_params(spark, paths)
     row = (int(train_m["rows"]), int(test_m["rows"]), alpha, reg, float(train_m["rmse"]), float(test_m["rmse"]),
@@ -268,7 +283,7 @@ def fare_model_roundtrip(spark: SparkSession, paths: FarePaths, max_iter: int =
     """Fit the penalised pipeline on the train split, save it (overwriting), reload it, and
     score the test rows with both copies side by side."""
     alpha, reg = stored_params(spark, paths)
-    model = M.fare_pipeline(alpha, reg, max_iter).fit(parquet_scan(spark, paths.train))
+    model = fit_on_train(spark, paths, alpha, reg, max_iter, f"{paths.root}/roundtrip_sums")
     model.write().overwrite().save(paths.roundtrip_model)
     reloaded = PipelineModel.load(paths.roundtrip_model)
     test = parquet_scan(spark, paths.test).select("trip_id", *FEATURE_COLUMNS, LABEL)
@@ -304,11 +319,12 @@ def residuals_by_zone(spark: SparkSession, paths: FarePaths) -> DataFrame:
 def elastic_net_summary(spark: SparkSession, paths: FarePaths, max_iter: int = 50) -> DataFrame:
     """Fit the penalised model with the stored setting and describe the fit on train rows."""
     alpha, reg = stored_params(spark, paths)
-    train = parquet_scan(spark, paths.train)
-    model = M.fare_pipeline(alpha, reg, max_iter).fit(train)
+    sums_path = f"{paths.root}/elastic_net_sums"
+    model = fit_on_train(spark, paths, alpha, reg, max_iter, sums_path)
     lr = model.stages[-1]
     coef = lr.coefficients.toArray()
-    m = M.regression_metrics(M.score(model, train, [LABEL])).first()
+    train = M.weighted_rows(parquet_scan(spark, sums_path))
+    m = M.weighted_metrics(M.score(model, train, [LABEL, M.WEIGHT])).first()
     row = (alpha, reg, int(lr.summary.totalIterations), int(m["rows"]), float(m["rmse"]), float(m["r2"]),
            float(lr.intercept), int(len(coef)), int((coef != 0).sum()))
     return literal_table(spark, [row], "alpha double, reg_param double, iterations int, rows bigint, rmse double, "

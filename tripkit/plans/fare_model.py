@@ -11,6 +11,8 @@ Features, fitted on training rows only:
 Fits use the normal-equation solver: one distributed pass builds the Gram matrix of the
 features (about 540 columns here, far under its 4,096 limit) and the optimisation then runs
 on that small matrix, so the number of passes over the data does not grow with iterations.
+The penalised fit first sums the rows up per set of categories (``category_sums``) and reads
+only the few weighted rows that stand for them (``weighted_rows``), however many trips there are.
 
 An unpenalised fit needs full-rank features: every one-hot block sums to one and so is
 collinear with the intercept. ``fit_least_squares`` therefore drops the most frequent level
@@ -20,7 +22,10 @@ values, are unchanged, and the solve is exact instead of depending on a singular
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     ElementwiseProduct, OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler,
@@ -37,6 +42,10 @@ CATEGORICAL = ["pickup_location_id", "dropoff_location_id", "day_of_week"]
 NUMERIC = ["passenger_count", "trip_distance", "pickup_time"]
 FEATURES = "features"
 REFERENCE_FEATURES = "features_reference"
+NUMBERS = [*NUMERIC, LABEL]
+#: For how many trips a weighted row stands.
+WEIGHT = "weight"
+_PAIRS = [(a, b) for i, a in enumerate(NUMBERS) for b in NUMBERS[i:]]
 
 
 def _index(c: str) -> str:
@@ -81,6 +90,53 @@ def fit_features(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=feature_stages()).fit(train)
 
 
+def category_sums(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per set of categories (and ``by``): the number of rows, the means of the numbers and of the total, and how these
+    vary together around the means. ``rows`` are training rows, whose numbers are never null."""
+    means = [F.avg(F.col(c).cast("double")).alias(c) for c in NUMBERS]
+    products = [F.sum(F.col(a).cast("double") * F.col(b)).alias(f"{a}*{b}") for a, b in _PAIRS]
+    sums = rows.groupBy(*by, *CATEGORICAL).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT), *means, *products)
+    return sums.select(*by, *CATEGORICAL, WEIGHT, *NUMBERS, *[
+        (F.col(f"`{a}*{b}`") - F.col(WEIGHT) * F.col(a) * F.col(b)).alias(f"{a}*{b}") for a, b in _PAIRS])
+
+
+def weighted_rows(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Weighted rows on which a linear model has the same fit and the same errors as on the rows behind ``sums``.
+
+    Both depend on rows only through sums of products of features. One row with the mean numbers per set of categories
+    keeps all of these but the products of two numbers. What those lack is the spread around the means, which is added in
+    the largest set of each ``by``: it becomes pairs of rows at equal distances on both sides of its mean.
+    ``sums`` is read twice; store it first.
+    """
+    keys = [*by, *CATEGORICAL]
+    largest = sums.groupBy(*by).agg(F.max_by(F.struct(*keys, WEIGHT), F.struct(WEIGHT, *keys)).alias("largest"),
+                                    *[F.sum(f"`{a}*{b}`").alias(f"{a}*{b}") for a, b in _PAIRS])
+    moved = []
+    for row in largest.filter("largest is not null").collect():  # one row per ``by``
+        lacking = np.zeros((len(NUMBERS), len(NUMBERS)))
+        for a, b in _PAIRS:
+            i, j = NUMBERS.index(a), NUMBERS.index(b)
+            lacking[i, j] = lacking[j, i] = row[f"{a}*{b}"]
+        sizes, directions = np.linalg.eigh(lacking)
+        steps = (directions * np.sqrt(np.maximum(sizes, 0) * len(NUMBERS) / row["largest"][WEIGHT])).T
+        moved.append((*[row["largest"][k] for k in keys], [[float(x) for x in s] for s in (*steps, *-steps)]))
+    fields = [f"`__{k}` {sums.schema[k].dataType.simpleString()}" for k in keys]
+    moved = sums.sparkSession.createDataFrame(moved, ", ".join([*fields, "__steps array<array<double>>"]))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    spread = sums.join(F.broadcast(moved), same, "left").select(
+        *keys, (F.col(WEIGHT) / F.when(F.col("__steps").isNull(), 1).otherwise(2 * len(NUMBERS))).alias(WEIGHT),
+        *NUMBERS, F.explode_outer("__steps").alias("__step"))
+    return spread.select(*keys, WEIGHT, *[(F.col(c) + F.coalesce(F.col("__step")[i], F.lit(0.0))).alias(c)
+                                          for i, c in enumerate(NUMBERS)])
+
+
+def fit_penalised(train: DataFrame, weighted: DataFrame, alpha: float, reg_param: float, max_iter: int = 50) -> PipelineModel:
+    """The model that ``fare_pipeline`` fits on ``train``, from the ``weighted`` rows that stand for it."""
+    features = fit_features(train)
+    lr = regression(alpha, reg_param, max_iter).setWeightCol(WEIGHT).fit(features.transform(weighted))
+    return PipelineModel(stages=[*features.stages, lr])
+
+
 def _reference_slots(features: PipelineModel, train: DataFrame) -> list[int]:
     """Feature positions kept for an unpenalised fit (see the module notes)."""
     indexer = features.stages[0]
@@ -129,6 +185,16 @@ def regression_metrics(scored: DataFrame, label: str = LABEL, prediction: str =
                         (F.lit(1.0) - F.col("__mse") / F.col("__var")).alias("r2"))
 
 
+def weighted_metrics(scored: DataFrame) -> DataFrame:
+    """``regression_metrics`` of the rows for which weighted rows stand."""
+    w, y = F.col(WEIGHT), F.col(LABEL)
+    off = y - F.col("prediction")
+    stats = scored.agg(F.sum(w).alias("__n"), F.sum(w * off * off).alias("__off"), F.sum(w * y).alias("__y"), F.sum(w * y * y).alias("__yy"))
+    varied = F.col("__yy") - F.col("__y") * F.col("__y") / F.col("__n")
+    return stats.select(F.round("__n").cast("long").alias("rows"), F.sqrt(F.col("__off") / F.col("__n")).alias("rmse"),
+                        (F.lit(1.0) - F.col("__off") / varied).alias("r2"))
+
+
 def distance_line(rows: DataFrame) -> DataFrame:
     """Closed-form least-squares line of the total on distance and its fit, in one pass.
 

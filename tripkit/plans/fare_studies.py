@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripkit.plans import fare_model as M
 from tripkit.plans import fare_sums as S
-from tripkit.plans.fare_jobs import TUNING_GRID, FarePaths, fare_prepare
+from tripkit.plans.fare_jobs import TUNING_GRID, FarePaths, fare_prepare, fit_on_train
 from tripkit.plans.fare_rows import LABEL, request_rows, training_rows
 from tripkit.plans.trips import MODEL_BOUNDS, TripBounds
 from tripkit.session import is_complete, work_dir
@@ -57,7 +57,7 @@ def learn_ranges(spark: SparkSession, paths: FarePaths, share: float = 0.8, pena
     the actual totals lie below and above them.
     """
     train = parquet_scan(spark, paths.train)
-    model = M.fare_pipeline(*penalty).fit(train)
+    model = fit_on_train(spark, paths, *penalty, 50, f"{paths.root}/ranges/sums")
     model.write().overwrite().save(f"{paths.root}/ranges/model")
     scored = stored_copy(M.score(model, train, [LABEL]), f"{paths.root}/ranges/scored")
     edges = sorted(set(scored.approxQuantile("prediction", [k / BANDS for k in range(1, BANDS)], 0.001)))
